@@ -1,0 +1,21 @@
+"""Join helpers: broadcasting only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows shipped to every executor.  Catalog-sized tables
+# (tens of thousands of products and versions) fall well below it.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
+
+    The count stops after `max_rows + 1` rows, so the check stays cheap on a
+    large input; beyond the limit the join falls back to a shuffle join, where
+    adaptive execution can still split skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
