@@ -63,9 +63,11 @@ def block_scan(df: DataFrame, keys: list[str], block: str, order: list[Column |
         carry = F.max("_block_value").over(earlier_blocks)
     else:
         local = F.last(v, ignorenulls=True).over(in_block)
-        order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+        # Every block gets a summary row (null when it has no value), so rows in
+        # blocks without values still find the carry-in from earlier blocks.
+        order_key = F.when(v.isNotNull(), F.struct(*[F.col(c) if isinstance(c, str) else c for c in order]))
         pick = F.min_by(v, order_key) if descending else F.max_by(v, order_key)
-        summary = df.where(v.isNotNull()).groupBy(*keys, block).agg(pick.alias("_block_value"))
+        summary = df.groupBy(*keys, block).agg(pick.alias("_block_value"))
         carry = F.last("_block_value", ignorenulls=True).over(earlier_blocks)
     # Carry-table keys are renamed so the join is not a self-join on shared columns.
     join_cols = keys + [block]

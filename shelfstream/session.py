@@ -1,8 +1,8 @@
 """Session settings and shared storage locations.
 
 `build_session` gives a session with the settings the jobs are tuned for
-(UTC, adaptive execution with skew-join splitting, no web UI).  Jobs never
-change settings that decide results, except for the scoped JSON option in
+(UTC, adaptive execution with skew-join splitting, no web UI).  Jobs change
+no settings, except that decoders turn on the JSON option described in
 `keep_last_duplicate_keys`.
 
 `work_dir` resolves the folder for checkpoints and materialized tables.  It is
@@ -14,7 +14,6 @@ folder would not survive a lost executor.
 
 from __future__ import annotations
 
-import contextlib
 import tempfile
 import uuid
 
@@ -28,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -69,21 +69,17 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{label}/{uuid.uuid4().hex}"
 
 
-@contextlib.contextmanager
-def keep_last_duplicate_keys(spark: SparkSession):
-    """Parse JSON objects with repeated keys, keeping the last value.
+DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+def keep_last_duplicate_keys(spark: SparkSession) -> None:
+    """Make JSON parsing keep the last value of a repeated key.
 
     Spark's JSON-to-variant parser rejects repeated keys unless this option is
-    on, and it takes the option when the plan is analyzed.  The option is set
-    only while decoding plans are built, then restored.
+    on, and it reads the option whenever a plan is analyzed, including when a
+    plan is re-analyzed as one side of a later join.  The option therefore
+    stays on for the session once a decoder has run; it changes nothing but
+    the handling of repeated keys.
     """
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    if spark.conf.get(DUPLICATE_KEYS_CONF, "false") != "true":
+        spark.conf.set(DUPLICATE_KEYS_CONF, "true")
