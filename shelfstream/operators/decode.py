@@ -7,6 +7,9 @@ order: `null_value`, `bad_json`, `unknown_field`, `missing_field` (absent or
 JSON null), `bad_type`, `bad_value`.  Rejected rows keep the envelope and have
 null typed fields.
 
+Copies of a record (same partition and offset) are removed first; a stream
+that removed them already (see `streaming`) passes `dedupe=False`.
+
 Two modes:
 
 * `quarantine` (default) returns every row; `valid` and `reason` say which
@@ -28,7 +31,6 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions import json as J
 from shelfstream.session import keep_last_duplicate_keys
-from shelfstream.sources.topics import distinct_records
 
 PRICE_TYPE = "decimal(14,4)"
 MONEY_TYPE = "decimal(36,4)"
@@ -101,16 +103,25 @@ STOCK_STATE_SPEC = RecordSpec(
 )
 
 
-def _decode(records: DataFrame, spec: RecordSpec, mode: str) -> DataFrame:
+def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool = True) -> DataFrame:
     if mode not in ("quarantine", "strict"):
         raise ValueError(f"mode must be 'quarantine' or 'strict', not {mode!r}")
     keep_last_duplicate_keys(records.sparkSession)
     key = F.col("key").cast("string")
-    text = J.value_text(F.col("value"))
-    df = distinct_records(records).select(
+    if dedupe:
+        # Copies are equal in every column, so grouping by all of them keeps one.
+        # The value is read through the copy count: a filter on decoded columns
+        # then cannot be pushed below the grouping, and each distinct record is
+        # parsed once, after the shuffle, instead of once before it and again after.
+        source = records.groupBy("key", "value", "partition", "offset", "timestamp").agg(
+            F.count(F.lit(1)).alias("_copies"))
+        value = F.when(F.col("_copies") > 0, F.col("value"))
+    else:
+        source, value = records, F.col("value")
+    df = source.select(
         "partition", "offset", F.col("timestamp").alias("ts"),
-        key.alias("_key"), F.col("value").isNull().alias("_null"),
-        text.alias("_text"))
+        key.alias("_key"), value.isNull().alias("_null"),
+        J.value_text(value).alias("_text"))
     # Parsed once into a column of its own, so every check reads the same value.
     df = df.withColumn("_values", J.wrapped_values(F.col("_text")))
     df = df.withColumn("_obj", J.object_of(F.col("_values"))).drop("_values")
@@ -150,29 +161,29 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str) -> DataFrame:
     return out
 
 
-def decode_purchases(records: DataFrame, mode: str = "quarantine") -> DataFrame:
+def decode_purchases(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
     """Purchases: `partition, offset, ts, shop_id, shop_field, products, valid, reason`.
 
     `shop_id` is the record key (null for a null key); `shop_field` is the
     value's `shopId`, kept as given.  Zero or negative units, empty baskets
     and unknown product ids are valid.
     """
-    out = _decode(records, PURCHASE_SPEC, mode)
+    out = _decode(records, PURCHASE_SPEC, mode, dedupe)
     return out.select("partition", "offset", "ts", "shop_id", "shop_field", "products", "valid", "reason")
 
 
-def decode_stock_events(records: DataFrame, mode: str = "quarantine") -> DataFrame:
+def decode_stock_events(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
     """Stock movements: `partition, offset, ts, shop_id, event_type, product_id, amount, valid, reason`.
 
     The event type must be exactly `ITEM_ADDED` or `ITEM_REMOVED`.  Negative
     amounts, unknown products and null keys are valid here.
     """
-    out = _decode(records, STOCK_EVENT_SPEC, mode)
+    out = _decode(records, STOCK_EVENT_SPEC, mode, dedupe)
     return out.select("partition", "offset", "ts", "shop_id", "event_type", "product_id",
                       "amount", "valid", "reason")
 
 
-def decode_catalog(records: DataFrame, mode: str = "quarantine") -> DataFrame:
+def decode_catalog(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
     """Catalog versions and deletions.
 
     Columns `partition, offset, ts, product_id, product_name, buying_price,
@@ -181,26 +192,26 @@ def decode_catalog(records: DataFrame, mode: str = "quarantine") -> DataFrame:
     digits, or written as a string, is `bad_type`.  An `id` that differs
     from the key is `bad_value`.  Negative margins are valid.
     """
-    out = _decode(records, CATALOG_SPEC, mode)
+    out = _decode(records, CATALOG_SPEC, mode, dedupe)
     return out.select("partition", "offset", "ts", "product_id", "product_name", "buying_price",
                       "selling_price", "is_deletion", "valid", "reason")
 
 
-def decode_history(records: DataFrame, mode: str = "quarantine") -> DataFrame:
+def decode_history(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
     """Profit-history updates fit for the relational history table.
 
     Columns `partition, offset, ts, id, product_id, product_name, amount_sold,
     profit, time_from, time_to, valid, reason`.  Strings longer than 128
     characters or an `id` that differs from the key are `bad_value`.
     """
-    out = _decode(records, HISTORY_SPEC, mode)
+    out = _decode(records, HISTORY_SPEC, mode, dedupe)
     return out.select("partition", "offset", "ts", "id", "product_id", "product_name", "amount_sold",
                       "profit", "time_from", "time_to", "valid", "reason")
 
 
-def decode_stock_state(records: DataFrame, mode: str = "quarantine") -> DataFrame:
+def decode_stock_state(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
     """Stock-state changelog: `partition, offset, ts, shop_id, product_state, is_tombstone, valid, reason`."""
-    out = _decode(records, STOCK_STATE_SPEC, mode)
+    out = _decode(records, STOCK_STATE_SPEC, mode, dedupe)
     return out.select("partition", "offset", "ts", "shop_id", "product_state", "is_tombstone",
                       "valid", "reason")
 

@@ -7,12 +7,13 @@ the group it prices (never line by line).  Profit is exact:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.operators.catalog import profit_amount, with_current_version, with_version_at
 from shelfstream.operators.joins import bounded_broadcast
-from shelfstream.operators.purchases import RUNNING_BUCKET_MS, running_units, with_window, WINDOW_MS
+from shelfstream.operators.purchases import (RUNNING_BUCKET_MS, WINDOW_MS, running_units,
+                                             running_units_in_window, with_window)
 
 
 def _priced(df: DataFrame, units: str = "amount_sold") -> DataFrame:
@@ -88,3 +89,26 @@ def running_profit(lines: DataFrame, versions: DataFrame, bucket_ms: int = RUNNI
     priced = _priced(with_version_at(running, versions, "ts", "left"))
     return priced.select("source_partition", "source_offset", "product_id", "ts", "amount_sold",
                          "product_name", "profit")
+
+
+def profit_history_changelog(classified: DataFrame, versions: DataFrame) -> DataFrame:
+    """The window updates a line-at-a-time history stream publishes, in event-time order.
+
+    Every counted (not late) line updates its window: the update carries the
+    window's units so far and their profit at the version in force at that
+    line.  A line with no version then publishes a deletion (null name and
+    profit).  The last update of each id is the window's final value, equal to
+    `profit_history`.  Columns `id, product_id, product_name, amount_sold,
+    profit, time_from, time_to, update_ts, source_partition, source_offset,
+    is_final`.
+    """
+    counted = classified.where(~F.col("is_late"))
+    running = running_units_in_window(counted.drop("window_start", "window_end"))
+    priced = _priced(with_version_at(running, versions, "ts", "left"))
+    last = F.max(F.struct("ts", "source_partition", "source_offset")).over(
+        Window.partitionBy("product_id", "time_from"))
+    return priced.select(
+        history_id(F.col("product_id"), F.col("time_from"), F.col("time_to")).alias("id"),
+        "product_id", "product_name", "amount_sold", "profit", "time_from", "time_to",
+        F.col("ts").alias("update_ts"), "source_partition", "source_offset",
+        (F.struct("ts", "source_partition", "source_offset") == last).alias("is_final"))

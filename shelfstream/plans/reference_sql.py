@@ -545,3 +545,33 @@ chain AS (
          epoch_us(s.picked_at) - epoch_us(c.last_restock) > 10000000, s.pick_id
   FROM chain c JOIN stockouts s ON s.shop_id = c.shop_id AND s.product_id = c.product_id AND s.n = c.n + 1)
 SELECT shop_id, product_id, pick_id, last_restock AS restock_at, 1000 AS amount FROM chain WHERE restocked"""
+
+STOCK_STATE_AS_OF = _with(*_STOCK_STATE) + """
+SELECT shop_id, (SELECT map_from_entries(list(struct_pack(k := e.product_id, v := CAST(e.v AS BIGINT))))
+                 FROM state_entries e WHERE e.part = r.part AND e.off = r.off) AS product_state,
+       r.ts AS as_of
+FROM (SELECT shop_id, arg_max(s, (ts, off, part)) AS r FROM state_decoded s
+      WHERE reason IS NULL AND ts <= TIMESTAMPTZ '2024-03-07 12:00:00+00' GROUP BY shop_id)
+WHERE NOT r.is_tombstone"""
+
+LOOKUP_SHOP_STOCK = _with(*_STOCK_STATE) + """
+SELECT s.shop_id, (SELECT map_from_entries(list(struct_pack(k := l.product_id, v := l.level)))
+                   FROM current_levels l WHERE l.shop_id = s.shop_id) AS product_state
+FROM shops s"""
+
+MAINTAIN_STOCK_STATE = _with(*_PURCHASES, *_STOCK_EVENTS, *_MOVEMENTS) + """
+SELECT shop_id, map_from_entries(list(struct_pack(k := product_id, v := added - removed))) AS product_state
+FROM stock_levels GROUP BY shop_id"""
+
+EXPORT_PROFIT_HISTORY = _with(*_HISTORY) + """
+SELECT id, product_id, product_name, amount_sold, CAST(profit AS DOUBLE) AS profit, time_from, time_to
+FROM stored_history"""
+
+RESTOCK_STOCKOUTS = RESTOCK_WITH_COOLDOWN.replace(
+    "SELECT shop_id, product_id, pick_id, last_restock AS restock_at, 1000 AS amount FROM chain WHERE restocked",
+    "SELECT pick_id, shop_id, 'ITEM_ADDED' AS event_type, product_id, 1000 AS amount, last_restock AS ts "
+    "FROM chain WHERE restocked")
+
+# Continuous jobs end with the rows of their batch counterparts.
+MAINTAIN_PROFIT_TABLE = PROFIT_AS_OF_LAST_SALE
+PUBLISH_PROFIT_HISTORY = REBUILD_PROFIT_HISTORY

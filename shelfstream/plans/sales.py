@@ -83,3 +83,9 @@ def rebuild_profit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay of the windowed profit history with late lines dropped."""
     classified = P.classify_late_lines(I.purchases(spark, data_dir))
     return R.profit_history(classified, I.price_versions(spark, data_dir))
+
+
+def profit_history_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window update a line-at-a-time history stream publishes; the last per id is final."""
+    classified = P.classify_late_lines(I.purchases(spark, data_dir))
+    return R.profit_history_changelog(classified, I.price_versions(spark, data_dir))

@@ -51,6 +51,10 @@ CASES = {
     "detect_stockouts": (inventory.detect_stockouts, R.DETECT_STOCKOUTS),
     "build_baskets": (inventory.build_baskets, R.BUILD_BASKETS),
     "restock_with_cooldown": (inventory.restock_with_cooldown, R.RESTOCK_WITH_COOLDOWN),
+    "stock_state_as_of": (inventory.stock_state_as_of, R.STOCK_STATE_AS_OF),
+    "lookup_shop_stock": (inventory.lookup_shop_stock, R.LOOKUP_SHOP_STOCK),
+    "stock_state_maps": (inventory.stock_state_maps, R.MAINTAIN_STOCK_STATE),
+    "stored_history": (reporting.stored_history, R.EXPORT_PROFIT_HISTORY),
 }
 
 FOLDERS = ["sf0.001", "odd"]
