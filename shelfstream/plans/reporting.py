@@ -62,3 +62,12 @@ def shop_stock_report(spark: SparkSession, data_dir: str, shop_id: str = EXAMPLE
     """One shop's current stock of every current product in catalog order."""
     maps = S.current_maps(I.stock_state(spark, data_dir))
     return Rep.shop_stock_report(I.current_catalog(spark, data_dir), maps, shop_id)
+
+
+def profit_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit report as aligned `labels` (names) and `values` (profit) arrays in catalog order.
+
+    This is the shape a chart reads.  It is one row built from the catalog-sized
+    report, so it is bounded by the catalog, not by sales.
+    """
+    return Rep.report_series(profit_report(spark, data_dir), "profit")
