@@ -152,6 +152,11 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool = True
         cols.append(F.col("_null").alias(spec.null_meaning))
     cols += [F.col("valid"), F.col("reason")]
     out = df.select(*cols)
+    # Inlining a one-row array is a barrier in the plan: later filters on the
+    # decoded columns (a validity flag, or the non-empty check Spark infers for
+    # an explode) stay above it as cheap column tests.  Without it they are
+    # pushed into the decoding projection, and every condition repeats the parse.
+    out = out.select(F.inline(F.array(F.struct(*out.columns))))
     if mode == "strict":
         out = out.where(F.when(
             ~F.col("valid"),
