@@ -2,9 +2,15 @@
 
 The catalog arrives as a compacted changelog keyed by product id.  A valid
 record sets a product's name and prices, a null value deletes the product, and
-invalid records are skipped (they never replace a version).  The catalog does
-not grow with sales, so its derived tables are small enough to broadcast once
-their size has been checked.
+invalid records are skipped (they never replace a version).
+
+Joins with catalog tables are left to Spark's size-based join selection: a
+side is broadcast only while its estimated size, and under adaptive execution
+its measured shuffle size, stays below the broadcast threshold
+(`spark.sql.autoBroadcastJoinThreshold`, `spark.sql.adaptive.autoBroadcastJoinThreshold`);
+beyond it the join runs as a shuffle join, where skewed partitions are split.
+The catalog does not grow with sales, so in practice it is broadcast and the
+large side is never shuffled for these joins.
 """
 
 from __future__ import annotations
@@ -13,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.functions import json as J
-from shelfstream.operators.joins import bounded_broadcast
 
 VERSION_COLS = ["product_name", "buying_price", "selling_price"]
 
@@ -77,7 +82,6 @@ def with_version_at(df: DataFrame, versions: DataFrame, time_col: str, how: str
     """
     v = versions.select(F.col("product_id").alias("_v_product_id"), *VERSION_COLS,
                         F.col("valid_from").alias("_v_from"), F.col("valid_to").alias("_v_to"))
-    v = bounded_broadcast(v)
     t = F.col(time_col)
     cond = ((F.col("product_id") == F.col("_v_product_id")) & (F.col("_v_from") <= t)
             & (F.col("_v_to").isNull() | (t < F.col("_v_to"))))
@@ -86,7 +90,7 @@ def with_version_at(df: DataFrame, versions: DataFrame, time_col: str, how: str
 
 def with_current_version(df: DataFrame, current: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the current name and prices of `df.product_id`."""
-    c = bounded_broadcast(current.select("product_id", *VERSION_COLS))
+    c = current.select("product_id", *VERSION_COLS)
     return df.join(c, "product_id", how)
 
 

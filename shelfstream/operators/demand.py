@@ -129,19 +129,21 @@ def restock_with_cooldown(stockouts: DataFrame, cooldown_ms: int = COOLDOWN_MS,
     """
     keys = ["shop_id", "product_id"]
     work_dir(stockouts.sparkSession)  # checkpoints below need the shared folder
-    s = stockouts.select(*keys, "pick_id", "picked_at")
+    # Stock-outs are computed once; every table below derives from this copy.
+    s = stockouts.select(*keys, "pick_id", "picked_at").checkpoint()
     pointers, seeded_roots = _next_after_cooldown(s, seeds, cooldown_ms * 1000, bucket_ms)
     first = s.groupBy(*keys).agg(F.min_by("pick_id", F.struct("picked_at", "pick_id")).alias("id"))
     if seeds is not None:
         first = first.join(seeds.select(*keys), keys, "left_anti").unionByName(
             seeded_roots.where(F.col("id").isNotNull()))
+    # chain: restocks at distance < 2^k from a root; jump: pointers 2^k steps long.
     chain = first.select("id").checkpoint()
     jump = pointers.where(F.col("j").isNotNull()).checkpoint()
     while True:
-        reached = chain.join(jump, "id").select(F.col("j").alias("id"))
+        reached = chain.join(jump, "id").select(F.col("j").alias("id")).checkpoint()
         if reached.isEmpty():
             break
-        chain = chain.unionByName(reached).checkpoint()
+        chain = chain.unionByName(reached)
         a, b = jump.alias("a"), jump.alias("b")
         jump = (a.join(b, F.col("a.j") == F.col("b.id"))
                 .select(F.col("a.id").alias("id"), F.col("b.j").alias("j")).checkpoint())

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.operators.catalog import profit_amount, with_current_version, with_version_at
-from shelfstream.operators.joins import bounded_broadcast
 from shelfstream.operators.purchases import (RUNNING_BUCKET_MS, WINDOW_MS, running_units,
                                              running_units_in_window, with_window)
 
@@ -32,7 +31,7 @@ def unknown_product_units(lines: DataFrame, current: DataFrame) -> DataFrame:
     """`product_id, lines, amount_sold` for ids without a current catalog version."""
     units = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"),
                                             F.sum("amount").cast("bigint").alias("amount_sold"))
-    ids = bounded_broadcast(current.select("product_id"))
+    ids = current.select("product_id")
     return units.join(ids, "product_id", "left_anti")
 
 

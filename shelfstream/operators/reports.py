@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.operators.history import in_range
-from shelfstream.operators.joins import bounded_broadcast
 
 
 def catalog_positions(current: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def shop_stock_report(current: DataFrame, current_maps: DataFrame, shop_id: str)
     """
     entries = (current_maps.where(F.col("shop_id") == F.lit(shop_id))
                .select(F.explode("product_state").alias("product_id", "stock")))
-    out = _zero_filled(current, bounded_broadcast(entries), "stock", F.lit(0))
+    out = _zero_filled(current, entries, "stock", F.lit(0))
     return out.withColumn("stock", F.col("stock").cast("bigint"))
 
 

@@ -12,10 +12,9 @@ per shop; its latest valid record (or tombstone) per shop is the current map.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.joins import bounded_broadcast
 from shelfstream.operators.scans import block_scan, time_block
 
 ADDED = "ITEM_ADDED"
@@ -134,7 +133,7 @@ def lookup_product_stock(picks: DataFrame, maps: DataFrame) -> DataFrame:
     """`pick_id, shop_id, product_id, available` from the final maps, 0 when missing."""
     levels = current_levels(maps)
     joined = picks.select("pick_id", "shop_id", "product_id").join(
-        bounded_broadcast(levels), ["shop_id", "product_id"], "left")
+        levels, ["shop_id", "product_id"], "left")
     return joined.select("pick_id", "shop_id", "product_id",
                          F.coalesce(F.col("level"), F.lit(0)).cast("bigint").alias("available"))
 
