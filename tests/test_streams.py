@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,7 +109,7 @@ def test_replayed_batch_changes_nothing(spark):
     """Writing the same micro-batch twice (as after a failure) leaves one copy."""
     s = settings(spark, None)
     table = J.profit_table(s.root)
-    rows = spark.createDataFrame([("000001", "A", 2, 1.0, False)],
+    rows = spark.createDataFrame([("000001", "A", 2, Decimal("1.0"), False)],
                                  "product_id STRING, product_name STRING, amount_sold BIGINT, "
                                  "profit DECIMAL(36,4), deleted BOOLEAN")
     table.write(rows, 0)
