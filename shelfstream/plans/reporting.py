@@ -1,16 +1,25 @@
-"""Jobs over the stored history and the catalog-ordered reports."""
+"""Jobs over the stored history table and the catalog-ordered reports.
+
+History reports read the relational history table that the export job keeps
+(`streaming.jobs.export_profit_history`), partitioned by the day of each
+window's start, so a range report reads only the days of its range.
+"""
 
 from __future__ import annotations
 
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstream.operators import history as H
 from shelfstream.operators import profit as R
 from shelfstream.operators import reports as Rep
 from shelfstream.operators import stock as S
 from shelfstream.plans import inputs as I
+from shelfstream.session import run_dir
+from shelfstream.streaming import jobs as J
+from shelfstream.streaming.sinks import KeyedTable, utc_day
 
 # Example range used when a job is run without one: two days of the sample week.
 EXAMPLE_FROM_MS = 1_709_683_200_000  # 2024-03-06 00:00:00 UTC
@@ -19,32 +28,56 @@ EXAMPLE_SHOP = "001"
 
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest valid update per id, computed from the history topic in one batch."""
     return H.stored_history(I.history(spark, data_dir))
 
 
+def history_table(spark: SparkSession, data_dir: str, history_root: str | None = None) -> KeyedTable:
+    """The relational history table kept by the export job.
+
+    With `history_root`, the table an export job already keeps there is
+    read; without one, the export job copies the history topic of `data_dir`
+    into a new folder first.
+    """
+    if history_root is not None:
+        return J.stored_history_table(history_root)
+    return J.export_profit_history(spark, data_dir, J.StreamSettings(root=run_dir(spark, "history_table")))
+
+
+def _stored_in_range(spark: SparkSession, table: KeyedTable, from_ms: int, to_ms: int) -> DataFrame:
+    # All rows of an id share its window, so the range filter can run at the scan:
+    # day folders outside the range are skipped and the time bounds are pushed to Parquet.
+    days = (F.col("day") >= utc_day(F.lit(from_ms))) & (F.col("day") <= utc_day(F.lit(to_ms)))
+    return table.latest(spark, where=days & H.in_range(from_ms, to_ms)).select(*H.HISTORY_COLS)
+
+
 def history_in_range(spark: SparkSession, data_dir: str, from_ms: int = EXAMPLE_FROM_MS,
-                     to_ms: int = EXAMPLE_TO_MS) -> DataFrame:
-    """Stored windows wholly inside `[from_ms, to_ms]`."""
-    return H.history_in_range(stored_history(spark, data_dir), from_ms, to_ms)
+                     to_ms: int = EXAMPLE_TO_MS, history_root: str | None = None) -> DataFrame:
+    """Stored windows wholly inside `[from_ms, to_ms]`, read from the history table."""
+    return _stored_in_range(spark, history_table(spark, data_dir, history_root), from_ms, to_ms)
 
 
 def profit_in_range(spark: SparkSession, data_dir: str, from_ms: int = EXAMPLE_FROM_MS,
-                    to_ms: int = EXAMPLE_TO_MS) -> DataFrame:
+                    to_ms: int = EXAMPLE_TO_MS, history_root: str | None = None) -> DataFrame:
     """Units and profit per product over stored windows inside the range."""
-    return H.profit_in_range(stored_history(spark, data_dir), from_ms, to_ms)
+    rows = _stored_in_range(spark, history_table(spark, data_dir, history_root), from_ms, to_ms)
+    return H.profit_in_range(rows, from_ms, to_ms)
 
 
-def profit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily units and profit per product from the stored history."""
-    return H.profit_by_day(stored_history(spark, data_dir))
+def profit_by_day(spark: SparkSession, data_dir: str, history_root: str | None = None) -> DataFrame:
+    """Daily units and profit per product from the stored history table."""
+    rows = history_table(spark, data_dir, history_root).latest(spark).select(*H.HISTORY_COLS)
+    return H.profit_by_day(rows)
 
 
 def profit_range_report(spark: SparkSession, data_dir: str, from_ms: int | None = EXAMPLE_FROM_MS,
-                        to_ms: int | None = EXAMPLE_TO_MS, now_ms: int | None = None) -> DataFrame:
+                        to_ms: int | None = EXAMPLE_TO_MS, now_ms: int | None = None,
+                        history_root: str | None = None) -> DataFrame:
     """Profit of every current product over a range; a missing bound defaults around `now_ms`."""
     now = int(time.time() * 1000) if now_ms is None else now_ms
     lo, hi = H.default_report_range(from_ms, to_ms, now)
-    return Rep.profit_range_report(I.current_catalog(spark, data_dir), stored_history(spark, data_dir), lo, hi)
+    rows = _stored_in_range(spark, history_table(spark, data_dir, history_root), lo, hi)
+    return Rep.profit_range_report(I.current_catalog(spark, data_dir), rows, lo, hi)
 
 
 def profit_report(spark: SparkSession, data_dir: str, profit_rows: DataFrame | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from shelfstream.operators import purchases as P
 from shelfstream.operators import stock as S
 from shelfstream.operators.scans import block_scan, offset_block
 from shelfstream.sources import topics as T
-from shelfstream.streaming.sinks import KeyedTable, run_available_now
+from shelfstream.streaming.sinks import KeyedTable, run_available_now, utc_day
 
 QUARANTINE_DDL = "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, reason STRING"
 
@@ -226,12 +226,12 @@ CHANGELOG_DDL = HISTORY_DDL + ", update_batch BIGINT, key STRING, value STRING"
 
 def history_topic(root: str) -> KeyedTable:
     """Latest published update per history id (the compacted history topic)."""
-    return KeyedTable(f"{root}/history_topic", HISTORY_DDL, ("id",), deleted="deleted")
+    return KeyedTable(f"{root}/history_topic", HISTORY_DDL, ("id",), deleted="deleted", day_of="time_from")
 
 
 def history_changelog(root: str) -> KeyedTable:
     """Every published update, one per id and micro-batch."""
-    return KeyedTable(f"{root}/history_changelog", CHANGELOG_DDL, ("id", "update_batch"))
+    return KeyedTable(f"{root}/history_changelog", CHANGELOG_DDL, ("id", "update_batch"), day_of="time_from")
 
 
 def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamSettings,
@@ -249,7 +249,7 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
     catalog = follow_catalog(spark, data_dir, settings)
     root = settings.root
     published, changelog = history_topic(root), history_changelog(root)
-    windows = KeyedTable(f"{root}/history_windows", WINDOW_STATE_DDL, ("id",))
+    windows = KeyedTable(f"{root}/history_windows", WINDOW_STATE_DDL, ("id",), day_of="time_from")
     stream_time = KeyedTable(f"{root}/history_stream_time", STREAM_TIME_DDL, ("partition",), order=("stream_time",))
     quarantine = _quarantine(root, "history")
 
@@ -271,7 +271,10 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
         added = (counted.groupBy("product_id", "time_from", "time_to")
                  .agg(F.sum("amount").cast("bigint").alias("amount_sold"), F.max("ts").alias("last_line"))
                  .withColumn("id", R.history_id(F.col("product_id"), F.col("time_from"), F.col("time_to"))))
-        before = windows.latest(s, before_batch=batch_id).join(added.select("id"), "id", "left_semi")
+        days = added.agg(F.min("time_from").alias("lo"), F.max("time_from").alias("hi")).first()
+        touched = (F.col("day") >= utc_day(F.lit(days.lo))) & (F.col("day") <= utc_day(F.lit(days.hi)))
+        before = (windows.latest(s, before_batch=batch_id, where=touched)
+                  .join(added.select("id"), "id", "left_semi"))
         merged = (added.unionByName(before).groupBy("id", "product_id", "time_from", "time_to")
                   .agg(F.sum("amount_sold").cast("bigint").alias("amount_sold"), F.max("last_line").alias("last_line")))
         windows.write(merged, batch_id)
@@ -303,8 +306,13 @@ STORED_HISTORY_DDL = ("id STRING, product_id STRING, product_name STRING, amount
 
 
 def stored_history_table(root: str) -> KeyedTable:
-    """History rows by id; the greatest offset wins (an id's records share a partition)."""
-    return KeyedTable(f"{root}/history_table", STORED_HISTORY_DDL, ("id",), order=("offset", "partition"))
+    """History rows by id, in day folders of `time_from`; the greatest offset wins.
+
+    An id's records share a topic partition, and an id names its window, so
+    all rows of an id fall on one day.
+    """
+    return KeyedTable(f"{root}/history_table", STORED_HISTORY_DDL, ("id",), order=("offset", "partition"),
+                      day_of="time_from")
 
 
 def export_profit_history(spark: SparkSession, data_dir: str, settings: StreamSettings) -> KeyedTable:
@@ -362,7 +370,7 @@ def replay_stock_state_cache(spark: SparkSession, data_dir: str, settings: Strea
 
 def restocks_table(root: str) -> KeyedTable:
     """ITEM_ADDED records appended to the stock-events topic, keyed by the triggering pick."""
-    return KeyedTable(f"{root}/restocks", RESTOCK_DDL, ("pick_id",))
+    return KeyedTable(f"{root}/restocks", RESTOCK_DDL, ("pick_id",), day_of="ts")
 
 
 def restock_stockouts(spark: SparkSession, data_dir: str, settings: StreamSettings,
@@ -379,7 +387,11 @@ def restock_stockouts(spark: SparkSession, data_dir: str, settings: StreamSettin
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         stockouts = Dm.detect_stockouts(df, state.rows(s).drop("batch"))
-        seeds = (out.rows(s, before_batch=batch_id).groupBy("shop_id", "product_id")
+        # Only a restock within the cooldown of this batch's first pick can hold one back.
+        first_pick = df.agg(F.min("picked_at").alias("t")).first().t
+        recent = F.lit(True) if first_pick is None else (
+            F.col("day") >= utc_day(F.unix_millis(F.lit(first_pick)) - F.lit(cooldown_ms)))
+        seeds = (out.rows(s, before_batch=batch_id, where=recent).groupBy("shop_id", "product_id")
                  .agg(F.max("ts").alias("last_restock_at")))
         restocks = Dm.restock_with_cooldown(stockouts, cooldown_ms, units, seeds=seeds)
         value = to_json_record(F.lit(S.ADDED).alias("eventType"), F.col("product_id").alias("productId"),

@@ -7,6 +7,11 @@ possibly partial, output and changes nothing.  Readers take the latest row
 per key, by the table's order columns and then by batch id.  A row can mark
 its key deleted.
 
+A table can also be partitioned by the UTC day of one of its time columns
+(`day_of`); readers that pass a predicate on `day` then read only those days'
+folders, which keeps a micro-batch's reads proportional to the days it
+touches rather than to all history.
+
 The tables double as file-backed topics: a topic of records keyed by their
 source position is a keyed table whose readers see each record once.
 """
@@ -15,11 +20,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch"
+DAY_COL = "day"
+DAY_MS = 86_400_000
+
+
+def utc_day(col: Column) -> Column:
+    """UTC calendar day of an epoch-millisecond or timestamp column."""
+    return F.date_from_unix_date(F.floor(col / F.lit(DAY_MS)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -29,26 +42,46 @@ class KeyedTable:
     keys: tuple[str, ...]
     order: tuple[str, ...] = ()       # columns deciding the latest row before the batch id
     deleted: str | None = None        # boolean column marking a deleted key
+    day_of: str | None = None         # epoch-ms or timestamp column giving the `day` partition;
+                                      # a key's rows must all fall on one day
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows; a replay of the batch overwrites them."""
-        cols = df.sparkSession.createDataFrame([], self.schema).columns
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+        stored = df.sparkSession.createDataFrame([], self.schema).schema
+        out = df.select(*stored.fieldNames())
+        if self.day_of:
+            c = F.col(self.day_of)
+            if isinstance(stored[self.day_of].dataType, T.TimestampType):
+                c = F.unix_millis(c)
+            out.withColumn(DAY_COL, utc_day(c)).write.mode("overwrite").partitionBy(DAY_COL).parquet(
+                f"{self.path}/{BATCH_COL}={batch_id}")
+        else:
+            out.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+
+    def rows(self, spark: SparkSession, before_batch: int | None = None,
+             where: Column | None = None) -> DataFrame:
+        """Stored rows with their `batch` (and `day`); only batches before `before_batch` if given.
 
-    def rows(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """Every stored row with its `batch`; only batches before `before_batch` if given."""
+        `where` is applied at the scan, so a predicate on `day` or `batch`
+        skips whole folders.
+        """
+        ddl = f"{self.schema}, {BATCH_COL} BIGINT" + (f", {DAY_COL} DATE" if self.day_of else "")
         try:
-            df = spark.read.schema(f"{self.schema}, {BATCH_COL} BIGINT").parquet(self.path)
+            df = spark.read.schema(ddl).parquet(self.path)
         except AnalysisException:
-            df = spark.createDataFrame([], f"{self.schema}, {BATCH_COL} BIGINT")
+            df = spark.createDataFrame([], ddl)
         if before_batch is not None:
             df = df.where(F.col(BATCH_COL) < F.lit(before_batch))
+        if where is not None:
+            df = df.where(where)
         return df
 
-    def latest(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+    def latest(self, spark: SparkSession, before_batch: int | None = None,
+               where: Column | None = None) -> DataFrame:
         """One row per key: the latest by `order`, then batch; deleted keys left out."""
-        df = self.rows(spark, before_batch)
-        values = [c for c in df.columns if c not in self.keys and c != BATCH_COL]
+        df = self.rows(spark, before_batch, where)
+        hidden = {BATCH_COL, DAY_COL} if self.day_of else {BATCH_COL}
+        values = [c for c in df.columns if c not in self.keys and c not in hidden]
         order = F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COL))
         out = (df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), order).alias("_r"))
                .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values]))
