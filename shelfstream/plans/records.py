@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstream.operators import catalog as C
 from shelfstream.operators import decode as D
 from shelfstream.plans import inputs as I
+from shelfstream.session import run_dir
 from shelfstream.sources import topics as T
 
 
@@ -56,6 +58,13 @@ def catalog_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.price_versions(spark, data_dir)
 
 
-def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current catalog as `key, value` JSON records for the products topic."""
-    return C.publish_records(I.current_catalog(spark, data_dir))
+def publish_catalog(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+    """Publish the current catalog to the products topic and return the published records.
+
+    Records are `key` (product id) and `value` (JSON product).  Without
+    `topic_path` the topic is a new folder under the work folder.
+    """
+    path = topic_path or f"{run_dir(spark, 'products_topic')}/catalog_records.parquet"
+    T.write_topic(C.publish_records(I.current_catalog(spark, data_dir)), path)
+    published = spark.read.schema(T.ENVELOPE_DDL).parquet(path)
+    return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators import history as H
-from shelfstream.operators import profit as R
 from shelfstream.operators import reports as Rep
 from shelfstream.operators import stock as S
 from shelfstream.plans import inputs as I
@@ -80,15 +79,17 @@ def profit_range_report(spark: SparkSession, data_dir: str, from_ms: int | None
     return Rep.profit_range_report(I.current_catalog(spark, data_dir), rows, lo, hi)
 
 
-def profit_report(spark: SparkSession, data_dir: str, profit_rows: DataFrame | None = None) -> DataFrame:
-    """All-time profit of every current product in catalog order.
+def profit_report(spark: SparkSession, data_dir: str, profit_root: str | None = None) -> DataFrame:
+    """All-time profit of every current product in catalog order, from the stored profit table.
 
-    `profit_rows` is the stored profit table; without one it is recomputed
-    from the purchase and catalog topics.
+    With `profit_root`, the table a profit job already keeps there is read;
+    without one, the profit job runs over `data_dir` into a new folder first.
     """
-    if profit_rows is None:
-        profit_rows = R.profit_as_of_last_sale(I.lines(spark, data_dir), I.price_versions(spark, data_dir))
-    return Rep.profit_report(I.current_catalog(spark, data_dir), profit_rows)
+    if profit_root is None:
+        table = J.maintain_profit_table(spark, data_dir, J.StreamSettings(root=run_dir(spark, "profit_table")))
+    else:
+        table = J.profit_table(profit_root)
+    return Rep.profit_report(I.current_catalog(spark, data_dir), table.latest(spark))
 
 
 def shop_stock_report(spark: SparkSession, data_dir: str, shop_id: str = EXAMPLE_SHOP) -> DataFrame:

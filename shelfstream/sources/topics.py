@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 ENVELOPE_DDL = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
@@ -89,6 +90,30 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
             .select("key", "value", "partition", "offset", "timestamp"))
 
 
+def write_topic(records: DataFrame, path: str, partitions: int = 12, timestamp=None) -> None:
+    """Append `key, value` string records to a file-backed topic in the envelope.
+
+    A record's partition follows from its key (a hash modulo `partitions`);
+    offsets continue after the highest offset already in each partition, in
+    key order.  Meant for catalog-sized publications: offsets are numbered
+    with one window per topic partition.
+    """
+    spark = records.sparkSession
+    try:
+        ends = (spark.read.schema(ENVELOPE_DDL).parquet(path).groupBy("partition")
+                .agg((F.max("offset") + 1).alias("_next")))
+    except AnalysisException:  # a new topic
+        ends = spark.createDataFrame([], "partition INT, _next BIGINT")
+    keyed = records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    numbered = keyed.withColumn("_n", F.row_number().over(Window.partitionBy("partition").orderBy("key")) - 1)
+    out = (numbered.join(F.broadcast(ends), "partition", "left")
+           .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                   "partition", (F.coalesce("_next", F.lit(0)) + F.col("_n")).cast("bigint").alias("offset"),
+                   (F.current_timestamp() if timestamp is None else F.lit(timestamp).cast("timestamp"))
+                   .alias("timestamp")))
+    out.write.mode("append").parquet(path)
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (partition, offset): copies from re-exported segments count once.
 

@@ -194,3 +194,21 @@ def test_published_catalog_decodes_to_the_same_products(spark):
     before = {(r.product_id, r.product_name, r.buying_price, r.selling_price) for r in current.collect()}
     after = {(r.product_id, r.product_name, r.buying_price, r.selling_price) for r in again.collect()}
     assert before == after
+
+
+def test_published_topic_replays_to_the_same_catalog(spark, tmp_path):
+    from shelfstream.plans import records
+    from shelfstream.sources.topics import read_topic
+    from tests.conftest import data_root
+    import os
+
+    src = os.path.join(data_root(), "sf0.001")
+    topic_dir = str(tmp_path)
+    published = records.publish_catalog(spark, src, topic_path=f"{topic_dir}/catalog_records.parquet")
+    assert published.count() == published.select("key").distinct().count()
+    replayed = D.decode_catalog(read_topic(spark, topic_dir, "catalog_records"))
+    assert replayed.where(~F.col("valid")).count() == 0
+    cols = ["product_id", "product_name", "buying_price", "selling_price"]
+    want = {tuple(r) for r in records.latest_catalog(spark, src).select(*cols).collect()}
+    got = {tuple(r) for r in C.latest_catalog(replayed).select(*cols).collect()}
+    assert got == want
