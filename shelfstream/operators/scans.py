@@ -38,11 +38,15 @@ def _ordered(cols: list[Column | str], descending: bool) -> list[Column]:
     return out
 
 
+def _last_non_null(c: str) -> Column:
+    return F.last(c, ignorenulls=True)
+
+
 def block_scan(df: DataFrame, keys: list[str], block: str, order: list[Column | str],
                value: str, out: str, kind: str = "sum", descending: bool = False) -> DataFrame:
     """Add `out`, the scan of `value` over each key's rows up to and including the row.
 
-    kind: `sum` (running total; nulls count as 0), `max` (running maximum) or
+    `order` must order each key's rows totally (add tie-breakers).  kind: `sum` (running total; nulls count as 0), `max` (running maximum) or
     `last` (last non-null value so far, i.e. carry-forward).  With
     `descending=True` the scan runs from the end of the order backwards.
     """
@@ -54,27 +58,25 @@ def block_scan(df: DataFrame, keys: list[str], block: str, order: list[Column |
                       .rowsBetween(Window.unboundedPreceding, -1))
     v = F.col(value)
     if kind == "sum":
-        local = F.sum(v).over(in_block)
-        summary = df.groupBy(*keys, block).agg(F.sum(v).alias("_block_value"))
-        carry = F.sum("_block_value").over(earlier_blocks)
+        local, block_value, carry_of = F.sum(v), F.sum(v), F.sum
     elif kind == "max":
-        local = F.max(v).over(in_block)
-        summary = df.groupBy(*keys, block).agg(F.max(v).alias("_block_value"))
-        carry = F.max("_block_value").over(earlier_blocks)
+        local, block_value, carry_of = F.max(v), F.max(v), F.max
     else:
-        local = F.last(v, ignorenulls=True).over(in_block)
+        local, carry_of = F.last(v, ignorenulls=True), _last_non_null
         # Every block gets a summary row (null when it has no value), so rows in
         # blocks without values still find the carry-in from earlier blocks.
         order_key = F.when(v.isNotNull(), F.struct(*[F.col(c) if isinstance(c, str) else c for c in order]))
-        pick = F.min_by(v, order_key) if descending else F.max_by(v, order_key)
-        summary = df.groupBy(*keys, block).agg(pick.alias("_block_value"))
-        carry = F.last("_block_value", ignorenulls=True).over(earlier_blocks)
+        block_value = F.min_by(v, order_key) if descending else F.max_by(v, order_key)
+    scanned = df.withColumn(_LOCAL, local.over(in_block))
+    # Block summaries aggregate the input directly, combined map-side before
+    # their shuffle; the input is therefore evaluated once per branch.
+    summary = df.groupBy(*keys, block).agg(block_value.alias("_block_value"))
+    carry = carry_of("_block_value").over(earlier_blocks)
     # Carry-table keys are renamed so the join is not a self-join on shared columns.
     join_cols = keys + [block]
     renamed = [f"_scan_k{i}" for i in range(len(join_cols))]
     carries = summary.select(*[F.col(c).alias(r) for c, r in zip(join_cols, renamed)],
                              carry.alias(_CARRY))
-    scanned = df.withColumn(_LOCAL, local)
     joined = scanned.join(carries, _null_safe_on(scanned, carries, list(zip(join_cols, renamed))), "left")
     joined = joined.select(scanned["*"], carries[_CARRY])
     if kind == "sum":
