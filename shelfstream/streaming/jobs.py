@@ -56,6 +56,7 @@ class StreamSettings:
     root: str                          # folder for checkpoints and tables of this deployment
     trigger: str | None = None         # None: process what is available, then stop
     max_files_per_trigger: int | None = None
+    snapshot_every: int = 20           # state tables write their latest rows every k batches
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -97,8 +98,9 @@ LEVELS_DDL = "shop_id STRING, product_id STRING, stock BIGINT"
 STATE_DDL = "shop_id STRING, product_state MAP<STRING, BIGINT>"
 
 
-def levels_table(root: str) -> KeyedTable:
-    return KeyedTable(f"{root}/stock_levels", LEVELS_DDL, ("shop_id", "product_id"))
+def levels_table(root: str, snapshot_every: int | None = None) -> KeyedTable:
+    return KeyedTable(f"{root}/stock_levels", LEVELS_DDL, ("shop_id", "product_id"),
+                      snapshot_every=snapshot_every)
 
 
 def stock_state_table(root: str) -> KeyedTable:
@@ -114,7 +116,7 @@ def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSet
     publishes the whole map of every changed shop, built from the stored
     levels because the batch holds only the products that changed.
     """
-    levels, maps = levels_table(settings.root), stock_state_table(settings.root)
+    levels, maps = levels_table(settings.root, settings.snapshot_every), stock_state_table(settings.root)
     events = D.decode_stock_events(_records(spark, data_dir, T.STOCK_EVENTS, settings.max_files_per_trigger),
                                    dedupe=False)
     purchases = D.decode_purchases(_records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger),
@@ -126,7 +128,7 @@ def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSet
     def batch(df: DataFrame, batch_id: int) -> None:
         levels.write(df, batch_id)
         changed = df.select("shop_id").distinct()
-        stored = levels.latest(df.sparkSession).join(changed, "shop_id", "left_semi")
+        stored = levels.latest(df.sparkSession, before_batch=batch_id + 1).join(changed, "shop_id", "left_semi")
         maps.write(S.stock_maps(stored), batch_id)
 
     run_available_now(sums.writeStream.outputMode("update").foreachBatch(batch),
@@ -249,7 +251,8 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
     catalog = follow_catalog(spark, data_dir, settings)
     root = settings.root
     published, changelog = history_topic(root), history_changelog(root)
-    windows = KeyedTable(f"{root}/history_windows", WINDOW_STATE_DDL, ("id",), day_of="time_from")
+    windows = KeyedTable(f"{root}/history_windows", WINDOW_STATE_DDL, ("id",), day_of="time_from",
+                         snapshot_every=settings.snapshot_every)
     stream_time = KeyedTable(f"{root}/history_stream_time", STREAM_TIME_DDL, ("partition",), order=("stream_time",))
     quarantine = _quarantine(root, "history")
 

@@ -7,6 +7,12 @@ possibly partial, output and changes nothing.  Readers take the latest row
 per key, by the table's order columns and then by batch id.  A row can mark
 its key deleted.
 
+With `snapshot_every = k`, every k-th batch also writes the table's latest
+rows so far to `{path}.snapshots/upto={id}`; a reader of the state before a
+later batch takes the newest such snapshot plus the batches after it, so
+micro-batch reads stay bounded as a stream runs on.  A snapshot is written by
+the batch it follows, so a replayed batch rewrites it and nothing is deleted.
+
 A table can also be partitioned by the UTC day of one of its time columns
 (`day_of`); readers that pass a predicate on `day` then read only those days'
 folders, which keeps a micro-batch's reads proportional to the days it
@@ -44,47 +50,75 @@ class KeyedTable:
     deleted: str | None = None        # boolean column marking a deleted key
     day_of: str | None = None         # epoch-ms or timestamp column giving the `day` partition;
                                       # a key's rows must all fall on one day
+    snapshot_every: int | None = None  # write the latest rows after every k-th batch
+
+    def _ddl(self, batch_col: bool = True) -> str:
+        return (self.schema + (f", {BATCH_COL} BIGINT" if batch_col else "")
+                + (f", {DAY_COL} DATE" if self.day_of else ""))
+
+    def _snapshot_before(self, before_batch: int | None) -> int | None:
+        """Id of the newest snapshot covering only batches before `before_batch`."""
+        if not self.snapshot_every or before_batch is None:
+            return None
+        upto = (before_batch // self.snapshot_every) * self.snapshot_every - 1
+        return upto if upto >= 0 else None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows; a replay of the batch overwrites them."""
+        self._write(df, f"{self.path}/{BATCH_COL}={batch_id}")
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            spark = df.sparkSession
+            # Batches up to this one, starting from the previous snapshot.
+            rows = self.rows(spark, before_batch=batch_id + 1, snapshot=self._snapshot_before(batch_id))
+            snapshot = self._latest_rows(rows)
+            self._write(snapshot, f"{self.path}.snapshots/upto={batch_id}", keep_batch=True)
+
+    def _write(self, df: DataFrame, folder: str, keep_batch: bool = False) -> None:
         stored = df.sparkSession.createDataFrame([], self.schema).schema
-        out = df.select(*stored.fieldNames())
+        out = df.select(*stored.fieldNames(), *([BATCH_COL] if keep_batch else []))
         if self.day_of:
             c = F.col(self.day_of)
             if isinstance(stored[self.day_of].dataType, T.TimestampType):
                 c = F.unix_millis(c)
-            out.withColumn(DAY_COL, utc_day(c)).write.mode("overwrite").partitionBy(DAY_COL).parquet(
-                f"{self.path}/{BATCH_COL}={batch_id}")
+            out.withColumn(DAY_COL, utc_day(c)).write.mode("overwrite").partitionBy(DAY_COL).parquet(folder)
         else:
-            out.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+            out.write.mode("overwrite").parquet(folder)
 
     def rows(self, spark: SparkSession, before_batch: int | None = None,
-             where: Column | None = None) -> DataFrame:
+             where: Column | None = None, snapshot: int | None | str = "newest") -> DataFrame:
         """Stored rows with their `batch` (and `day`); only batches before `before_batch` if given.
 
         `where` is applied at the scan, so a predicate on `day` or `batch`
-        skips whole folders.
+        skips whole folders.  Rows come from the newest snapshot taken before
+        `before_batch` (or the given `snapshot` id) plus the batches after it.
         """
-        ddl = f"{self.schema}, {BATCH_COL} BIGINT" + (f", {DAY_COL} DATE" if self.day_of else "")
+        ddl = self._ddl()
         try:
             df = spark.read.schema(ddl).parquet(self.path)
         except AnalysisException:
             df = spark.createDataFrame([], ddl)
         if before_batch is not None:
             df = df.where(F.col(BATCH_COL) < F.lit(before_batch))
+        upto = self._snapshot_before(before_batch) if snapshot == "newest" else snapshot
+        if upto is not None:
+            snapshot = spark.read.schema(ddl).parquet(f"{self.path}.snapshots/upto={upto}")
+            df = snapshot.unionByName(df.where(F.col(BATCH_COL) > F.lit(upto)))
         if where is not None:
             df = df.where(where)
         return df
 
+    def _latest_rows(self, df: DataFrame) -> DataFrame:
+        """The latest stored row per key, with its `batch` (and `day`), deletions kept."""
+        values = [c for c in df.columns if c not in self.keys]
+        order = F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COL))
+        return (df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), order).alias("_r"))
+                .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values]))
+
     def latest(self, spark: SparkSession, before_batch: int | None = None,
                where: Column | None = None) -> DataFrame:
         """One row per key: the latest by `order`, then batch; deleted keys left out."""
-        df = self.rows(spark, before_batch, where)
-        hidden = {BATCH_COL, DAY_COL} if self.day_of else {BATCH_COL}
-        values = [c for c in df.columns if c not in self.keys and c not in hidden]
-        order = F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COL))
-        out = (df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), order).alias("_r"))
-               .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values]))
+        out = self._latest_rows(self.rows(spark, before_batch, where))
+        out = out.drop(BATCH_COL, DAY_COL) if self.day_of else out.drop(BATCH_COL)
         if self.deleted:
             out = out.where(~F.col(self.deleted)).drop(self.deleted)
         return out

@@ -52,7 +52,8 @@ def source(request):
 
 def settings(spark, files_per_trigger):
     root = tempfile.mkdtemp(prefix="shelfstream-stream-")
-    return J.StreamSettings(root=root, max_files_per_trigger=files_per_trigger)
+    # Snapshots every other batch, so split inputs read state from snapshots too.
+    return J.StreamSettings(root=root, max_files_per_trigger=files_per_trigger, snapshot_every=2)
 
 
 def same(a, b):
