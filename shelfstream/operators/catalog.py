@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.functions import json as J
+from shelfstream.functions.time import utc_instant
 
 VERSION_COLS = ["product_name", "buying_price", "selling_price"]
 
@@ -51,7 +52,7 @@ def catalog_as_of(decoded: DataFrame, at) -> DataFrame:
 
     Columns `product_id, product_name, buying_price, selling_price, valid_from`.
     """
-    changes = catalog_changes(decoded).where(F.col("ts") <= F.lit(at).cast("timestamp"))
+    changes = catalog_changes(decoded).where(F.col("ts") <= utc_instant(at))
     return _winner(changes, F.struct("ts", "offset", "partition"), "valid_from")
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.functions.time import utc_instant
 from shelfstream.operators.scans import block_scan, time_block
 
 ADDED = "ITEM_ADDED"
@@ -115,7 +116,7 @@ def current_maps(decoded_state: DataFrame) -> DataFrame:
 
 def maps_as_of(decoded_state: DataFrame, at) -> DataFrame:
     """Each shop's map in force at `at`: greatest (timestamp, offset) at or before it."""
-    changes = state_changes(decoded_state).where(F.col("ts") <= F.lit(at).cast("timestamp"))
+    changes = state_changes(decoded_state).where(F.col("ts") <= utc_instant(at))
     return _latest_map(changes, F.struct("ts", "offset", "partition"))
 
 

@@ -157,3 +157,18 @@ def test_history_id_format():
 def test_default_report_range():
     assert H.default_report_range(None, None, 100_000) == (95_000, 110_000)
     assert H.default_report_range(5, None, 100_000) == (5, 110_000)
+
+
+def test_moments_are_utc_whatever_the_session_zone(spark):
+    from shelfstream.functions.time import utc_instant
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            F.unix_millis(utc_instant("2024-01-01 00:00:00")).alias("a"),
+            F.unix_millis(utc_instant("2024-01-01T01:00:00+01:00")).alias("b"),
+            F.unix_millis(utc_instant(T0)).alias("c")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.a, row.b, row.c) == (T0, T0, T0)
