@@ -406,3 +406,42 @@ def restock_stockouts(spark: SparkSession, data_dir: str, settings: StreamSettin
     picks = T.stream_picks(spark, data_dir, settings.max_files_per_trigger)
     run_available_now(picks.writeStream.foreachBatch(batch), settings.checkpoint("restocks"), settings.trigger)
     return out
+
+
+# --- windowed units with Spark's event-time watermark ---------------------------------------
+
+WATERMARKED_DDL = "product_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, amount_sold BIGINT"
+
+
+def watermarked_units_table(root: str) -> KeyedTable:
+    return KeyedTable(f"{root}/watermarked_units", WATERMARKED_DDL, ("product_id", "window_start"),
+                      day_of="window_start")
+
+
+def watermarked_units_by_window(spark: SparkSession, data_dir: str, settings: StreamSettings,
+                                size_ms: int = P.WINDOW_MS, grace_ms: int = P.GRACE_MS) -> KeyedTable:
+    """Units per product in tumbling windows, with Spark's watermark deciding lateness.
+
+    The low-latency form of the windowed history: a streaming aggregate with
+    `withWatermark(ts, grace)` in update mode, whose state Spark drops once a
+    window is past the watermark.  Spark's watermark is the greatest event time
+    seen in any partition minus the grace, and it moves only between
+    micro-batches, so the lines it drops differ from the per-partition rule of
+    `publish_profit_history`: in one micro-batch nothing is dropped, and across
+    batches a line can be dropped that the per-partition rule would keep.
+    """
+    out = watermarked_units_table(settings.root)
+    purchases = D.decode_purchases(_records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger),
+                                   dedupe=False)
+    lines = P.purchase_lines(purchases).withWatermark("ts", f"{grace_ms} milliseconds")
+    units = (lines.groupBy("product_id", F.window("ts", f"{size_ms} milliseconds").alias("w"))
+             .agg(F.sum("amount").cast("bigint").alias("amount_sold"))
+             .select("product_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "amount_sold"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        out.write(df, batch_id)
+
+    run_available_now(units.writeStream.outputMode("update").foreachBatch(batch),
+                      settings.checkpoint("watermarked_units"), settings.trigger)
+    return out

@@ -118,3 +118,15 @@ def test_replayed_batch_changes_nothing(spark):
     table.write(rows.withColumn("amount_sold", rows.amount_sold + 3), 1)
     got = table.latest(spark).collect()
     assert [(r.product_id, r.amount_sold) for r in got] == [("000001", 5)]
+
+
+def test_watermark_drops_only_whole_late_lines(spark, source):
+    """Spark's watermark keeps everything in one batch; across batches it only leaves lines out."""
+    path, n = source
+    got = {(r.product_id, r.window_start): r.amount_sold
+           for r in J.watermarked_units_by_window(spark, path, settings(spark, n)).latest(spark).collect()}
+    want = {(r.product_id, r.window_start): r.amount_sold for r in sales.units_by_window(spark, path).collect()}
+    if n is None:
+        assert got == want
+    else:
+        assert set(got) <= set(want)
