@@ -105,3 +105,8 @@ def profit_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
     report, so it is bounded by the catalog, not by sales.
     """
     return Rep.report_series(profit_report(spark, data_dir), "profit")
+
+
+def shop_stock_report_series(spark: SparkSession, data_dir: str, shop_id: str = EXAMPLE_SHOP) -> DataFrame:
+    """One shop's stock report as aligned `labels` (names) and `values` (stock) arrays in catalog order."""
+    return Rep.report_series(shop_stock_report(spark, data_dir, shop_id), "stock")

@@ -172,3 +172,10 @@ def test_moments_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row.a, row.b, row.c) == (T0, T0, T0)
+
+
+def test_report_series_follow_catalog_order(spark):
+    report = spark.createDataFrame([(2, "B", "b", 5), (1, "A", "a", 0), (3, "C", "c", -2)],
+                                   "position INT, product_id STRING, product_name STRING, stock BIGINT")
+    row = Rep.report_series(report, "stock").first()
+    assert (row.labels, row.values) == (["a", "b", "c"], [0, 5, -2])
