@@ -122,8 +122,3 @@ def distinct_records(records: DataFrame) -> DataFrame:
     runs as a code-generated hash aggregate with a map-side combine.
     """
     return records.select("key", "value", "partition", "offset", "timestamp").distinct()
-
-
-def key_text(col: str = "key"):
-    """The record key as UTF-8 text (null stays null)."""
-    return F.col(col).cast("string")
