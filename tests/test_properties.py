@@ -212,3 +212,38 @@ def test_published_topic_replays_to_the_same_catalog(spark, tmp_path):
     want = {tuple(r) for r in records.latest_catalog(spark, src).select(*cols).collect()}
     got = {tuple(r) for r in C.latest_catalog(replayed).select(*cols).collect()}
     assert got == want
+
+
+def test_stock_seen_at_pick_time_equals_plain_lookup(spark):
+    rng = random.Random(11)
+    records, maps = [], {}
+    for off in range(300):
+        shop = "hot" if rng.random() < 0.5 else rng.choice(["s1", "s2"])
+        t = rng.randrange(0, 3_000_000)
+        if rng.random() < 0.1:
+            value = None  # a tombstone
+        else:
+            state = {p: rng.randrange(-3, 5) for p in rng.sample(["A", "B", "C", "D"], rng.randrange(0, 4))}
+            value = json.dumps({"productState": state})
+        part = rng.randrange(0, 3)
+        records.append((shop, value, part, off, T0 + t))
+        maps.setdefault(shop, []).append((t, off, part, None if value is None else json.loads(value)["productState"]))
+    picks = []
+    for pick_id in range(400):
+        shop = rng.choice(["hot", "hot", "s1", "s2", "s3", None])
+        t = rng.randrange(-100_000, 3_100_000)
+        if rng.random() < 0.2 and maps.get(shop):
+            t = rng.choice(maps[shop])[0]  # the same moment as a published map
+        picks.append((pick_id, 1, 1, shop, rng.choice(["A", "B", "C", "D"]), 3, t))
+
+    def seen(shop, product, t):
+        best = max((m for m in maps.get(shop, []) if m[0] <= t), default=None, key=lambda m: (m[0], m[1], m[2]))
+        return 0 if best is None or best[3] is None else best[3].get(product, 0)
+
+    state = D.decode_stock_state(topic(spark, records))
+    df = spark.createDataFrame(
+        picks, "pick_id BIGINT, basket_id BIGINT, pick_order INT, shop_id STRING, product_id STRING, wanted INT, t BIGINT"
+    ).withColumn("picked_at", F.timestamp_millis(F.col("t") + F.lit(T0))).drop("t")
+    got = {r.pick_id: r.available for r in Dm.with_available(df, state, bucket_ms=100_000).collect()}
+    want = {p[0]: seen(p[3], p[4], p[6]) for p in picks}
+    assert got == want
