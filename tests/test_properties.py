@@ -247,3 +247,19 @@ def test_stock_seen_at_pick_time_equals_plain_lookup(spark):
     got = {r.pick_id: r.available for r in Dm.with_available(df, state, bucket_ms=100_000).collect()}
     want = {p[0]: seen(p[3], p[4], p[6]) for p in picks}
     assert got == want
+
+
+def test_topic_appends_continue_offsets(spark, tmp_path):
+    from shelfstream.sources.topics import ENVELOPE_DDL, write_topic
+
+    path = str(tmp_path / "products.parquet")
+    first = spark.createDataFrame([(f"{i:06d}", "{}") for i in range(40)], "key STRING, value STRING")
+    write_topic(first, path, partitions=4)
+    write_topic(first, path, partitions=4)
+    rows = spark.read.schema(ENVELOPE_DDL).parquet(path).collect()
+    assert len(rows) == 80
+    assert len({(r.partition, r.offset) for r in rows}) == 80  # offsets are never reused
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r.key, set()).add(r.partition)
+    assert all(len(p) == 1 for p in by_key.values())  # a key always lands in one partition
