@@ -40,8 +40,13 @@ def object_of(values: Column) -> Column:
 
 
 def single_object(text: Column, obj: Column) -> Column:
-    """True when `text` is exactly one well-formed UTF-8 JSON object."""
-    closes_cleanly = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    """True when `text` is exactly one well-formed UTF-8 JSON object.
+
+    The bracket-wrapped parse behind `obj` rejects trailing content unless it
+    starts with `]`; only texts containing `]` need the object-wrapped check.
+    """
+    wrapped_closes = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    closes_cleanly = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(wrapped_closes)
     return F.coalesce(F.is_valid_utf8(text) & obj.isNotNull() & closes_cleanly, F.lit(False))
 
 
