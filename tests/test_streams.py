@@ -130,3 +130,22 @@ def test_watermark_drops_only_whole_late_lines(spark, source):
         assert got == want
     else:
         assert set(got) <= set(want)
+
+
+@pytest.fixture(scope="module")
+def odd_split():
+    """The odd tables (nulls, copies, repeated keys) split into three micro-batches."""
+    root = os.path.join(data_root(), "odd")
+    if not os.path.isdir(root):
+        root = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    return split_tables(root, 3)
+
+
+def test_history_equals_replay_on_odd_tables(spark, odd_split):
+    out = J.publish_profit_history(spark, odd_split, settings(spark, 1)).latest(spark)
+    same(out, sales.rebuild_profit_history(spark, odd_split))
+
+
+def test_stock_state_equals_batch_on_odd_tables(spark, odd_split):
+    out = J.maintain_stock_state(spark, odd_split, settings(spark, 1)).latest(spark)
+    same(out, inventory.stock_state_maps(spark, odd_split))
