@@ -263,3 +263,15 @@ def test_topic_appends_continue_offsets(spark, tmp_path):
     for r in rows:
         by_key.setdefault(r.key, set()).add(r.partition)
     assert all(len(p) == 1 for p in by_key.values())  # a key always lands in one partition
+
+
+def test_each_record_is_parsed_once(spark, capsys):
+    """Filters after decoding (such as the one Spark infers for an explode) must not copy the parse."""
+    from shelfstream.operators import purchases as P
+
+    rows = [("001", '{"shopId":"001","products":{"000001":2}}', 0, 1, T0)]
+    lines = P.purchase_lines(D.decode_purchases(topic(spark, rows))).where(F.col("amount") > 0)
+    lines.explain(extended=True)
+    plan = capsys.readouterr().out
+    optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("parseJson(") == 1
