@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, packing
+from shelfstream.llm import decontamination, packing, token_files
+from shelfstream.session import run_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,3 +35,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def token_files_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' token ids to binary files and read back each document's ids."""
+    folder = run_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, sf_dir, "documents"), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

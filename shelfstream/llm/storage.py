@@ -1,0 +1,23 @@
+"""Intermediate tables in the shared folder of the session."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfstream.session import run_dir
+
+
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write a table to a new folder of the shared work folder and read it back.
+
+    Later steps then start from files that outlive any executor.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)

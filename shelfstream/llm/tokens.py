@@ -1,8 +1,7 @@
 """Token ids of whole text columns, from a public tokenizer file.
 
-A byte-level tokenizer splits text before every run of white space, so the
-ids of a text are the ids of its pieces (white space and the word after it),
-joined.  Most pieces repeat, so each is tokenized once and looked up afterwards.
+A byte-level tokenizer splits text before every run of white space and between
+a letter and a stop, so the ids of a text are the ids of its pieces, joined.  Most pieces repeat, so each is tokenized once and looked up afterwards.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from shelfstream.llm import text as W
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TABLE_BITS = 21
 POOL_IDS = 12_000_000
+STOP = np.isin(np.arange(256), list(b".,;:!?"))
+LETTER = ~W.byte_class((ord("A"), ord("Z")), (ord("a"), ord("z")))
 
 
 def send_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -87,7 +88,7 @@ class TextEncoder:
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where white space follows something else, and where texts begin.
+    """Where white space follows something else, a stop follows a letter, and texts begin.
 
     A piece does not end in white space that is not ASCII: it would form one
     run with the white space after it.  All such characters are two bytes from
@@ -100,6 +101,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     back = lambda k: data[np.maximum(at - k, 0)]
     joined = ((back(1) >= 0x1C) & (back(1) <= 0x1F)) | (back(2) == 0xC2) | ((back(3) >= 0xE1) & (back(3) <= 0xE3))
     begins[at[joined]] = False
+    begins[1:-1] |= STOP[data[1:]] & LETTER[data[:-1]]
     begins[offsets] = True
     return np.flatnonzero(begins[:-1])
 
