@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, packing, token_files
+from shelfstream.llm import decontamination, ngram_join, packing, token_files
 from shelfstream.session import run_dir
 
 
@@ -43,3 +43,9 @@ def token_files_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, sf_dir, "documents"), folder)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document under links between documents that share most of their 4-word n-grams."""
+    found = ngram_join.link_documents(_table(spark, sf_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
