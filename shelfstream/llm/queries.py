@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, ngram_join, packing, token_files
+from shelfstream.llm import decontamination, embedding_groups, ngram_join, packing, token_files
 from shelfstream.session import run_dir
 
 
@@ -49,3 +49,10 @@ def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of each document under links between documents that share most of their 4-word n-grams."""
     found = ngram_join.link_documents(_table(spark, sf_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def linked_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with nearly the same direction; one of each group is kept."""
+    found = embedding_groups.link_embeddings(_table(spark, sf_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
+                        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
