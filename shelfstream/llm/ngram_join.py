@@ -5,14 +5,16 @@ Its product with its own transpose counts the n-grams that two documents share.
 Only a part of it can matter:
 
 - Equal sets are one row.
-- A set of n n-grams that links with another shares at least s = ceil(share * n)
-  of them.  In any order that holds for all sets, the first k shared n-grams then
-  lie among the first n - s + k of both.  So only these columns are multiplied, and
-  pairs that share fewer than k of them are discarded; k grows with n.
+- Sets of n and m n-grams that link share at least s = ceil(share * (n + m) / (1 + share)).
+  In any order that holds for all sets, the first they share then lies among the
+  first n - s + 1 of one and m - s + 1 of the other.  Only these columns are
+  multiplied.  A pair is discarded if its product, plus all n-grams that follow the
+  last shared column, stays below s.
 - N-grams found in many documents come last in the order, so their columns are
   seldom multiplied.  The order decides the work, not the result.
-- Copies of one text with small changes are linked first, each to one hub that
-  shares one of its smallest hashes.  Pairs already connected are not multiplied.
+- Copies of one text with small changes are linked first, each to hubs that share
+  some of its smallest hashes: the documents whose smallest hashes are the most
+  shared, so the least changed.  Pairs already connected are not multiplied.
 
 Columns are dealt to tasks by n-gram; counts of the same pair from several tasks
 are added up.  Pairs that remain are compared exactly, on the whole texts.
@@ -38,8 +40,8 @@ from shelfstream.llm.storage import stored
 WORDS = 4
 PERCENT = 85
 HUB_HASHES = 6
-COMMON_IN_PIECE = 3
-COMMON_AT_LEAST = 64
+COMMON_IN_PIECE = 2
+COMMON_AT_LEAST = 8
 MOST_COMMON = 1 << 20       # 8 MB of hashes at most are sent to the tasks
 MOST_SENT_IDS = 1 << 22     # so are up to 32 MB of ids; more are joined by a shuffle
 
@@ -63,11 +65,6 @@ def needed(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def evidence(n):
-    """Shared n-grams that a pair must show among the first columns of its smaller set."""
-    return 1 + n // 32
-
-
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -139,7 +136,7 @@ def _first_columns(docs: DataFrame, common: np.ndarray, size: int, percent: int)
                 for s in ngram_sets(text, size):
                     at = np.searchsorted(ordered, s)
                     is_common = ordered[at] == s
-                    first = len(s) - needed(len(s), percent) + int(evidence(len(s)))
+                    first = len(s) - needed(len(s), percent) + 1
                     own = s[~is_common][:first]
                     rest = s[is_common][np.argsort(-rank[at[is_common]])][:first - len(own)]    # the least common first
                     rare.append(own)
@@ -150,34 +147,57 @@ def _first_columns(docs: DataFrame, common: np.ndarray, size: int, percent: int)
     return docs.mapInArrow(run, "id bigint, rare array<bigint>, frequent array<bigint>")
 
 
+def _most_common(counts: DataFrame) -> np.ndarray:
+    """The n-grams to put last in the order, the most common first."""
+    counts = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_AT_LEAST)
+    counts = counts.orderBy(F.desc("n"), "hash").limit(MOST_COMMON)
+    return counts.select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64)
+
+
+def _crowded(columns: DataFrame) -> DataFrame:
+    """Columns that many documents would multiply, with their number of documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch.column(0).to_numpy() for batch in batches]
+        if parts:
+            grams, counts = np.unique(np.concatenate(parts), return_counts=True)
+            many = counts >= COMMON_AT_LEAST
+            yield pa.RecordBatch.from_arrays([pa.array(grams[many]), pa.array(counts[many])], ["hash", "n"])
+
+    return columns.repartition("hash").mapInArrow(run, "hash bigint, n bigint")
+
+
 def _product(entries: DataFrame, percent: int) -> DataFrame:
     """Shared columns of each pair of documents of different groups, by block of columns."""
 
-    def pairs_of(gram, doc, group, n) -> pa.RecordBatch:
+    def pairs_of(gram, doc, group, n, place) -> pa.RecordBatch:
         order = np.lexsort((n, gram))
-        gram, doc, group, n = gram[order], doc[order], group[order], n[order]
+        gram, doc, group, n, place = (x[order] for x in (gram, doc, group, n, place))
         ends = np.searchsorted(gram, gram, side="right")
         # Sizes ascend within a column: a document pairs with the next ones until they are too large.
         count = ends - np.arange(len(gram)) - 1
         left = np.repeat(np.arange(len(gram)), count)
         right = W.ranges(np.arange(len(gram)) + 1, count)
-        keep = (group[left] != group[right]) & (100 * n[left] >= percent * n[right])
-        left, right = left[keep], right[keep]
+        shared = -(-percent * (n[left] + n[right]) // (100 + percent))
+        keep = ((group[left] != group[right]) & (100 * n[left] >= percent * n[right])
+                & (place[left] <= n[left] - shared) & (place[right] <= n[right] - shared))
+        left, right, shared = left[keep], right[keep], shared[keep]
+        spare = np.minimum(n[left] - place[left], n[right] - place[right]) - 1 - shared
         a, b = np.minimum(doc[left], doc[right]), np.maximum(doc[left], doc[right])
         order = np.lexsort((b, a))
-        a, b, least = a[order], b[order], evidence(n[left])[order]
+        a, b, spare = a[order], b[order], spare[order]
         new = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[:len(a)])
-        counts = np.diff(np.append(new, len(a)))
-        return pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new]), pa.array(counts), pa.array(least[new])],
-                                          ["a", "b", "shared", "least"])
+        spare = np.minimum.reduceat(spare, new) if len(new) else spare
+        return pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new]), pa.array(np.diff(np.append(new, len(a)))), pa.array(spare)],
+                                          ["a", "b", "shared", "spare"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [[c.to_numpy() for c in batch.columns] for batch in batches]
         if not rows:
             return
-        gram, doc, group, n = (np.concatenate(x) for x in zip(*rows))
-        order = np.argsort(gram)
-        gram, doc, group, n = gram[order], doc[order], group[order], n[order]
+        entries = [np.concatenate(x) for x in zip(*rows)]
+        order = np.argsort(entries[0])
+        gram = entries[0][order]
         starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
         sizes = np.diff(np.append(starts, len(gram)))
         starts, sizes = starts[sizes > 1], sizes[sizes > 1]
@@ -185,14 +205,14 @@ def _product(entries: DataFrame, percent: int) -> DataFrame:
         at = 0
         while at < len(starts):                       # columns whose pairs fit into memory together
             to = max(int(np.searchsorted(work, (work[at - 1] if at else 0) + 4_000_000, side="right")), at + 1)
-            own = W.ranges(starts[at:to], sizes[at:to])
-            yield pairs_of(gram[own], doc[own], group[own], n[own])
+            own = order[W.ranges(starts[at:to], sizes[at:to])]
+            yield pairs_of(*(x[own] for x in entries))
             at = to
 
-    return (entries.select("gram", "id", "component", "n").repartition("gram")
-            .mapInArrow(run, "a bigint, b bigint, shared bigint, least bigint")
-            .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
-            .where("shared >= least"))
+    return (entries.select("gram", "id", "component", "n", "place").repartition("gram")
+            .mapInArrow(run, "a bigint, b bigint, shared bigint, spare bigint")
+            .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("spare").alias("spare"))
+            .where("shared + spare >= 0"))
 
 
 def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -200,8 +220,10 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """`id`, `n` (size of the document's set) and `component` (the smallest id reachable by links)."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     profiles = stored(_profiles(docs, words), "profiles")
-    common = profiles.where("kind = 1").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_AT_LEAST)
-    common = common.orderBy(F.desc("n"), "hash").limit(MOST_COMMON).select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64)
+    seen = profiles.where("kind = 1").select("hash", "n")
+    first = _first_columns(docs, _most_common(seen), words, percent)
+    crowded = _crowded(first.select(F.explode("rare").alias("hash")))
+    common = _most_common(seen.union(stored(crowded, "crowded-columns")))
 
     rows = profiles.where("kind = 0 and id is not null").select("id", "n", "hash", "least")
     sets = rows.where("n > 0").groupBy("hash", "n").agg(F.min("id").alias("first"))
@@ -210,18 +232,22 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     firsts = own.where("id = first").select("id", "n", "least").dropDuplicates(["id", "n"])
 
     hashes = stored(firsts.select("id", F.explode("least").alias("hash")), "hub-hashes")
-    hubs = hashes.groupBy("hash").agg(F.min("id").alias("hub"))
-    near = hashes.join(hubs, "hash").where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    weights = hashes.join(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "hash")
+    weights = weights.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = (hashes.join(weights, "id").groupBy("hash").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
+            .select("hash", (-F.col("top.id")).alias("hub")))
+    near = hashes.join(hubs, "hash").where("id <> hub").select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
     links = stored(_linked(docs, near, words, percent), "near-links")
     groups = components(links)
     nodes = firsts.join(groups, "id", "left").select("id", "n", F.coalesce("component", "id").alias("component"))
 
     columns = _first_columns(docs, common, words, percent).join(nodes, "id")
-    rare = columns.select(F.explode("rare").alias("gram"), "id", "component", "n")
-    frequent = stored(columns.where(F.size("frequent") > 0).select(F.explode("frequent").alias("gram"), "id", "component", "n"), "common-columns")
+    rare = columns.select(F.posexplode("rare").alias("place", "gram"), "id", "component", "n")
+    frequent = columns.select(F.posexplode("frequent").alias("at", "gram"), "id", "component", "n", F.size("rare").alias("before"))
+    frequent = stored(frequent.select((F.col("at") + F.col("before")).alias("place"), "gram", "id", "component", "n"), "common-columns")
     crossing = frequent.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     frequent = frequent.join(crossing, "gram", "left_semi")
-    pairs = _product(rare.union(frequent), percent)
+    pairs = _product(rare.unionByName(frequent), percent)
     links = links.union(_linked(docs, pairs, words, percent)).union(equal)
     found = components(links)
     return (rows.select("id", "n").join(found, "id", "left")
