@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, embedding_groups, ngram_join, packing, token_files
+from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, token_files, toxicity
 from shelfstream.session import run_dir
 
 
@@ -56,3 +56,22 @@ def linked_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = embedding_groups.link_embeddings(_table(spark, sf_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
                         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids, by checksum, is held out of the training."""
+    rest = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    found = toxicity.score_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text"),
+                                    _table(spark, sf_dir, "labels").where(rest() != 1))
+    return found.select("row.doc_id", "score").select(
+        "doc_id", F.coalesce(rest() == 1, F.lit(False)).alias("held_out"), "score", toxicity.is_toxic().cast("int").alias("predicted"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the runs of lines that an earlier document holds, and where those came from."""
+    found = line_dedup.remove_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("runs", F.struct(F.lit(0).alias("upto"), F.lit(0).alias("n")), lambda s, r: F.struct(
+        F.greatest(s["upto"], r["stop"]).alias("upto"),
+        (s["n"] + F.greatest(r["stop"] - F.greatest(s["upto"], r["start"]), F.lit(0))).alias("n")), lambda s: s["n"])
+    return found.select("row.doc_id", F.col("lines").alias("n_lines"), removed.cast("bigint").alias("n_removed"),
+                        F.array_sort(F.array_distinct(F.transform("runs", lambda r: r["source"]))).alias("source_ids"), "text")
