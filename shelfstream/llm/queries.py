@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, token_files, toxicity
+from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, repeated_bytes, token_files, toxicity
 from shelfstream.session import run_dir
 
 
@@ -75,3 +75,11 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
         (s["n"] + F.greatest(r["stop"] - F.greatest(s["upto"], r["start"]), F.lit(0))).alias("n")), lambda s: s["n"])
     return found.select("row.doc_id", F.col("lines").alias("n_lines"), removed.cast("bigint").alias("n_removed"),
                         F.array_sort(F.array_distinct(F.transform("runs", lambda r: r["source"]))).alias("source_ids"), "text")
+
+
+def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier ones hold."""
+    found = repeated_bytes.remove_repeated_bytes(_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["stop"] - r["start"])
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.col("sha256").alias("kept_sha256"))
