@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, repeated_bytes, token_files, toxicity
+from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, pitman_yor, repeated_bytes, token_files, toxicity
 from shelfstream.session import run_dir
 
 
@@ -83,3 +83,11 @@ def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["stop"] - r["start"])
     return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
                         F.size("removed").cast("bigint").alias("n_spans"), F.col("sha256").alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the ids, by checksum, is held out of the training."""
+    held_out = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    found = pitman_yor.score_texts(_table(spark, sf_dir, "documents"), ~held_out())
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
