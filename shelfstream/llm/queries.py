@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, pitman_yor, repeated_bytes, token_files, toxicity
+from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, passages, pitman_yor, repeated_bytes, token_files, toxicity
 from shelfstream.session import run_dir
 
 
@@ -91,3 +91,9 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = pitman_yor.score_texts(_table(spark, sf_dir, "documents"), ~held_out())
     return found.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds almost equally."""
+    found = passages.find_passages(_table(spark, sf_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.inline("passages").alias("start_word", "stop_word", "source_id"))
