@@ -5,13 +5,16 @@ as the threshold length; groups that are equal at that depth are the repeated
 strings.  The first digit of a window of `LENGTH` bytes is its anchor, the one of its
 `GRAM`-byte strings with the smallest hash, so equal windows have equal anchors:
 
-1. Anchors are counted over all documents.  A bitmap of fixed size marks those that
-   more than one document holds; all other windows are unique and leave the sort.
-2. The bytes around marked anchors are dealt to tasks by anchor, one row for all
-   windows that share an anchor.  Rows equal to one of an earlier document in the
-   same piece of the corpus are settled there, so common passages do not pile up.
-3. Each task sorts its windows to the full depth and finds those whose group has an
-   earlier document.
+1. Anchors are counted over all documents, with a hash of all bytes that their windows
+   cover.  Two bitmaps of fixed size mark the anchors that more than one document holds,
+   and those whose surroundings differ; all other windows are unique and leave the sort.
+2. Marked anchors are dealt to tasks by their hash, one row for all windows that share
+   one.  Where all surroundings are equal, document ids settle the row; bytes are sent only
+   where surroundings differ, mostly at the ends of shared passages.  Rows equal to one of
+   an earlier document in the same piece of the corpus are settled before they are dealt,
+   so common passages do not pile up.
+3. Each task sorts the windows it has bytes of to the full depth and finds those whose
+   group has an earlier document.
 
 Defined results: null and empty texts stay as they are; documents without an id are
 neither changed nor a source; rows with the same id do not take bytes from each other.
@@ -21,6 +24,7 @@ Windows are compared by 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +39,8 @@ from shelfstream.llm import text as W
 LENGTH = 50
 GRAM = 16
 PIECE = 2 << 20
-SLICE_BITS, SLOT_BITS = 12, 27      # the bitmap: 2^12 slices, 2^27 bits (16 MB)
-ROWS = "part bigint, id bigint, key bigint, start bigint, windows int, bytes binary"
+SLICE_BITS, SLOT_BITS = 11, 28      # each bitmap: 2^11 slices, 2^28 bits (32 MB)
+ROWS = "part bigint, id bigint, key bigint, start int, windows int, settled boolean, bytes binary"
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -56,14 +60,28 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
         size, factor = 2 * size, factor * factor % (1 << 64)
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same anchor: first window, number of windows, anchor's hash, document."""
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Marks each value that differs from the one before it."""
+    return np.append(True, values[1:] != values[:-1])[:len(values)]
+
+
+def _least(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id in each row's group."""
+    order = np.lexsort((ids, groups))
+    begins = _begins(groups[order])
+    out = np.empty_like(ids)
+    out[order] = ids[order][begins][np.cumsum(begins) - 1]
+    return out
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with the same anchor: first window, number of windows, anchor's hash, document, hash of all bytes."""
     hashes = string_hashes(data, GRAM)
     n = len(data) - length + 1
     sizes = np.diff(offsets) - length + 1
     at = W.ranges(offsets[:-1], np.maximum(sizes, 0))              # windows inside one document
     if n <= 0 or not len(at):
-        return (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.int64, np.uint64))
     bits = np.uint64(len(hashes).bit_length())
     least = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
     width, span = length - GRAM + 1, 1
@@ -73,83 +91,119 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     least = np.minimum(least[:n], least[width - span:][:n])
     place = (least[at] & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
     new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1)))
-    first = at[new]
-    return first, np.diff(np.append(new, len(at))), hashes[place[new]], np.searchsorted(offsets, first, side="right") - 1
+    first, windows = at[new], np.diff(np.append(new, len(at)))
+    ends = string_hashes(data, length)
+    whole = W.mix(ends[first] + np.uint64(W._BASE) * ends[first + windows - 1] + windows.astype(np.uint64))
+    return first, windows, hashes[place[new]], np.searchsorted(offsets, first, side="right") - 1, whole
 
 
 def _shared_anchors(docs: DataFrame, length: int) -> Broadcast:
-    """The bitmap of anchors that more than one document holds."""
+    """Two bitmaps: anchors that more than one document holds, and those of them with different surroundings."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, text in W.pieces(batch, batch.column(2), PIECE):
-                _, _, hashes, doc = anchors(*W.text_bytes(text), length)
-                order = np.lexsort((doc, hashes))
-                hashes, doc = hashes[order], doc[order]
-                new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
-                last = np.append(new[1:], len(hashes))[:len(new)] - 1
-                several = doc[new] != doc[last]                     # the lowest bit says so
-                yield pa.RecordBatch.from_arrays([pa.array((hashes[new] >> np.uint64(1) << np.uint64(1) | several).view(np.int64))], ["hash"])
+                _, _, hashes, doc, whole = anchors(*W.text_bytes(text), length)
+                if not len(hashes):
+                    continue
+                hashes, whole = hashes >> np.uint64(2), (whole >> np.uint64(32)).astype(np.uint32)
+                order = np.lexsort((whole, hashes))
+                hashes, whole, doc = hashes[order], whole[order], doc[order]
+                new = _begins(hashes)
+                group = np.flatnonzero(new)
+                several = np.minimum.reduceat(doc, group) != np.maximum.reduceat(doc, group)
+                # The two lowest bits: the anchor's first row of this piece; held by several documents of it.
+                hashes = hashes << np.uint64(2) | new.astype(np.uint64) << np.uint64(1) | several[np.cumsum(new) - 1]
+                own = new | _begins(whole)
+                hashes, whole = hashes[own], whole[own]
+                number = hashes >> np.uint64(64 - SLICE_BITS)
+                cuts = np.append(np.flatnonzero(_begins(number)), len(number))
+                column = lambda x: pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+                    None, pa.py_buffer((cuts * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(number[cuts[:-1]].astype(np.int64)), column(hashes), column(whole)], ["slice", "hashes", "wholes"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b.column(0).to_numpy() for b in batches]
-        if not parts:
-            return
-        hashes = np.sort(np.concatenate(parts).view(np.uint64))
-        same = np.append(False, hashes[1:] >> np.uint64(1) == hashes[:-1] >> np.uint64(1))[:len(hashes)]
-        slots = np.unique((hashes[same | (hashes & np.uint64(1) == 1)] >> np.uint64(64 - SLOT_BITS)).astype(np.int64))
-        size = 1 << (SLOT_BITS - SLICE_BITS)
-        for number in np.unique(slots // size).tolist():
-            bits = np.zeros(size, bool)
-            bits[slots[slots // size == number] % size] = True
+        slices = defaultdict(list)
+        for batch in batches:
+            for number, *values in zip(*(c.to_pylist() for c in batch.columns)):
+                slices[number].append(values)
+        for number, parts in slices.items():
+            hashes, whole = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*parts), (np.uint64, np.uint32)))
+            order = np.lexsort((whole, hashes >> np.uint64(2)))
+            hashes, whole = hashes[order], whole[order]
+            new = _begins(hashes >> np.uint64(2))
+            group = np.flatnonzero(new)
+            holders = np.add.reduceat((hashes >> np.uint64(1) & np.uint64(1)) + np.uint64(2) * (hashes & np.uint64(1)), group)
+            kinds = np.add.reduceat((new | _begins(whole)).astype(np.int64), group)
+            size = 1 << (SLOT_BITS - SLICE_BITS)
+            slot = (hashes[group] >> np.uint64(64 - SLOT_BITS)).astype(np.int64) % size
+            bits = np.zeros((2, size), bool)
+            bits[0, slot[holders > 1]] = True
+            bits[1, slot[(holders > 1) & (kinds > 1)]] = True
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([np.packbits(bits).tobytes()])], ["slice", "bits"])
 
-    hashes = docs.mapInArrow(found, "hash bigint").repartition(F.shiftrightunsigned("hash", 64 - SLICE_BITS))
-    bitmap = np.zeros((1 << SLICE_BITS, (1 << (SLOT_BITS - SLICE_BITS)) // 8), np.uint8)
-    for number, bits in hashes.mapInArrow(mark, "slice bigint, bits binary").collect():      # 16 MB at most
-        bitmap[number] |= np.frombuffer(bits, np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    rows = docs.mapInArrow(found, "slice bigint, hashes binary, wholes binary").repartition("slice")
+    bitmaps = np.zeros((2, 1 << SLICE_BITS, (1 << (SLOT_BITS - SLICE_BITS)) // 8), np.uint8)
+    for number, bits in rows.mapInArrow(mark, "slice bigint, bits binary").toLocalIterator():      # 64 MB at most
+        bitmaps[:, number] = np.frombuffer(bits, np.uint8).reshape(2, -1)
+    return docs.sparkSession.sparkContext.broadcast(bitmaps.reshape(2, -1))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """`id`, `key` and `spans` (byte ranges, possibly overlapping) of what earlier documents hold."""
-    shared = _shared_anchors(docs, length)
+    bitmaps = _shared_anchors(docs, length)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, text in W.pieces(batch, batch.column(2), PIECE):
                 data, offsets = W.text_bytes(text)
-                first, windows, hashes, doc = anchors(data, offsets, length)
-                slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                own = np.flatnonzero(shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
-                first, windows, hashes, doc = (x[own] for x in (first, windows, hashes, doc))
+                runs = anchors(data, offsets, length)
+                slot = (runs[2] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                shared, differ = (x[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 for x in bitmaps.value)
+                own = np.flatnonzero(shared)
+                if not len(own):
+                    continue
+                first, windows, hashes, doc, whole = (x[own] for x in runs)
                 ids = piece.column(0).to_numpy()[doc]
-                sizes = windows + length - 1
-                whole = np.zeros(len(first), np.uint64)             # a hash of all bytes around an anchor
-                if len(first):
-                    ends = string_hashes(data, length)
-                    whole = W.mix(ends[first] + np.uint64(W._BASE) * ends[first + windows - 1] + windows.astype(np.uint64))
-                order = np.lexsort((ids, whole))
-                begin = np.append(True, whole[order][1:] != whole[order][:-1])[:len(order)]
-                least = ids[order][np.flatnonzero(begin)][np.cumsum(begin) - 1] if len(order) else ids
-                settled = np.zeros(len(first), bool)
-                settled[order] = ids[order] > least
-                sizes = np.where(settled, 0, sizes)
-                part = np.where(settled, ids, hashes.view(np.int64))
+                settled = ids > _least(whole, ids)
+                # Settled neighbours become one row; the others keep a row each.
+                follows = settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (first[1:] == first[:-1] + windows[:-1])
+                head = np.flatnonzero(np.append(True, ~follows))
+                windows = np.add.reduceat(windows, head)
+                first, hashes, doc, ids, settled = (x[head] for x in (first, hashes, doc, ids, settled))
+                sizes = np.where(settled | (differ[own][head] == 0), 0, windows + length - 1)
                 values = pa.Array.from_buffers(pa.binary(), len(first), [
                     None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(data[W.ranges(first, sizes)])])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(part), pa.array(ids), piece.column(1).take(pa.array(doc)), pa.array(first - offsets[doc]),
-                    pa.array(windows, pa.int32()), values], ["part", "id", "key", "start", "windows", "bytes"])
+                    pa.array(np.where(settled, ids, hashes.view(np.int64))), pa.array(ids), piece.column(1).take(pa.array(doc)),
+                    pa.array(first - offsets[doc], pa.int32()), pa.array(windows, pa.int32()), pa.array(settled), values],
+                    ["part", "id", "key", "start", "windows", "settled", "bytes"])
+
+    def compare(ids: np.ndarray, windows: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of windows that an earlier document holds: row, first window in it, number of windows."""
+        stops = np.cumsum(windows)
+        row = np.repeat(np.arange(len(ids)), windows)
+        begins = np.cumsum(windows + length - 1) - (windows + length - 1)
+        hit = ids[row] > _least(string_hashes(data, length)[W.ranges(begins, windows)], ids[row])
+        edge = np.zeros(len(row) + 1, bool)                        # runs end with their row
+        edge[stops] = edge[0] = True
+        padded = np.concatenate([[False], hit, [False]])
+        starts = np.flatnonzero(hit & (~padded[:-2] | edge[:-1]))
+        ends = np.flatnonzero(hit & (~padded[2:] | edge[1:])) + 1
+        return row[starts], starts - (stops - windows)[row[starts]], ends - starts
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
         if not sum(map(len, parts)):
             return
-        rows = pa.Table.from_batches(parts).combine_chunks()
-        part, ids, start, windows = (rows[c].to_numpy() for c in ("part", "id", "start", "windows"))
+        rows = pa.Table.from_batches(parts)
+        part, ids, start, windows, settled = (rows[c].to_numpy() for c in ("part", "id", "start", "windows", "settled"))
         sizes = pa.compute.binary_length(rows["bytes"]).to_numpy()
-        out = [np.flatnonzero(sizes == 0), np.zeros((sizes == 0).sum(), np.int64), windows[sizes == 0]]
+        same = np.flatnonzero(~settled & (sizes == 0))
+        same = same[ids[same] > _least(part[same], ids[same])]
+        whole = np.append(np.flatnonzero(settled), same)
+        out = [(whole, np.zeros(len(whole), np.int64), windows[whole])]
         order = np.flatnonzero(sizes)
         order = order[np.argsort(part[order], kind="stable")]
         groups = np.searchsorted(part[order], part[order], side="right")
@@ -159,30 +213,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             own = order[at:to]
             at = to
             data = np.frombuffer(b"".join(rows["bytes"].take(pa.array(own)).to_pylist()), np.uint8)
-            begins = np.cumsum(sizes[own]) - sizes[own]
-            row = np.repeat(np.arange(len(own)), windows[own])
-            hashes = string_hashes(data, length)[W.ranges(begins, windows[own])]
-            by = np.lexsort((ids[own][row], hashes))
-            new = np.append(True, hashes[by][1:] != hashes[by][:-1])
-            least = ids[own][row[by]][np.flatnonzero(new)][np.cumsum(new) - 1]
-            hit = np.zeros(len(row) + 2, bool)
-            hit[1:-1][by] = ids[own][row[by]] > least
-            edge = np.zeros(len(row) + 1, bool)                    # runs of hits end with their row
-            edge[np.cumsum(windows[own])] = True
-            edge[0] = True
-            starts = np.flatnonzero(hit[1:-1] & (~hit[:-2] | edge[:-1]))
-            stops = np.flatnonzero(hit[1:-1] & (~hit[2:] | edge[1:])) + 1
-            out[0] = np.append(out[0], own[row[starts]])
-            out[1] = np.append(out[1], starts - (np.cumsum(windows[own]) - windows[own])[row[starts]])
-            out[2] = np.append(out[2], stops - starts)
-        which, shift, count = out
+            row, shift, count = compare(ids[own], windows[own], data)
+            out.append((own[row], shift, count))
+        which, shift, count = (np.concatenate(x) for x in zip(*out))
         begin = start[which] + shift
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids[which]), rows["key"].take(pa.array(which)).combine_chunks(), pa.array(begin), pa.array(begin + count + length - 1)],
-            ["id", "key", "start", "stop"])
+            pa.array(ids[which]), rows["key"].take(pa.array(which)).combine_chunks(), pa.array(begin, pa.int32()),
+            pa.array(begin + count + length - 1, pa.int32())], ["id", "key", "start", "stop"])
 
     rows = docs.mapInArrow(deal, ROWS).repartition("part")
-    spans = rows.mapInArrow(settle, "id bigint, key bigint, start bigint, stop bigint")
+    spans = rows.mapInArrow(settle, "id bigint, key bigint, start int, stop int")
     return spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
@@ -217,5 +257,5 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                     ["id", "n_bytes", "removed", "kept", "sha256"])
 
     pairs = "array<struct<start:bigint,stop:bigint>>"
-    joined = rows.join(spans, ["id", "key"], "left").select("id", "text", F.coalesce("spans", F.array().cast(pairs)).alias("spans"))
+    joined = rows.join(spans, ["id", "key"], "left").select("id", "text", F.coalesce("spans", F.array().cast("array<struct<start:int,stop:int>>")).alias("spans"))
     return joined.mapInArrow(cut, f"id bigint, n_bytes bigint, removed {pairs}, kept binary, sha256 string")
