@@ -76,11 +76,10 @@ def is_int64(v: Column) -> Column:
     return type_name(v) == INTEGER_TYPE
 
 
-def is_number_within(v: Column, decimal_type: str) -> Column:
-    """A JSON number (any notation) whose value fits `decimal_type` after rounding."""
+def is_number(v: Column) -> Column:
+    """A JSON number in any notation."""
     t = type_name(v)
-    is_number = (t == INTEGER_TYPE) | (t == "DOUBLE") | t.startswith("DECIMAL")
-    return is_number & F.try_variant_get(v, "$", decimal_type).isNotNull()
+    return (t == INTEGER_TYPE) | (t == "DOUBLE") | t.startswith("DECIMAL")
 
 
 def is_int32_map(v: Column) -> Column:
@@ -101,9 +100,16 @@ def as_long(v: Column) -> Column:
     return F.try_variant_get(v, "$", "bigint")
 
 
-def as_decimal(v: Column, decimal_type: str) -> Column:
-    """Number rounded half-up to the scale of `decimal_type`."""
-    return F.try_variant_get(v, "$", decimal_type)
+def as_decimal(v: Column, decimal_type: str, text: Column, name: str) -> Column:
+    """Field `name` of the record `text`, rounded half-up to the scale of `decimal_type`; null if it does not fit.
+
+    A variant keeps numbers of more than 38 digits, or with an exponent, as
+    doubles; those are read from the text again, so that no digit is lost
+    before rounding.
+    """
+    value = F.try_variant_get(v, "$", decimal_type)
+    exact = F.from_json(text, f"`{name}` {decimal_type}")[name]
+    return F.when((type_name(v) == "DOUBLE") & value.isNotNull(), exact).otherwise(value)
 
 
 def as_int32_map(v: Column) -> Column:

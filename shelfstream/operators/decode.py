@@ -42,8 +42,8 @@ _CHECKS = {
     "string": J.is_string,
     "int32": J.is_int32,
     "int64": J.is_int64,
-    "price": lambda v: J.is_number_within(v, PRICE_TYPE),
-    "money": lambda v: J.is_number_within(v, MONEY_TYPE),
+    "price": J.is_number,
+    "money": J.is_number,
     "int32_map": J.is_int32_map,
 }
 
@@ -51,11 +51,11 @@ _EXTRACT = {
     "string": J.as_string,
     "int32": J.as_int,
     "int64": J.as_long,
-    "price": lambda v: J.as_decimal(v, PRICE_TYPE),
-    "money": lambda v: J.as_decimal(v, MONEY_TYPE),
     "int32_map": J.as_int32_map,
 }
 
+_DECIMALS = {"price": PRICE_TYPE, "money": MONEY_TYPE}
+
 
 @dataclass(frozen=True)
 class RecordSpec:
@@ -127,12 +127,16 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool = True
     df = df.withColumn("_obj", J.object_of(F.col("_values"))).drop("_values")
     obj = F.col("_obj")
     raw = {col: J.field(obj, name) for name, _kind, col in spec.fields}
+    typed = {col: J.as_decimal(raw[col], _DECIMALS[kind], F.col("_text"), name) if kind in _DECIMALS
+             else _EXTRACT[kind](raw[col]) for name, kind, col in spec.fields}
     any_missing = F.lit(False)
     any_bad_type = F.lit(False)
     for name, kind, col in spec.fields:
         any_missing = any_missing | J.missing(raw[col])
-        any_bad_type = any_bad_type | ~F.coalesce(_CHECKS[kind](raw[col]), F.lit(False))
-    typed = {col: _EXTRACT[kind](raw[col]) for name, kind, col in spec.fields}
+        fits = _CHECKS[kind](raw[col])
+        if kind in _DECIMALS:
+            fits = fits & typed[col].isNotNull()
+        any_bad_type = any_bad_type | ~F.coalesce(fits, F.lit(False))
     bad_value = spec.bad_value(typed, F.col("_key")) if spec.bad_value else F.lit(False)
     reason = F.when(F.col("_null"), F.lit(None if spec.null_meaning else "null_value"))
     reason = (reason

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 HISTORY_COLS = ["id", "product_id", "product_name", "amount_sold", "profit", "time_from", "time_to"]
 
 DAY_MS = 86_400_000
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896  # 0001-01-01 and 9999-12-31, in days since 1970
 DEFAULT_BEFORE_MS = 5_000
 DEFAULT_AFTER_MS = 10_000
 
@@ -44,8 +45,12 @@ def profit_in_range(stored: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
 
 
 def profit_by_day(stored: DataFrame) -> DataFrame:
-    """`product_id, day, windows, amount_sold, profit` per UTC day of each window's start."""
-    day = F.date_from_unix_date(F.floor(F.col("time_from") / F.lit(DAY_MS)).cast("int"))
+    """`product_id, day, windows, amount_sold, profit` per UTC day of each window's start.
+
+    Windows outside the years 1 to 9999 share a null day.
+    """
+    number = F.floor(F.col("time_from") / F.lit(DAY_MS))
+    day = F.when(number.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(number.try_cast("int")))
     return (stored.withColumn("day", day).groupBy("product_id", "day")
             .agg(F.count(F.lit(1)).alias("windows"),
                  F.sum("amount_sold").cast("bigint").alias("amount_sold"),

@@ -69,16 +69,24 @@ def profit_by_day(spark: SparkSession, data_dir: str, history_root: str | None =
     return H.profit_by_day(rows)
 
 
-def profit_range_report(spark: SparkSession, data_dir: str, from_ms: int | None = EXAMPLE_FROM_MS,
-                        to_ms: int | None = EXAMPLE_TO_MS, now_ms: int | None = None,
+def profit_range_report(spark: SparkSession, data_dir: str, from_ms: int | None = None,
+                        to_ms: int | None = None, now_ms: int | None = None,
                         history_root: str | None = None) -> DataFrame:
-    """Profit of every current product over a range; a missing bound defaults around `now_ms`."""
+    """Profit of every current product over a range.
+
+    An omitted bound is 5 s before or 10 s after `now_ms` (the current time if omitted too).
+    """
     now = int(time.time() * 1000) if now_ms is None else now_ms
     lo, hi = H.default_report_range(from_ms, to_ms, now)
     rows = _stored_in_range(spark, history_table(spark, data_dir, history_root), lo, hi)
     return Rep.profit_range_report(I.current_catalog(spark, data_dir), rows, lo, hi)
 
 
+def example_profit_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range report over the two days of the example range."""
+    return profit_range_report(spark, data_dir, EXAMPLE_FROM_MS, EXAMPLE_TO_MS)
+
+
 def profit_report(spark: SparkSession, data_dir: str, profit_root: str | None = None) -> DataFrame:
     """All-time profit of every current product in catalog order, from the stored profit table.
 

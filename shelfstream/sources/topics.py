@@ -102,7 +102,9 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, timestamp=N
     try:
         ends = (spark.read.schema(ENVELOPE_DDL).parquet(path).groupBy("partition")
                 .agg((F.max("offset") + 1).alias("_next")))
-    except AnalysisException:  # a new topic
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # only a new topic starts at offset 0
+            raise
         ends = spark.createDataFrame([], "partition INT, _next BIGINT")
     keyed = records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
     numbered = keyed.withColumn("_n", F.row_number().over(Window.partitionBy("partition").orderBy("key")) - 1)

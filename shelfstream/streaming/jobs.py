@@ -15,6 +15,8 @@ example "1 second") to keep it running.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,16 @@ def _write_rejects(table: KeyedTable, topic: str, decoded: DataFrame, batch_id:
     table.write(rejects, batch_id)
 
 
+@contextmanager
+def _kept(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute a DataFrame of one micro-batch once, however many writes use it."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a job keeps its checkpoints and tables, and how it is triggered."""
@@ -154,28 +166,40 @@ CATALOG_CHANGES_DDL = ("partition INT, offset BIGINT, ts TIMESTAMP, product_id S
                        "valid BOOLEAN, reason STRING")
 
 
-def catalog_changes_table(root: str) -> KeyedTable:
-    return KeyedTable(f"{root}/catalog_changes", CATALOG_CHANGES_DDL, ("partition", "offset"))
+def catalog_changes_table(root: str, job: str, snapshot_every: int | None = None) -> KeyedTable:
+    """Valid versions and deletions that a job has read so far."""
+    return KeyedTable(f"{root}/catalog_changes/{job}", CATALOG_CHANGES_DDL, ("partition", "offset"),
+                      snapshot_every=snapshot_every)
 
 
-def follow_catalog(spark: SparkSession, data_dir: str, settings: StreamSettings) -> KeyedTable:
-    """Keep the decoded catalog changelog (valid versions and deletions) as a table."""
-    out, quarantine = catalog_changes_table(settings.root), _quarantine(settings.root, "catalog")
+def _sales_and_catalog(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    """Both topics as one stream, so that each micro-batch commits its sales and its catalog changes."""
+    sales, catalog = (T.stream_topic(spark, data_dir, topic, max_files).withColumn("topic", F.lit(topic))
+                      for topic in (T.PURCHASES, T.CATALOG))
+    return sales.unionByName(catalog).dropDuplicates(["topic", "partition", "offset"])
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = D.decode_catalog(df, dedupe=False)
-        out.write(decoded.where(F.col("valid")), batch_id)
-        _write_rejects(quarantine, T.CATALOG, decoded, batch_id)
 
-    stream = _records(spark, data_dir, T.CATALOG, settings.max_files_per_trigger)
-    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("catalog"), settings.trigger)
-    return out
+def _follow_catalog(df: DataFrame, batch_id: int, settings: StreamSettings, job: str) -> tuple[DataFrame, DataFrame]:
+    """Store a micro-batch's catalog changes.
+
+    Returns the price versions known by now, and `product_id, changed_at`: the
+    time from which this batch changed a product's versions.
+    """
+    table = catalog_changes_table(settings.root, job, settings.snapshot_every)
+    with _kept(D.decode_catalog(df.where(F.col("topic") == T.CATALOG), dedupe=False)) as decoded:
+        table.write(decoded.where(F.col("valid")), batch_id)
+        _write_rejects(_quarantine(settings.root, f"{job}_catalog"), T.CATALOG, decoded, batch_id)
+    known = table.rows(df.sparkSession, before_batch=batch_id + 1)
+    changed = (known.where(F.col("batch") == batch_id).groupBy("product_id")
+               .agg(F.min("ts").alias("changed_at")))
+    return C.price_versions(known.drop("batch")), changed
 
 
 # --- all-time profit table -----------------------------------------------------------------
 
 PROFIT_DDL = ("product_id STRING, product_name STRING, amount_sold BIGINT, profit DECIMAL(36,4), "
               "deleted BOOLEAN")
+TOTALS_DDL = "product_id STRING, amount_sold BIGINT, last_sale TIMESTAMP"
 
 
 def profit_table(root: str) -> KeyedTable:
@@ -185,35 +209,39 @@ def profit_table(root: str) -> KeyedTable:
 def maintain_profit_table(spark: SparkSession, data_dir: str, settings: StreamSettings) -> KeyedTable:
     """All-time units and profit per product, upserted by product id.
 
-    Units and the latest sale time are a streaming aggregate in update mode.
-    Each batch prices the changed products at the catalog version in force at
-    their latest sale; a product with no version then is removed from the
-    table.  A catalog change alone reprices nothing.
+    Each batch adds its lines to the stored totals and prices the changed
+    products at the catalog version in force at their latest sale; a product
+    with no version then is removed from the table.  A version that arrives
+    after the sales it applies to reprices them; a later one changes nothing.
     """
-    catalog = follow_catalog(spark, data_dir, settings)
     out, quarantine = profit_table(settings.root), _quarantine(settings.root, "profit")
-    purchases = D.decode_purchases(_records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger),
-                                   dedupe=False)
-    totals = (P.purchase_lines(purchases).groupBy("product_id")
-              .agg(F.sum("amount").cast("bigint").alias("amount_sold"), F.max("ts").alias("last_sale")))
+    totals = KeyedTable(f"{settings.root}/profit_totals", TOTALS_DDL, ("product_id",),
+                        snapshot_every=settings.snapshot_every)
+
+    def price(df: DataFrame, purchases: DataFrame, batch_id: int) -> None:
+        _write_rejects(quarantine, T.PURCHASES, purchases, batch_id)
+        versions, changed = _follow_catalog(df, batch_id, settings, "profit")
+        added = (P.purchase_lines(purchases).groupBy("product_id")
+                 .agg(F.sum("amount").cast("bigint").alias("amount_sold"), F.max("ts").alias("last_sale")))
+        before = totals.latest(df.sparkSession, before_batch=batch_id)
+        repriced = before.join(changed, "product_id").where(F.col("changed_at") <= F.col("last_sale"))
+        touched = added.select("product_id").union(repriced.select("product_id"))
+        merged = (added.unionByName(before.join(touched, "product_id", "left_semi")).groupBy("product_id")
+                  .agg(F.sum("amount_sold").cast("bigint").alias("amount_sold"), F.max("last_sale").alias("last_sale")))
+        with _kept(merged):
+            totals.write(merged, batch_id)
+            priced = C.with_version_at(merged, versions, "last_sale", "left")
+            out.write(priced.select(
+                "product_id", "product_name", "amount_sold",
+                C.profit_amount(F.col("selling_price"), F.col("buying_price"), F.col("amount_sold")).alias("profit"),
+                F.col("product_name").isNull().alias("deleted")), batch_id)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        versions = C.price_versions(catalog.rows(df.sparkSession).drop("batch"))
-        priced = C.with_version_at(df, versions, "last_sale", "left")
-        rows = priced.select(
-            "product_id", "product_name", "amount_sold",
-            C.profit_amount(F.col("selling_price"), F.col("buying_price"), F.col("amount_sold")).alias("profit"),
-            F.col("product_name").isNull().alias("deleted"))
-        out.write(rows, batch_id)
-
-    run_available_now(totals.writeStream.outputMode("update").foreachBatch(batch),
-                      settings.checkpoint("profit"), settings.trigger)
+        with _kept(df), _kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False)) as purchases:
+            price(df, purchases, batch_id)
 
-    def rejects(df: DataFrame, batch_id: int) -> None:
-        _write_rejects(quarantine, T.PURCHASES, df, batch_id)
-
-    run_available_now(D.rejected(purchases).writeStream.foreachBatch(rejects),
-                      settings.checkpoint("quarantine_purchases_profit"), settings.trigger)
+    stream = _sales_and_catalog(spark, data_dir, settings.max_files_per_trigger)
+    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("profit"), settings.trigger)
     return out
 
 
@@ -246,9 +274,9 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
     Window totals are kept by id; each batch adds its counted lines, reprices
     the window at the version in force at its latest counted line, and
     publishes the window's full totals.  Updates before a window closes are
-    early results that later updates overwrite.
+    early results that later updates overwrite.  A catalog version that arrives
+    after the lines it applies to updates their windows too.
     """
-    catalog = follow_catalog(spark, data_dir, settings)
     root = settings.root
     published, changelog = history_topic(root), history_changelog(root)
     windows = KeyedTable(f"{root}/history_windows", WINDOW_STATE_DDL, ("id",), day_of="time_from",
@@ -256,10 +284,10 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
     stream_time = KeyedTable(f"{root}/history_stream_time", STREAM_TIME_DDL, ("partition",), order=("stream_time",))
     quarantine = _quarantine(root, "history")
 
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def update(df: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        decoded = D.decode_purchases(df, dedupe=False)
         _write_rejects(quarantine, T.PURCHASES, decoded, batch_id)
+        versions, changed = _follow_catalog(df, batch_id, settings, "history")
         baskets = P.valid_baskets(decoded)
         prior = stream_time.latest(s, before_batch=batch_id).withColumnRenamed("stream_time", "_prior")
         moves = (baskets.withColumn("_moves", F.when(F.size("products") > 0, F.unix_micros("ts")))
@@ -274,15 +302,24 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
         added = (counted.groupBy("product_id", "time_from", "time_to")
                  .agg(F.sum("amount").cast("bigint").alias("amount_sold"), F.max("ts").alias("last_line"))
                  .withColumn("id", R.history_id(F.col("product_id"), F.col("time_from"), F.col("time_to"))))
+        # A window's last line precedes its end, so changes reach back one window from their time.
+        first_change = changed.agg(F.min(F.unix_millis("changed_at")) - size_ms).first()[0]
         days = added.agg(F.min("time_from").alias("lo"), F.max("time_from").alias("hi")).first()
-        touched = (F.col("day") >= utc_day(F.lit(days.lo))) & (F.col("day") <= utc_day(F.lit(days.hi)))
-        before = (windows.latest(s, before_batch=batch_id, where=touched)
-                  .join(added.select("id"), "id", "left_semi"))
+        touched = F.coalesce(F.col("day").between(utc_day(F.lit(days.lo)), utc_day(F.lit(days.hi))), F.lit(False))
+        if first_change is not None:
+            touched = touched | (F.col("day") >= utc_day(F.lit(first_change)))
+        before = windows.latest(s, before_batch=batch_id, where=touched)
+        repriced = before.join(changed, "product_id").where(F.col("changed_at") <= F.col("last_line"))
+        before = before.join(added.select("id").union(repriced.select("id")), "id", "left_semi")
         merged = (added.unionByName(before).groupBy("id", "product_id", "time_from", "time_to")
                   .agg(F.sum("amount_sold").cast("bigint").alias("amount_sold"), F.max("last_line").alias("last_line")))
-        windows.write(merged, batch_id)
-        versions = C.price_versions(catalog.rows(s).drop("batch"))
-        priced = C.with_version_at(merged, versions, "last_line", "left")
+        with _kept(merged):
+            windows.write(merged, batch_id)
+            publish(C.with_version_at(merged, versions, "last_line", "left"), batch_id)
+        new_time = moves.groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
+        stream_time.write(new_time, batch_id)
+
+    def publish(priced: DataFrame, batch_id: int) -> None:
         rows = priced.select(
             "id", "product_id", "product_name", "amount_sold",
             C.profit_amount(F.col("selling_price"), F.col("buying_price"), F.col("amount_sold")).alias("profit"),
@@ -294,10 +331,12 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
             F.col("time_to").alias("timeTo")))
         changelog.write(rows.withColumn("update_batch", F.lit(batch_id).cast("bigint"))
                         .withColumn("key", F.col("id")).withColumn("value", value), batch_id)
-        new_time = moves.groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
-        stream_time.write(new_time, batch_id)
 
-    stream = _records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger)
+    def batch(df: DataFrame, batch_id: int) -> None:
+        with _kept(df), _kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False)) as decoded:
+            update(df, decoded, batch_id)
+
+    stream = _sales_and_catalog(spark, data_dir, settings.max_files_per_trigger)
     run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("history"), settings.trigger)
     return published
 
@@ -359,9 +398,10 @@ def follow_stock_state(spark: SparkSession, data_dir: str, settings: StreamSetti
         out.write(decoded.where(F.col("valid")), batch_id)
         _write_rejects(quarantine, T.STOCK_STATE, decoded, batch_id)
 
-    stream = _records(spark, data_dir, T.STOCK_STATE, settings.max_files_per_trigger)
-    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("stock_state_changes"),
-                      settings.trigger)
+    # Catch up first, so that a job started with a trigger never meets stock that is not loaded yet.
+    for trigger in (None, settings.trigger) if settings.trigger else (None,):
+        stream = _records(spark, data_dir, T.STOCK_STATE, settings.max_files_per_trigger)
+        run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("stock_state_changes"), trigger)
     return out
 
 

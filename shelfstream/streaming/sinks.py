@@ -29,7 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch"
 DAY_COL = "day"
@@ -37,8 +36,8 @@ DAY_MS = 86_400_000
 
 
 def utc_day(col: Column) -> Column:
-    """UTC calendar day of an epoch-millisecond or timestamp column."""
-    return F.date_from_unix_date(F.floor(col / F.lit(DAY_MS)).cast("int"))
+    """Number of the UTC day since 1970 of an epoch-millisecond column; defined for any 64-bit time."""
+    return F.floor(col / F.lit(DAY_MS)).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,7 @@ class KeyedTable:
 
     def _ddl(self, batch_col: bool = True) -> str:
         return (self.schema + (f", {BATCH_COL} BIGINT" if batch_col else "")
-                + (f", {DAY_COL} DATE" if self.day_of else ""))
+                + (f", {DAY_COL} BIGINT" if self.day_of else ""))
 
     def _snapshot_before(self, before_batch: int | None) -> int | None:
         """Id of the newest snapshot covering only batches before `before_batch`."""
@@ -91,12 +90,14 @@ class KeyedTable:
         `where` is applied at the scan, so a predicate on `day` or `batch`
         skips whole folders.  Rows come from the newest snapshot taken before
         `before_batch` (or the given `snapshot` id) plus the batches after it.
+        Nothing precedes the first batch; at any other time a missing table is
+        an error, never an empty one.
         """
         ddl = self._ddl()
-        try:
-            df = spark.read.schema(ddl).parquet(self.path)
-        except AnalysisException:
+        if before_batch == 0:
             df = spark.createDataFrame([], ddl)
+        else:
+            df = spark.read.schema(ddl).parquet(self.path)
         if before_batch is not None:
             df = df.where(F.col(BATCH_COL) < F.lit(before_batch))
         upto = self._snapshot_before(before_batch) if snapshot == "newest" else snapshot

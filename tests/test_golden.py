@@ -8,6 +8,7 @@ the order listed (offset = arrival).  Catalog: A (0.70 -> 1.00), B (3.20 ->
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,3 +180,12 @@ def test_report_series_follow_catalog_order(spark):
                                    "position INT, product_id STRING, product_name STRING, stock BIGINT")
     row = Rep.report_series(report, "stock").first()
     assert (row.labels, row.values) == (["a", "b", "c"], [0, 5, -2])
+
+
+def test_long_decimals_round_by_their_digits(spark):
+    """More digits than a double holds: just below a half rounds down, and an exponent counts."""
+    text = '{"id":"1","name":"A","buyingPrice":0.000449999999999999999999999999999999999999999999,"sellingPrice":1.25e1}'
+    records = spark.createDataFrame([(b"1", text.encode(), 0, 0, None)],
+                                    "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    row = D.decode_catalog(records).first()
+    assert (row.valid, row.buying_price, row.selling_price) == (True, Decimal("0.0004"), Decimal("12.5"))

@@ -38,7 +38,7 @@ CASES = {
     "history_in_range": (reporting.history_in_range, R.HISTORY_IN_RANGE),
     "profit_in_range": (reporting.profit_in_range, R.PROFIT_IN_RANGE),
     "profit_by_day": (reporting.profit_by_day, R.PROFIT_BY_DAY),
-    "profit_range_report": (reporting.profit_range_report, R.PROFIT_RANGE_REPORT),
+    "profit_range_report": (reporting.example_profit_range_report, R.PROFIT_RANGE_REPORT),
     "profit_report": (reporting.profit_report, R.PROFIT_REPORT),
     "union_stock_events": (inventory.union_stock_events, R.UNION_STOCK_EVENTS),
     "stock_by_shop": (inventory.stock_by_shop, R.STOCK_BY_SHOP),

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
+from shelfstream.operators import history as H
 from shelfstream.plans import inventory, reporting, sales
 from shelfstream.streaming import jobs as J
 
@@ -149,3 +152,43 @@ def test_history_equals_replay_on_odd_tables(spark, odd_split):
 def test_stock_state_equals_batch_on_odd_tables(spark, odd_split):
     out = J.maintain_stock_state(spark, odd_split, settings(spark, 1)).latest(spark)
     same(out, inventory.stock_state_maps(spark, odd_split))
+
+
+@pytest.fixture(scope="module")
+def late_catalog():
+    """Sales in three files; the catalog in two, the second read after the first sales."""
+    out = split_tables(os.path.join(data_root(), "sf0.001"), 3)
+    folder = os.path.join(out, "catalog_records.parquet")
+    table = pq.read_table(os.path.join(folder, "part-0.parquet")).sort_by([("offset", "ascending")])
+    half = table.num_rows // 2
+    for i, part in enumerate((table.slice(half), table.slice(0, half))):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    return out
+
+
+@pytest.mark.parametrize("trigger", [None, "1 second"])
+def test_profit_follows_a_catalog_that_arrives_late(spark, late_catalog, trigger):
+    s = replace(settings(spark, 1), trigger=trigger)
+    for job, batch in ((J.maintain_profit_table, sales.profit_as_of_last_sale),
+                       (J.publish_profit_history, sales.rebuild_profit_history)):
+        table = job(spark, late_catalog, s)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        same(table.latest(spark), batch(spark, late_catalog))
+
+
+def test_missing_table_is_an_error(spark):
+    table = J.profit_table(settings(spark, None).root)
+    assert table.rows(spark, before_batch=0).count() == 0
+    with pytest.raises(AnalysisException):
+        table.latest(spark)
+
+
+def test_history_table_takes_any_64_bit_time(spark):
+    table = J.stored_history_table(settings(spark, None).root)
+    rows = spark.createDataFrame([("a", "1", "A", 1, Decimal(1), 2**63 - 2, 2**63 - 1, 0, 0)], J.STORED_HISTORY_DDL)
+    table.write(rows, 0)
+    assert [(r.day, r.windows) for r in H.profit_by_day(table.latest(spark)).collect()] == [(None, 1)]
