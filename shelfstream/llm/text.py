@@ -108,6 +108,16 @@ def spans(data: np.ndarray, offsets: np.ndarray, member: np.ndarray) -> tuple[np
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """First bytes of the characters of scripts that put no blanks between words."""
+    lead = np.flatnonzero(data >= 0xE0)
+    first, second = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+    thai_lao = (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    burmese_khmer = (first == 0xE1) & np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+    chinese_japanese = ((first >= 0xE3) & (first <= 0xE9)) | ((first == 0xF0) & (second >= 0xA0))
+    return lead[thai_lao | burmese_khmer | chinese_japanese]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte strings between ordered, disjoint bounds."""
     out = np.empty(len(starts), np.uint64)
@@ -144,6 +154,16 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each run of neighbouring values, from `starts` up to `stops`; runs may overlap."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    n = len(hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, n), out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * _powers(_BASE_INVERSE, n)[starts])
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All integers of the ranges that begin at `starts` and hold `counts` values, joined."""
     counts = np.asarray(counts, np.int64)

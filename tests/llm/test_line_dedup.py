@@ -38,5 +38,44 @@ def test_repeated_passages_go_from_later_documents(spark):
             assert r.text == text and not r.runs
 
 
+def test_passages_of_few_or_long_lines_go(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    words = lambda n: " ".join(word() for _ in range(n))
+    chinese = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    one, two, listed, signs = f"{words(25)}.", f"{words(12)}.\n{words(11)}.", words(120), chinese(200)
+    phrase = f"{words(22)}."
+    docs = [
+        (1, f"{phrase} {words(9)}."), (2, f"{words(9)}.\n{phrase}\n{one}\n{words(8)}."), (3, f"{words(7)}.\n{phrase}\n{one}\n{words(6)}."),
+        (4, two), (5, two), (6, f"{words(30)} {listed} {words(30)}"), (7, f"{words(40)} {listed} {words(25)}"),
+        (8, chinese(90) + signs + chinese(70)), (9, chinese(50) + signs + chinese(80)), (10, words(12)), (11, words(12))]
+    left = {r.row.doc_id: r.text for r in L.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    texts = dict(docs)
+    assert all(left[i] == texts[i] for i in (1, 4, 6, 8, 10, 11))
+    assert phrase not in left[2] and one in left[2]
+    assert phrase not in left[3] and one not in left[3]         # held by different documents
+    assert left[5] == ""
+    own = set(texts[7].split()) - set(listed.split())
+    assert own <= set(left[7].split()) and len(left[7].split()) <= len(own) + 40
+    own = set(texts[9]) - set(signs)
+    assert own <= set(left[9]) and len(left[9]) <= 130 + 60
+
+
+def test_every_repeated_run_goes(spark):
+    rng = random.Random(10)
+    lines = [" ".join(f"{chr(97 + i)}{k}" for k in range(rng.randrange(1, 12))) + "." for i in range(14)]
+    docs = [[rng.randrange(len(lines)) for _ in range(rng.randrange(1, 25))] for _ in range(60)]
+    table = spark.createDataFrame([(i, "\n".join(lines[k] for k in d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    size = [len(x.split()) for x in lines]
+    for r in L.remove_repeated_lines(table).collect():
+        d, gone = docs[r.row.doc_id], set()
+        for a in range(len(d)):
+            for b in range(a + 1, len(d) + 1):
+                if sum(size[k] for k in d[a:b]) >= L.LEAST_WORDS and any(
+                        d[a:b] == e[c:c + b - a] for e in docs[:r.row.doc_id] for c in range(len(e))):
+                    gone.update(range(a, b))
+        assert {k for x in r.runs for k in range(x.start, x.stop)} == gone
+
+
 def test_empty_table(spark):
     assert L.remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
