@@ -1,7 +1,9 @@
 """Score documents for toxicity and find their toxic passages.
 
-1. Words of labelled documents are counted by label, by their first `STEM_BYTES`
-   bytes, so that inflected forms count together.  A word's weight is its
+1. Words of labelled documents are counted by label.  Words found in fewer than
+   `LEAST_SEEN` labelled texts, or in none, are weighed by their stem, the first
+   `STEM_CHARACTERS` characters, over all words that share it.  In scripts without
+   blanks every two neighbouring characters are a word.  A word's weight is its
    log-odds between the labels with a Dirichlet prior (a constant plus a part in
    proportion to its overall frequency), so rare words weigh little; weights that
    could be chance are dropped.
@@ -35,7 +37,8 @@ from shelfstream.llm.storage import stored
 
 MOST_LABELS = 400_000
 MOST_WORDS = 200_000
-STEM_BYTES = 5
+STEM_CHARACTERS = 5
+LEAST_SEEN = 10
 PRIOR_WORDS = 1_000.0       # weight of the prior, in words
 LEAST_Z = 3.0
 LEAST_WEIGHT = 1.5
@@ -46,19 +49,38 @@ THRESHOLD = 0.7
 
 @dataclass
 class Lexicon:
-    """Weights of words by their hash, ascending, and the decay rate of chance scores."""
+    """Weights of words and stems by their hash, ascending, and the decay rate of chance scores.
+
+    A word with weight 0 has none and does not take that of its stem.
+    """
 
     hashes: np.ndarray
     weights: np.ndarray
     rate: float
 
 
-def _stems(text: pa.Array) -> W.Words:
+def _words(text: pa.Array) -> tuple[W.Words, np.ndarray]:
+    """The words of each text and the hashes of their stems."""
     data, offsets = W.text_bytes(text)
     data = W.LOWER[data]
     starts, ends = W.spans(data, offsets, W.ALPHANUMERIC)
-    ends = np.minimum(ends, starts + STEM_BYTES)
-    return W.Words(starts, ends, W.span_hashes(data, starts, ends), np.searchsorted(starts, offsets))
+    signs = W.unspaced(data)
+    if len(signs):
+        after = signs + 3 + (data[signs] >= 0xF0)
+        inside = after[after < len(data)]
+        begins = np.unique(np.concatenate([starts, signs, inside[W.ALPHANUMERIC[data[inside]]]]))
+        ends = np.minimum(np.append(begins[1:], len(data)), ends[np.searchsorted(starts, begins, side="right") - 1])
+        starts = begins
+    hashes = W.span_hashes(data, starts, ends)
+    letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(STEM_CHARACTERS, len(data)))
+    cut = np.minimum(ends, letters[np.searchsorted(letters, starts) + STEM_CHARACTERS])
+    stems = W.span_hashes(data, starts, cut)
+    if len(signs):
+        sign = np.isin(starts, signs)
+        pair = np.flatnonzero(sign[:-1] & sign[1:] & (ends[:-1] == starts[1:]) & ~np.isin(starts[1:], offsets))
+        hashes[pair] = W.window_hashes(hashes, 2)[pair]
+        stems[sign] = hashes[sign]
+    return W.Words(starts, ends, hashes, np.searchsorted(starts, offsets)), W.mix(stems + np.uint64(1))
 
 
 def _label_sample(labels: DataFrame, id_col: str, label_col: str, most: int) -> dict[str, np.ndarray]:
@@ -82,15 +104,16 @@ def _word_counts(docs: DataFrame, labels: dict[str, np.ndarray]) -> DataFrame:
             for value in (0, 1):
                 part = rows.filter(pa.array(marked == value))
                 for _, text in W.pieces(part, part.column(1)):
-                    words = _stems(text)
+                    words, stems = _words(text)
                     doc = np.repeat(np.arange(len(text), dtype=np.uint64), words.counts())
                     once = np.unique(words.hashes ^ W.mix(doc), return_index=True)[1]     # a word counts once in a text
-                    words, counts = np.unique(words.hashes[once], return_counts=True)
+                    found, at, counts = np.unique(words.hashes[once], return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(words.view(np.int64)), pa.array(counts * value), pa.array(counts * (1 - value))], ["word", "toxic", "clean"])
+                        pa.array(found.view(np.int64)), pa.array(stems[once][at].view(np.int64)), pa.array(counts * value), pa.array(counts * (1 - value))],
+                        ["word", "stem", "toxic", "clean"])
 
-    counted = docs.select("id", "text").mapInArrow(run, "word bigint, toxic bigint, clean bigint")
-    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counted = docs.select("id", "text").mapInArrow(run, "word bigint, stem bigint, toxic bigint, clean bigint")
+    return counted.groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def fit_lexicon(docs: DataFrame, labels: dict[str, np.ndarray]) -> Lexicon:
@@ -103,7 +126,14 @@ def fit_lexicon(docs: DataFrame, labels: dict[str, np.ndarray]) -> Lexicon:
     odds = lambda n, total: F.log((n + prior) / (total + PRIOR_WORDS - n - prior))
     weight = odds(F.col("toxic"), toxic) - odds(F.col("clean"), clean)
     z = weight / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    kept = counts.select("word", ((F.col("clean") + prior) / (clean + PRIOR_WORDS)).alias("share"), weight.alias("weight"), z.alias("z")).where((F.abs("z") >= LEAST_Z) & (F.abs("weight") >= LEAST_WEIGHT))
+    telling = (F.abs("z") >= LEAST_Z) & (F.abs("weight") >= LEAST_WEIGHT)
+    seen = F.col("toxic") + F.col("clean") >= LEAST_SEEN
+    # `share` is that of the clean words which take this weight; a stem's are its rare ones.
+    stems = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum(F.when(~seen, F.col("clean")).otherwise(0)).alias("rare"))
+    stems = stems.select(F.col("stem").alias("word"), ((F.col("rare") + prior) / (clean + PRIOR_WORDS)).alias("share"), weight.alias("weight"), z.alias("z")).where(telling)
+    words = counts.where(seen).select("word", "stem", ((F.col("clean") + prior) / (clean + PRIOR_WORDS)).alias("share"), weight.alias("weight"), z.alias("z"))
+    plain = words.where(~telling).join(stems.select(F.col("word").alias("stem"), F.col("z").alias("stem_z")), "stem")
+    kept = words.where(telling).drop("stem").union(stems).union(plain.select("word", F.lit(0.0), F.lit(0.0), "stem_z"))
     rows = kept.orderBy(F.desc(F.abs("z")), "word").limit(MOST_WORDS).toPandas()
     hashes, weights = rows["word"].to_numpy(np.int64).view(np.uint64), rows["weight"].to_numpy(np.float64)
     share = rows["share"].to_numpy()
@@ -156,9 +186,13 @@ def find_toxic_passages(docs: DataFrame, lexicon: Lexicon, *, text_col: str = "t
         known = np.append(model.hashes, np.uint64(0))
         for batch in batches:
             for piece, text in W.pieces(batch, batch.column(0).field(text_col)):
-                words = _stems(text)
+                words, stems = _words(text)
                 at = np.searchsorted(model.hashes, words.hashes)
-                own = np.flatnonzero((known[at] == words.hashes) & (at < len(model.hashes)))
+                unseen = np.flatnonzero(known[at] != words.hashes)
+                at[unseen] = np.searchsorted(model.hashes, stems[unseen])
+                stems[known[at] == words.hashes] = words.hashes[known[at] == words.hashes]
+                own = np.flatnonzero((known[at] == stems) & (at < len(model.hashes)))
+                own = own[model.weights[at[own]] != 0]
                 weights, cuts = model.weights[at[own]].tolist(), np.searchsorted(own, words.first).tolist()
                 evidence, counts, passages = [], [], []
                 for doc, n in enumerate(words.counts().tolist()):

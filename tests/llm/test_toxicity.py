@@ -46,3 +46,24 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert {r.score >= X.THRESHOLD for r in rows if r.id in (1000, 1001)} == {False}
     assert X.remove_toxic(table, known.limit(0)).count() == len(docs)
     assert X.remove_toxic(table.limit(0), known).count() == 0
+
+
+def test_whole_words_and_scripts_without_blanks(spark):
+    # All words are made up for the test; "grumble" stands for a toxic word, "grumbly" for a clean one.
+    rng = random.Random(11)
+    plain = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(10)]
+    signs = [chr(0x4E00 + i) for i in range(300)]
+    docs, labels = [], []
+    for i in range(1200):
+        toxic, chinese = i % 4 == 0, i % 8 >= 4
+        words = [rng.choice(signs if chinese else plain) for _ in range(rng.randrange(60, 150))]
+        for _ in range(3):
+            bad, good = ("\u8111\u8222", "\u8222\u8111") if chinese else ("grumble", "grumbly")
+            words.insert(rng.randrange(len(words)), bad if toxic else good)
+        docs.append((i, ("" if chinese else " ").join(words)))
+        labels.append((i, int(toxic)))
+    known = spark.createDataFrame([r for r in labels if r[0] % 3], "doc_id long, toxic int")
+    rows = X.score_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), known).selectExpr("row.doc_id as id", "score").collect()
+    for chinese in (False, True):
+        held = [(r.score >= X.THRESHOLD, r.id % 4 == 0) for r in rows if r.id % 3 == 0 and (r.id % 8 >= 4) == chinese]
+        assert sum(a == b for a, b in held) >= 0.97 * len(held)
