@@ -139,7 +139,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """`id` and `runs`: the line ranges of each document that an earlier one holds, with the first one's id."""
     hashed = _hashed_runs(stored(_lines(docs), "lines", compression="zstd"))
     first = hashed.groupBy("hash").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
-    found = hashed.join(first.select("hash", "source"), "hash").where("id > source")
+    first = stored(first.select("hash", "source"), "first-holders")        # a table of its own, so that the join can split a common hash
+    found = hashed.join(first, "hash").where("id > source")
     found = found.groupBy("id").agg(F.collect_list(F.struct(F.shiftright("place", 32).cast("int").alias("start"), (F.col("place") % (1 << 32)).cast("int").alias("stop"), "source")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
