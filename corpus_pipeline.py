@@ -28,8 +28,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with nearly the same word n-grams."""
-    return ngram_join.keep_one_of_each_group(docs)
+    """One document of each group that shares four fifths of its 5-word n-grams or more."""
+    return ngram_join.keep_one_of_each_group(docs, words=5, percent=80)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
