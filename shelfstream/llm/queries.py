@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, passages, pitman_yor, repeated_bytes, token_files, toxicity
+from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, passages, periodic_runs, pitman_yor, repeated_bytes, token_files, toxicity
 from shelfstream.session import run_dir
 
 
@@ -97,3 +97,16 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds almost equally."""
     found = passages.find_passages(_table(spark, sf_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.inline("passages").alias("start_word", "stop_word", "source_id"))
+
+
+def periodic_runs_found(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs of words, its longest one, and what is left with the repeats removed."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))))
+    runs = F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(runs, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
