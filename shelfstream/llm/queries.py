@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, embedding_groups, line_dedup, ngram_join, packing, passages, periodic_runs, pitman_yor, repeated_bytes, token_files, toxicity
+from shelfstream.llm import decontamination, embedding_groups, line_dedup, nearest_vectors, ngram_join, packing, passages, periodic_runs, pitman_yor, repeated_bytes, token_files, toxicity, whitening
 from shelfstream.session import run_dir
 
 
@@ -58,6 +58,12 @@ def linked_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten embeddings nearest to each hundredth one."""
+    found = nearest_vectors.find_nearest(_table(spark, sf_dir, "embeddings"), F.col("id") % 100 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids, by checksum, is held out of the training."""
     rest = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
@@ -110,3 +116,11 @@ def periodic_runs_found(docs: DataFrame) -> DataFrame:
         F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
         F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
         F.sha2(runs, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(vectors: DataFrame) -> DataFrame:
+    """The leading whitened components of embeddings of whole numbers, a row for each."""
+    found = whitening.whiten(vectors)
+    return found.select("*", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), "n", "deviation",
+        F.col("col.whitened"), F.col("col.explained"), "identity_error")
