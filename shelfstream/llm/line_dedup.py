@@ -42,7 +42,9 @@ def split_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """First bytes of all lines of all texts, each running up to the next, and their half words."""
     begins = np.zeros(len(data) + 1, bool)
     begins[1:] = data == ord("\n")
-    begins[2:] |= (data[1:] == ord(" ")) & STOPS[data[:-1]]
+    stopped = (data[1:] == ord(" ")) & STOPS[data[:-1]]
+    stopped[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False      # stop and blank of two texts
+    begins[2:] |= stopped
     begins[offsets] = True
     starts = np.flatnonzero(begins[:-1])
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from shelfstream.llm import line_dedup as L
 
 
@@ -61,6 +63,19 @@ def test_passages_of_few_or_long_lines_go(spark):
     assert own <= set(left[9]) and len(left[9]) <= 130 + 60
 
 
+def test_lines_do_not_depend_on_neighbouring_texts():
+    rng = random.Random(11)
+    texts = ["".join(rng.choice("ab. \n!") for _ in range(rng.randrange(9))).encode() for _ in range(4000)] + [b" x" * 60 + b".", b" y. z"]
+    for _ in range(3):
+        rng.shuffle(texts)
+        offsets = np.cumsum([0, *map(len, texts)])
+        starts, size = L.split_lines(np.frombuffer(b"".join(texts), np.uint8), offsets)
+        for k, text in enumerate(texts):
+            alone, alone_size = L.split_lines(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+            own = slice(*np.searchsorted(starts, offsets[k:k + 2]))
+            assert (starts[own] - offsets[k]).tolist() == alone.tolist() and size[own].tolist() == alone_size.tolist()
+
+
 def test_every_repeated_run_goes(spark):
     rng = random.Random(10)
     lines = [" ".join(f"{chr(97 + i)}{k}" for k in range(rng.randrange(1, 12))) + "." for i in range(14)]
