@@ -83,8 +83,8 @@ def running_stock(movements: DataFrame, bucket_ms: int = RUNNING_BUCKET_MS) -> D
 
 
 def stock_maps(levels: DataFrame) -> DataFrame:
-    """`shop_id, product_state`: each shop's whole map of product levels."""
-    entries = F.collect_list(F.struct("product_id", "stock"))
+    """`shop_id, product_state`: each shop's whole map of product levels, in product order."""
+    entries = F.array_sort(F.collect_list(F.struct("product_id", "stock")))
     return levels.groupBy("shop_id").agg(F.map_from_entries(entries).alias("product_state"))
 
 

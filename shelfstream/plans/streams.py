@@ -10,6 +10,7 @@ processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstream.session import run_dir
 from shelfstream.streaming import jobs as J
@@ -21,9 +22,9 @@ def _settings(spark: SparkSession, label: str) -> J.StreamSettings:
 
 def generate_stock_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock removals appended for every basket entry, as the stock-events topic holds them."""
-    table = J.generate_stock_events(spark, data_dir, _settings(spark, "generate_stock_events"))
-    return table.latest(spark).select("source_partition", "source_offset", "shop_id", "event_type",
-                                      "product_id", "amount", "ts")
+    topic = J.generate_stock_events(spark, data_dir, _settings(spark, "generate_stock_events"))
+    return topic.records(spark, J.REMOVALS_DDL).select(
+        "source_partition", "source_offset", "shop_id", "event_type", "product_id", "amount", F.col("timestamp").alias("ts"))
 
 
 def maintain_stock_state(spark: SparkSession, data_dir: str) -> DataFrame:

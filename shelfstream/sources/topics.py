@@ -44,8 +44,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A topic dump as a batch DataFrame with the envelope schema."""
-    return spark.read.schema(ENVELOPE_DDL).parquet(table_path(data_dir, name))
+    """A topic dump, or a topic that jobs publish, as a batch DataFrame with the envelope schema."""
+    return spark.read.schema(ENVELOPE_DDL).option("recursiveFileLookup", True).parquet(table_path(data_dir, name))
+
+
+def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A Parquet table, empty while its folder does not exist."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
 
 
 def read_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +75,7 @@ def _file_stream(spark: SparkSession, data_dir: str, name: str, ddl: str,
     if os.path.isfile(path):
         # A single-file table: stream its folder, keeping only that file.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def stream_topic(spark: SparkSession, data_dir: str, name: str,
@@ -99,13 +109,8 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, timestamp=N
     with one window per topic partition.
     """
     spark = records.sparkSession
-    try:
-        ends = (spark.read.schema(ENVELOPE_DDL).parquet(path).groupBy("partition")
-                .agg((F.max("offset") + 1).alias("_next")))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # only a new topic starts at offset 0
-            raise
-        ends = spark.createDataFrame([], "partition INT, _next BIGINT")
+    ends = (read_if_present(spark, path, ENVELOPE_DDL).groupBy("partition")
+            .agg((F.max("offset") + 1).alias("_next")))
     keyed = records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
     numbered = keyed.withColumn("_n", F.row_number().over(Window.partitionBy("partition").orderBy("key")) - 1)
     out = (numbered.join(F.broadcast(ends), "partition", "left")

@@ -15,11 +15,9 @@ example "1 second") to keep it running.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.json import to_json_record
@@ -29,8 +27,9 @@ from shelfstream.operators import demand as Dm
 from shelfstream.operators import profit as R
 from shelfstream.operators import purchases as P
 from shelfstream.operators import stock as S
-from shelfstream.operators.scans import block_scan, offset_block
+from shelfstream.operators.scans import block_scan, offset_block, time_block
 from shelfstream.sources import topics as T
+from shelfstream.streaming.published import PublishedTopic, kept
 from shelfstream.streaming.sinks import KeyedTable, run_available_now, utc_day
 
 QUARANTINE_DDL = "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, reason STRING"
@@ -51,16 +50,6 @@ def _write_rejects(table: KeyedTable, topic: str, decoded: DataFrame, batch_id:
     table.write(rejects, batch_id)
 
 
-@contextmanager
-def _kept(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute a DataFrame of one micro-batch once, however many writes use it."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a job keeps its checkpoints and tables, and how it is triggered."""
@@ -73,30 +62,42 @@ class StreamSettings:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
+    @property
+    def topics(self) -> str:
+        """Folder of the topics that the jobs publish; pass it to a job to read them."""
+        return f"{self.root}/topics"
+
 
 # --- removals from baskets ------------------------------------------------------------
 
 REMOVALS_DDL = ("source_partition INT, source_offset BIGINT, shop_id STRING, event_type STRING, "
-                "product_id STRING, amount INT, ts TIMESTAMP, key STRING, value STRING")
+                "product_id STRING, amount INT")
+STOCK_EVENT_WRITERS = ("purchases", "restocks")
+OFFSETS_PER_BLOCK = 100_000
+
 
+def stock_events_topic(settings: StreamSettings, writer: str) -> PublishedTopic:
+    """What one of the producers of stock movements writes to the stock-events topic."""
+    return PublishedTopic(settings.topics, T.STOCK_EVENTS, STOCK_EVENT_WRITERS.index(writer), len(STOCK_EVENT_WRITERS))
 
-def removals_table(root: str) -> KeyedTable:
-    """The stock-events topic records written by `generate_stock_events`."""
-    return KeyedTable(f"{root}/stock_events_from_purchases", REMOVALS_DDL,
-                      ("source_partition", "source_offset", "product_id"))
 
+def _stock_event(event_type: Column) -> Column:
+    return to_json_record(event_type.alias("eventType"), F.col("product_id").alias("productId"), F.col("amount"))
 
-def generate_stock_events(spark: SparkSession, data_dir: str, settings: StreamSettings) -> KeyedTable:
-    """Purchases to one `ITEM_REMOVED` record per basket entry, keyed by the purchase's shop."""
-    out, quarantine = removals_table(settings.root), _quarantine(settings.root, "stock_events")
+
+def generate_stock_events(spark: SparkSession, data_dir: str, settings: StreamSettings) -> PublishedTopic:
+    """Purchases to one `ITEM_REMOVED` record per basket entry, keyed by the purchase's shop.
+
+    The records go to the stock-events topic, with `REMOVALS_DDL` as further columns.
+    """
+    out, quarantine = stock_events_topic(settings, "purchases"), _quarantine(settings.root, "stock_events")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = D.decode_purchases(df, dedupe=False)
-        removals = S.removals(P.purchase_lines(decoded))
-        value = to_json_record(F.col("event_type").alias("eventType"), F.col("product_id").alias("productId"),
-                               F.col("amount"))
-        out.write(removals.withColumn("key", F.col("shop_id")).withColumn("value", value), batch_id)
-        _write_rejects(quarantine, T.PURCHASES, decoded, batch_id)
+        with kept(D.decode_purchases(df, dedupe=False)) as decoded:
+            removals = S.removals(P.purchase_lines(decoded)).withColumnRenamed("ts", "timestamp")
+            out.publish(removals.withColumn("key", F.col("shop_id")).withColumn("value", _stock_event(F.col("event_type"))),
+                        batch_id, ["source_offset", "source_partition", "product_id"], offset_block("source_offset", OFFSETS_PER_BLOCK))
+            _write_rejects(quarantine, T.PURCHASES, decoded, batch_id)
 
     stream = _records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger)
     run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("stock_events"),
@@ -115,9 +116,9 @@ def levels_table(root: str, snapshot_every: int | None = None) -> KeyedTable:
                       snapshot_every=snapshot_every)
 
 
-def stock_state_table(root: str) -> KeyedTable:
-    """The stock-state topic: each changed shop's whole map, latest per shop."""
-    return KeyedTable(f"{root}/stock_state", STATE_DDL, ("shop_id",))
+def stock_state_table(root: str, snapshot_every: int | None = None) -> KeyedTable:
+    """The latest published map per shop."""
+    return KeyedTable(f"{root}/stock_state", STATE_DDL, ("shop_id",), snapshot_every=snapshot_every)
 
 
 def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSettings) -> KeyedTable:
@@ -125,23 +126,32 @@ def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSet
 
     Levels are a streaming sum in update mode (one row per changed shop and
     product, carrying the full new level).  Each batch upserts the levels and
-    publishes the whole map of every changed shop, built from the stored
-    levels because the batch holds only the products that changed.
+    builds the whole maps of the shops that moved from the stored levels,
+    because the batch holds only some of their products.  Maps that differ from
+    the last one of their shop are published to the stock-state topic.
     """
-    levels, maps = levels_table(settings.root, settings.snapshot_every), stock_state_table(settings.root)
+    levels = levels_table(settings.root, settings.snapshot_every)
+    maps = stock_state_table(settings.root, settings.snapshot_every)
+    topic = PublishedTopic(settings.topics, T.STOCK_STATE)
     events = D.decode_stock_events(_records(spark, data_dir, T.STOCK_EVENTS, settings.max_files_per_trigger),
                                    dedupe=False)
     purchases = D.decode_purchases(_records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger),
                                    dedupe=False)
     movements = S.event_movements(events).unionByName(S.purchase_movements(P.purchase_lines(purchases)))
     sums = (movements.withColumn("delta", S.signed_delta(F.col("event_type"), F.col("amount")))
-            .groupBy("shop_id", "product_id").agg(F.sum("delta").cast("bigint").alias("stock")))
+            .groupBy("shop_id", "product_id").agg(F.sum("delta").cast("bigint").alias("stock"), F.max("ts").alias("moved_at")))
+    record = to_json_record(F.col("product_state").alias("productState"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        levels.write(df, batch_id)
-        changed = df.select("shop_id").distinct()
-        stored = levels.latest(df.sparkSession, before_batch=batch_id + 1).join(changed, "shop_id", "left_semi")
-        maps.write(S.stock_maps(stored), batch_id)
+        with kept(df):
+            levels.write(df, batch_id)
+            moved = df.groupBy("shop_id").agg(F.max("moved_at").alias("timestamp"))
+        stored = levels.latest(df.sparkSession, before_batch=batch_id + 1).join(moved, "shop_id", "left_semi")
+        last = maps.latest(df.sparkSession, before_batch=batch_id).select("shop_id", record.alias("last"))
+        now = S.stock_maps(stored).withColumn("value", record).join(last, "shop_id", "left")
+        with kept(now.where(~F.col("value").eqNullSafe(F.col("last"))).join(moved, "shop_id")) as changed:
+            maps.write(changed, batch_id)
+            topic.publish(changed.select(F.col("shop_id").alias("key"), "value", "timestamp"), batch_id, ["key"], F.lit(0))
 
     run_available_now(sums.writeStream.outputMode("update").foreachBatch(batch),
                       settings.checkpoint("stock_state"), settings.trigger)
@@ -186,7 +196,7 @@ def _follow_catalog(df: DataFrame, batch_id: int, settings: StreamSettings, job:
     time from which this batch changed a product's versions.
     """
     table = catalog_changes_table(settings.root, job, settings.snapshot_every)
-    with _kept(D.decode_catalog(df.where(F.col("topic") == T.CATALOG), dedupe=False)) as decoded:
+    with kept(D.decode_catalog(df.where(F.col("topic") == T.CATALOG), dedupe=False)) as decoded:
         table.write(decoded.where(F.col("valid")), batch_id)
         _write_rejects(_quarantine(settings.root, f"{job}_catalog"), T.CATALOG, decoded, batch_id)
     known = table.rows(df.sparkSession, before_batch=batch_id + 1)
@@ -228,7 +238,7 @@ def maintain_profit_table(spark: SparkSession, data_dir: str, settings: StreamSe
         touched = added.select("product_id").union(repriced.select("product_id"))
         merged = (added.unionByName(before.join(touched, "product_id", "left_semi")).groupBy("product_id")
                   .agg(F.sum("amount_sold").cast("bigint").alias("amount_sold"), F.max("last_sale").alias("last_sale")))
-        with _kept(merged):
+        with kept(merged):
             totals.write(merged, batch_id)
             priced = C.with_version_at(merged, versions, "last_sale", "left")
             out.write(priced.select(
@@ -237,7 +247,7 @@ def maintain_profit_table(spark: SparkSession, data_dir: str, settings: StreamSe
                 F.col("product_name").isNull().alias("deleted")), batch_id)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with _kept(df), _kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False)) as purchases:
+        with kept(df), kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False)) as purchases:
             price(df, purchases, batch_id)
 
     stream = _sales_and_catalog(spark, data_dir, settings.max_files_per_trigger)
@@ -251,19 +261,13 @@ HISTORY_DDL = ("id STRING, product_id STRING, product_name STRING, amount_sold B
                "time_from BIGINT, time_to BIGINT, deleted BOOLEAN")
 WINDOW_STATE_DDL = "id STRING, product_id STRING, time_from BIGINT, time_to BIGINT, amount_sold BIGINT, last_line TIMESTAMP"
 STREAM_TIME_DDL = "partition INT, stream_time TIMESTAMP"
-CHANGELOG_DDL = HISTORY_DDL + ", update_batch BIGINT, key STRING, value STRING"
 
 
 def history_topic(root: str) -> KeyedTable:
-    """Latest published update per history id (the compacted history topic)."""
+    """Latest published update per history id, what the compacted history topic keeps."""
     return KeyedTable(f"{root}/history_topic", HISTORY_DDL, ("id",), deleted="deleted", day_of="time_from")
 
 
-def history_changelog(root: str) -> KeyedTable:
-    """Every published update, one per id and micro-batch."""
-    return KeyedTable(f"{root}/history_changelog", CHANGELOG_DDL, ("id", "update_batch"), day_of="time_from")
-
-
 def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamSettings,
                            size_ms: int = P.WINDOW_MS, grace_ms: int = P.GRACE_MS) -> KeyedTable:
     """Per-product profit in tumbling windows with grace, published as updates keyed by id.
@@ -278,7 +282,7 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
     after the lines it applies to updates their windows too.
     """
     root = settings.root
-    published, changelog = history_topic(root), history_changelog(root)
+    published, topic = history_topic(root), PublishedTopic(settings.topics, T.HISTORY)
     windows = KeyedTable(f"{root}/history_windows", WINDOW_STATE_DDL, ("id",), day_of="time_from",
                          snapshot_every=settings.snapshot_every)
     stream_time = KeyedTable(f"{root}/history_stream_time", STREAM_TIME_DDL, ("partition",), order=("stream_time",))
@@ -313,27 +317,31 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
         before = before.join(added.select("id").union(repriced.select("id")), "id", "left_semi")
         merged = (added.unionByName(before).groupBy("id", "product_id", "time_from", "time_to")
                   .agg(F.sum("amount_sold").cast("bigint").alias("amount_sold"), F.max("last_line").alias("last_line")))
-        with _kept(merged):
+        with kept(merged):
             windows.write(merged, batch_id)
-            publish(C.with_version_at(merged, versions, "last_line", "left"), batch_id)
+            publish(C.with_version_at(merged, versions, "last_line", "left"), batch_id,
+                    published.rows(s, before_batch=batch_id, where=touched).select("id").distinct())
         new_time = moves.groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
         stream_time.write(new_time, batch_id)
 
-    def publish(priced: DataFrame, batch_id: int) -> None:
+    def publish(priced: DataFrame, batch_id: int, known: DataFrame) -> None:
+        """Store and publish updates; a window that lost its price is deleted if it was published before."""
         rows = priced.select(
             "id", "product_id", "product_name", "amount_sold",
             C.profit_amount(F.col("selling_price"), F.col("buying_price"), F.col("amount_sold")).alias("profit"),
-            "time_from", "time_to", F.col("product_name").isNull().alias("deleted"))
-        published.write(rows, batch_id)
+            "time_from", "time_to", F.col("product_name").isNull().alias("deleted"), F.col("last_line").alias("timestamp"))
         value = F.when(~F.col("deleted"), to_json_record(
             F.col("id"), F.col("product_id").alias("productId"), F.col("product_name").alias("productName"),
             F.col("amount_sold").alias("amountSold"), F.col("profit"), F.col("time_from").alias("timeFrom"),
             F.col("time_to").alias("timeTo")))
-        changelog.write(rows.withColumn("update_batch", F.lit(batch_id).cast("bigint"))
-                        .withColumn("key", F.col("id")).withColumn("value", value), batch_id)
+        gone = rows.where(F.col("deleted")).join(known, "id", "left_semi")
+        with kept(rows.where(~F.col("deleted")).unionByName(gone)) as updates:
+            published.write(updates, batch_id)
+            topic.publish(updates.select(F.col("id").alias("key"), value.alias("value"), "timestamp", "time_from"),
+                          batch_id, ["time_from", "key"], F.floor(F.col("time_from") / size_ms / 100))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with _kept(df), _kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False)) as decoded:
+        with kept(df), kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False)) as decoded:
             update(df, decoded, batch_id)
 
     stream = _sales_and_catalog(spark, data_dir, settings.max_files_per_trigger)
@@ -344,7 +352,7 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
 # --- relational history table -----------------------------------------------------------------
 
 STORED_HISTORY_DDL = ("id STRING, product_id STRING, product_name STRING, amount_sold BIGINT, "
-                      "profit DECIMAL(36,4), time_from BIGINT, time_to BIGINT, partition INT, offset BIGINT")
+                      "profit DECIMAL(36,4), time_from BIGINT, time_to BIGINT, partition INT, offset BIGINT, deleted BOOLEAN")
 
 
 def stored_history_table(root: str) -> KeyedTable:
@@ -354,19 +362,27 @@ def stored_history_table(root: str) -> KeyedTable:
     all rows of an id fall on one day.
     """
     return KeyedTable(f"{root}/history_table", STORED_HISTORY_DDL, ("id",), order=("offset", "partition"),
-                      day_of="time_from")
+                      deleted="deleted", day_of="time_from")
 
 
-def export_profit_history(spark: SparkSession, data_dir: str, settings: StreamSettings) -> KeyedTable:
-    """Copy valid history updates from the history topic into the history table, by id."""
+def export_profit_history(spark: SparkSession, data_dir: str, settings: StreamSettings,
+                          delete_null_values: bool = False) -> KeyedTable:
+    """Copy valid history updates from the history topic into the history table, by id.
+
+    With `delete_null_values`, a record without a value deletes its id, as
+    `publish_profit_history` means it; otherwise it is rejected.
+    """
     out, quarantine = stored_history_table(settings.root), _quarantine(settings.root, "history_export")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         decoded = D.decode_history(df, dedupe=False)
         _write_rejects(quarantine, T.HISTORY, decoded, batch_id)
-        valid = decoded.where(F.col("valid"))
+        deleted = F.lit(delete_null_values) & (F.col("reason").eqNullSafe("null_value"))
+        # A deletion names its window, and so the day that holds the row, only in the id.
+        start = F.coalesce("time_from", F.regexp_extract("id", r"-(-?\d+)--?\d+$", 1).try_cast("bigint"))
+        valid = decoded.withColumn("deleted", deleted).where(F.col("valid") | F.col("deleted")).withColumn("time_from", start)
         rec = F.struct("product_id", "product_name", "amount_sold", "profit", "time_from", "time_to",
-                       "partition", "offset")
+                       "partition", "offset", "deleted")
         latest = (valid.groupBy("id").agg(F.max_by(rec, F.struct("offset", "partition")).alias("r"))
                   .select("id", "r.*").withColumn("amount_sold", F.col("amount_sold").cast("bigint")))
         out.write(latest, batch_id)
@@ -381,8 +397,9 @@ def export_profit_history(spark: SparkSession, data_dir: str, settings: StreamSe
 
 STATE_CHANGES_DDL = ("partition INT, offset BIGINT, ts TIMESTAMP, shop_id STRING, product_state MAP<STRING, INT>, "
                      "is_tombstone BOOLEAN, valid BOOLEAN, reason STRING")
+STOCKOUT_DDL = "pick_id BIGINT, shop_id STRING, product_id STRING, picked_at TIMESTAMP"
 RESTOCK_DDL = ("pick_id BIGINT, shop_id STRING, event_type STRING, product_id STRING, amount INT, ts TIMESTAMP, "
-               "key STRING, value STRING")
+               "deleted BOOLEAN")
 
 
 def state_changes_table(root: str) -> KeyedTable:
@@ -412,36 +429,50 @@ def replay_stock_state_cache(spark: SparkSession, data_dir: str, settings: Strea
 
 
 def restocks_table(root: str) -> KeyedTable:
-    """ITEM_ADDED records appended to the stock-events topic, keyed by the triggering pick."""
-    return KeyedTable(f"{root}/restocks", RESTOCK_DDL, ("pick_id",), day_of="ts")
+    """Restocks in force, by the stock-out that caused them."""
+    return KeyedTable(f"{root}/restocks", RESTOCK_DDL, ("pick_id",), deleted="deleted", day_of="ts")
 
 
 def restock_stockouts(spark: SparkSession, data_dir: str, settings: StreamSettings,
                       cooldown_ms: int = Dm.COOLDOWN_MS, units: int = Dm.RESTOCK_UNITS) -> KeyedTable:
-    """Watch demand against published stock and append cooldown-limited restocks.
+    """Watch demand against published stock and append cooldown-limited restocks to the stock-events topic.
 
-    Each batch of picks is checked against the stock-state maps in force at
-    pick time; the cooldown continues from each key's last restock, read from
-    the restocks already written, so it survives a stop and restart.
+    Each batch of picks is checked against the stock-state maps in force at pick
+    time.  Stock-outs are stored, so that a pick that arrives after later ones is
+    put in its place: from its time on, the restocks of its shop and product are
+    decided again.  A restock that no longer holds leaves the table, and the topic
+    gets a removal of its units.  In order, each restock is only ever added.
     """
     state = follow_stock_state(spark, data_dir, settings)
-    out = restocks_table(settings.root)
+    out, topic = restocks_table(settings.root), stock_events_topic(settings, "restocks")
+    seen = KeyedTable(f"{settings.root}/stockouts", STOCKOUT_DDL, ("pick_id",), day_of="picked_at")
+    keys = ["shop_id", "product_id"]
+
+    def decide(found: DataFrame, batch_id: int) -> DataFrame:
+        """Restocks that these stock-outs add, and those that they undo (`deleted`)."""
+        s = found.sparkSession
+        since = found.groupBy(*keys).agg(F.min("picked_at").alias("since"))
+        first = found.agg(F.min("picked_at").alias("t")).first().t
+        # A restock before the first stock-out by more than the cooldown does not matter.
+        recent = F.col("day") >= utc_day(F.unix_millis(F.lit(first).cast("timestamp")) - F.lit(cooldown_ms))
+        stockouts = seen.latest(s, before_batch=batch_id + 1, where=recent).join(since, keys).where("picked_at >= since")
+        before = out.latest(s, before_batch=batch_id, where=recent).join(since, keys)
+        seeds = before.where("ts < since").groupBy(*keys).agg(F.max("ts").alias("last_restock_at"))
+        now = Dm.restock_with_cooldown(stockouts, cooldown_ms, units, seeds=seeds)
+        now = now.select("pick_id", "shop_id", "product_id", "amount", F.col("restock_at").alias("ts"))
+        old = before.where("ts >= since").select(*now.columns)
+        return (now.join(old, "pick_id", "left_anti").withColumn("deleted", F.lit(False))
+                .unionByName(old.join(now, "pick_id", "left_anti").withColumn("deleted", F.lit(True))))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
-        stockouts = Dm.detect_stockouts(df, state.rows(s).drop("batch"))
-        # Only a restock within the cooldown of this batch's first pick can hold one back.
-        first_pick = df.agg(F.min("picked_at").alias("t")).first().t
-        recent = F.lit(True) if first_pick is None else (
-            F.col("day") >= utc_day(F.unix_millis(F.lit(first_pick)) - F.lit(cooldown_ms)))
-        seeds = (out.rows(s, before_batch=batch_id, where=recent).groupBy("shop_id", "product_id")
-                 .agg(F.max("ts").alias("last_restock_at")))
-        restocks = Dm.restock_with_cooldown(stockouts, cooldown_ms, units, seeds=seeds)
-        value = to_json_record(F.lit(S.ADDED).alias("eventType"), F.col("product_id").alias("productId"),
-                               F.col("amount"))
-        records = restocks.select("pick_id", "shop_id", F.lit(S.ADDED).alias("event_type"), "product_id",
-                                  "amount", F.col("restock_at").alias("ts"))
-        out.write(records.withColumn("key", F.col("shop_id")).withColumn("value", value), batch_id)
+        with kept(Dm.detect_stockouts(df, state.rows(df.sparkSession).drop("batch"))) as found:
+            seen.write(found, batch_id)
+            with kept(decide(found, batch_id).withColumn("event_type", F.lit(S.ADDED))) as changes:
+                out.write(changes, batch_id)
+                event = F.when(F.col("deleted"), F.lit(S.REMOVED)).otherwise(F.col("event_type"))
+                topic.publish(changes.select(F.col("shop_id").alias("key"), _stock_event(event).alias("value"),
+                                             F.col("ts").alias("timestamp"), "pick_id"), batch_id, ["timestamp", "pick_id"],
+                              time_block("timestamp", Dm.SCAN_BUCKET_MS))
 
     picks = T.stream_picks(spark, data_dir, settings.max_files_per_trigger)
     run_available_now(picks.writeStream.foreachBatch(batch), settings.checkpoint("restocks"), settings.trigger)

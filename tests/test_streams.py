@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import shutil
 import tempfile
 from dataclasses import replace
 from decimal import Decimal
@@ -10,10 +12,14 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from shelfstream.operators import history as H
-from shelfstream.plans import inventory, reporting, sales
+from shelfstream.operators import stock as S
+from shelfstream.plans import inventory, records, reporting, sales
+from shelfstream.sources import topics as T
 from shelfstream.streaming import jobs as J
+from shelfstream.streaming.published import PublishedTopic
 
 from tests.compare import spark_rows
 from tests.conftest import data_root
@@ -65,15 +71,24 @@ def same(a, b):
 
 def test_removals_equal_batch(spark, source):
     path, n = source
-    out = J.generate_stock_events(spark, path, settings(spark, n)).latest(spark)
-    same(out.select("source_partition", "source_offset", "shop_id", "event_type", "product_id", "amount", "ts"),
-         inventory.generate_stock_events(spark, path))
+    s = settings(spark, n)
+    out = J.generate_stock_events(spark, path, s).records(spark, J.REMOVALS_DDL).withColumnRenamed("timestamp", "ts")
+    want = inventory.generate_stock_events(spark, path)
+    same(out.select(*want.columns), want)
+    same(records.decode_stock_event_records(spark, s.topics).select("shop_id", "event_type", "product_id", "amount", "ts", "valid"),
+         want.select("shop_id", "event_type", "product_id", "amount", "ts", F.lit(True)))
+    places = out.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.countDistinct("offset"), F.count("*")).collect()
+    assert all((low, high) == (0, 2 * (n - 1)) and n == distinct for _, low, high, distinct, n in places)
 
 
 def test_stock_state_equals_batch(spark, source):
     path, n = source
-    out = J.maintain_stock_state(spark, path, settings(spark, n)).latest(spark)
+    s = settings(spark, n)
+    out = J.maintain_stock_state(spark, path, s).latest(spark)
     same(out, inventory.stock_state_maps(spark, path))
+    published = records.decode_stock_state_records(spark, s.topics)
+    assert published.where(~F.col("valid")).isEmpty()
+    same(S.current_maps(published).select("shop_id", "product_state"), out)
 
 
 def test_profit_table_equals_batch(spark, source):
@@ -84,8 +99,11 @@ def test_profit_table_equals_batch(spark, source):
 
 def test_history_equals_replay(spark, source):
     path, n = source
-    out = J.publish_profit_history(spark, path, settings(spark, n)).latest(spark)
+    s = settings(spark, n)
+    out = J.publish_profit_history(spark, path, s).latest(spark)
     same(out, sales.rebuild_profit_history(spark, path))
+    exported = J.export_profit_history(spark, s.topics, s, delete_null_values=True).latest(spark)
+    same(exported.select(*out.columns), out)
 
 
 def test_history_export_equals_batch(spark, source):
@@ -101,6 +119,50 @@ def test_restocks_equal_batch(spark, source):
     same(out.select(*want.columns), want)
 
 
+@pytest.fixture(scope="module")
+def shuffled_picks():
+    """Demand in three files whose picks are not in the order of their times."""
+    out = split_tables(os.path.join(data_root(), "sf0.001"), 3)
+    folder = os.path.join(out, "basket_picks.parquet")
+    table = pq.read_table(folder)
+    order = list(range(table.num_rows))
+    random.Random(3).shuffle(order)
+    for i in range(3):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(table.take(order[i::3]), path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    return out
+
+
+def test_restocks_do_not_depend_on_the_order_of_picks(spark, shuffled_picks):
+    """A long cooldown, so that a pick out of order changes which later ones restock."""
+    s, cooldown = settings(spark, 1), 36 * 3_600_000
+    out = J.restock_stockouts(spark, shuffled_picks, s, cooldown_ms=cooldown).latest(spark)
+    want = inventory.restock_events(inventory.restock_with_cooldown(spark, shuffled_picks, cooldown_ms=cooldown))
+    same(out.select(*want.columns), want)
+    events = S.event_movements(records.decode_stock_event_records(spark, s.topics))
+    assert not events.where(F.col("event_type") == S.REMOVED).isEmpty()
+    units = want.groupBy("shop_id", "product_id").agg(F.sum("amount").cast("bigint"))
+    same(S.stock_by_shop(events).where("stock <> 0").select("shop_id", "product_id", "stock"), units)
+
+
+def test_a_topic_takes_each_batch_once(spark):
+    """Two writers share a topic; a batch that was not finished is written again at the same places."""
+    folder = tempfile.mkdtemp(prefix="shelfstream-topic-")
+    rows = spark.createDataFrame([(f"k{i % 5}" if i % 7 else None, f"v{i}", None, i) for i in range(100)],
+                                 "key STRING, value STRING, timestamp TIMESTAMP, n BIGINT")
+    one, two = (PublishedTopic(folder, "t", writer, 2) for writer in (0, 1))
+    for topic, batch_id in ((one, 0), (two, 0), (one, 1), (one, 1), (two, 1)):
+        topic.publish(rows, batch_id, ["n"], F.floor(F.col("n") / 10))
+    before = spark_rows(T.read_topic(spark, folder, "t"))
+    shutil.rmtree(f"{folder}/positions/t-0/1")
+    one.publish(rows, 1, ["n"], F.floor(F.col("n") / 10))
+    found = T.read_topic(spark, folder, "t")
+    assert spark_rows(found) == before and found.select("partition", "offset").distinct().count() == 400
+    own = two.records(spark, "n BIGINT").orderBy("partition", "offset").collect()
+    assert [r.n for r in own if r.partition == own[0].partition] == 2 * sorted({r.n for r in own if r.partition == own[0].partition})
+
+
 def test_restart_changes_nothing(spark):
     path = split_tables(os.path.join(data_root(), "sf0.001"), 3)
     s = settings(spark, 1)
@@ -189,6 +251,6 @@ def test_missing_table_is_an_error(spark):
 
 def test_history_table_takes_any_64_bit_time(spark):
     table = J.stored_history_table(settings(spark, None).root)
-    rows = spark.createDataFrame([("a", "1", "A", 1, Decimal(1), 2**63 - 2, 2**63 - 1, 0, 0)], J.STORED_HISTORY_DDL)
+    rows = spark.createDataFrame([("a", "1", "A", 1, Decimal(1), 2**63 - 2, 2**63 - 1, 0, 0, False)], J.STORED_HISTORY_DDL)
     table.write(rows, 0)
     assert [(r.day, r.windows) for r in H.profit_by_day(table.latest(spark)).collect()] == [(None, 1)]
