@@ -103,7 +103,10 @@ STOCK_STATE_SPEC = RecordSpec(
 )
 
 
-def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool = True) -> DataFrame:
+RECORD = ("record_key", "record_value")
+
+
+def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool, whole: bool) -> DataFrame:
     if mode not in ("quarantine", "strict"):
         raise ValueError(f"mode must be 'quarantine' or 'strict', not {mode!r}")
     keep_last_duplicate_keys(records.sparkSession)
@@ -120,7 +123,7 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool = True
         source, value = records, F.col("value")
     df = source.select(
         "partition", "offset", F.col("timestamp").alias("ts"),
-        key.alias("_key"), value.isNull().alias("_null"),
+        key.alias("_key"), value.isNull().alias("_null"), *([F.col("key").alias("_k"), value.alias("_v")] if whole else []),
         J.value_text(value).alias("_text"))
     # Parsed once into a column of its own, so every check reads the same value.
     df = df.withColumn("_values", J.wrapped_values(F.col("_text")))
@@ -155,6 +158,8 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool = True
     if spec.null_meaning:
         cols.append(F.col("_null").alias(spec.null_meaning))
     cols += [F.col("valid"), F.col("reason")]
+    if whole:
+        cols += [F.when(~F.col("valid"), F.col(raw_col)).alias(name) for raw_col, name in zip(("_k", "_v"), RECORD)]
     out = df.select(*cols)
     # Inlining a one-row array is a barrier in the plan: later filters on the
     # decoded columns (a validity flag, or the non-empty check Spark infers for
@@ -170,29 +175,32 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool = True
     return out
 
 
-def decode_purchases(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
+def decode_purchases(records: DataFrame, mode: str = "quarantine", dedupe: bool = True,
+                     whole: bool = False) -> DataFrame:
     """Purchases: `partition, offset, ts, shop_id, shop_field, products, valid, reason`.
 
     `shop_id` is the record key (null for a null key); `shop_field` is the
     value's `shopId`, kept as given.  Zero or negative units, empty baskets
     and unknown product ids are valid.
     """
-    out = _decode(records, PURCHASE_SPEC, mode, dedupe)
-    return out.select("partition", "offset", "ts", "shop_id", "shop_field", "products", "valid", "reason")
+    out = _decode(records, PURCHASE_SPEC, mode, dedupe, whole)
+    return out.select("partition", "offset", "ts", "shop_id", "shop_field", "products", "valid", "reason", *(RECORD if whole else ()))
 
 
-def decode_stock_events(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
+def decode_stock_events(records: DataFrame, mode: str = "quarantine", dedupe: bool = True,
+                        whole: bool = False) -> DataFrame:
     """Stock movements: `partition, offset, ts, shop_id, event_type, product_id, amount, valid, reason`.
 
     The event type must be exactly `ITEM_ADDED` or `ITEM_REMOVED`.  Negative
     amounts, unknown products and null keys are valid here.
     """
-    out = _decode(records, STOCK_EVENT_SPEC, mode, dedupe)
+    out = _decode(records, STOCK_EVENT_SPEC, mode, dedupe, whole)
     return out.select("partition", "offset", "ts", "shop_id", "event_type", "product_id",
-                      "amount", "valid", "reason")
+                      "amount", "valid", "reason", *(RECORD if whole else ()))
 
 
-def decode_catalog(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
+def decode_catalog(records: DataFrame, mode: str = "quarantine", dedupe: bool = True,
+                   whole: bool = False) -> DataFrame:
     """Catalog versions and deletions.
 
     Columns `partition, offset, ts, product_id, product_name, buying_price,
@@ -201,28 +209,30 @@ def decode_catalog(records: DataFrame, mode: str = "quarantine", dedupe: bool =
     digits, or written as a string, is `bad_type`.  An `id` that differs
     from the key is `bad_value`.  Negative margins are valid.
     """
-    out = _decode(records, CATALOG_SPEC, mode, dedupe)
+    out = _decode(records, CATALOG_SPEC, mode, dedupe, whole)
     return out.select("partition", "offset", "ts", "product_id", "product_name", "buying_price",
-                      "selling_price", "is_deletion", "valid", "reason")
+                      "selling_price", "is_deletion", "valid", "reason", *(RECORD if whole else ()))
 
 
-def decode_history(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
+def decode_history(records: DataFrame, mode: str = "quarantine", dedupe: bool = True,
+                   whole: bool = False) -> DataFrame:
     """Profit-history updates fit for the relational history table.
 
     Columns `partition, offset, ts, id, product_id, product_name, amount_sold,
     profit, time_from, time_to, valid, reason`.  Strings longer than 128
     characters or an `id` that differs from the key are `bad_value`.
     """
-    out = _decode(records, HISTORY_SPEC, mode, dedupe)
+    out = _decode(records, HISTORY_SPEC, mode, dedupe, whole)
     return out.select("partition", "offset", "ts", "id", "product_id", "product_name", "amount_sold",
-                      "profit", "time_from", "time_to", "valid", "reason")
+                      "profit", "time_from", "time_to", "valid", "reason", *(RECORD if whole else ()))
 
 
-def decode_stock_state(records: DataFrame, mode: str = "quarantine", dedupe: bool = True) -> DataFrame:
+def decode_stock_state(records: DataFrame, mode: str = "quarantine", dedupe: bool = True,
+                       whole: bool = False) -> DataFrame:
     """Stock-state changelog: `partition, offset, ts, shop_id, product_state, is_tombstone, valid, reason`."""
-    out = _decode(records, STOCK_STATE_SPEC, mode, dedupe)
+    out = _decode(records, STOCK_STATE_SPEC, mode, dedupe, whole)
     return out.select("partition", "offset", "ts", "shop_id", "product_state", "is_tombstone",
-                      "valid", "reason")
+                      "valid", "reason", *(RECORD if whole else ()))
 
 
 def rejected(decoded: DataFrame) -> DataFrame:

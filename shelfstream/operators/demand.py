@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.scans import block_scan, time_block
+from shelfstream.operators.scans import block_scan, computed_once, time_block
 from shelfstream.operators.stock import state_changes
 from shelfstream.session import work_dir
 
@@ -39,7 +39,7 @@ def with_available(picks: DataFrame, decoded_state: DataFrame,
 
     Picks with a null shop get 0.
     """
-    changes = state_changes(decoded_state)
+    changes = computed_once(state_changes(decoded_state))
     maps = changes.select(
         "shop_id", F.col("ts").alias("_t"), F.lit(0).alias("_kind"),
         F.col("offset").alias("_o1"), F.col("partition").cast("bigint").alias("_o2"),

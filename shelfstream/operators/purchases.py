@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.scans import block_scan, offset_block, time_block
+from shelfstream.operators.scans import block_scan, computed_once, offset_block, time_block
 
 WINDOW_MS = 5_000
 GRACE_MS = 5_000
@@ -87,7 +87,7 @@ def with_stream_time(baskets: DataFrame, block_size: int = STREAM_TIME_BLOCK) ->
     baskets do not move stream time.  The running maximum is scanned per
     topic partition in blocks of `block_size` offsets (see `scans`).
     """
-    b = (baskets.withColumn("_block", offset_block("offset", block_size))
+    b = (computed_once(baskets).withColumn("_block", offset_block("offset", block_size))
          .withColumn("_moves", F.when(F.size("products") > 0, F.unix_micros("ts"))))
     b = block_scan(b, ["partition"], "_block", ["offset"], "_moves", "_st", kind="max")
     return b.withColumn("stream_time", F.timestamp_micros("_st")).drop("_block", "_moves", "_st")
@@ -121,7 +121,7 @@ def running_units(lines: DataFrame, bucket_ms: int = RUNNING_BUCKET_MS) -> DataF
 
     Order per product: timestamp, partition, offset.
     """
-    l = lines.withColumn("_block", time_block("ts", bucket_ms))
+    l = computed_once(lines).withColumn("_block", time_block("ts", bucket_ms))
     out = block_scan(l, ["product_id"], "_block", ["ts", "source_partition", "source_offset"],
                      "amount", "amount_sold", kind="sum")
     return out.withColumn("amount_sold", F.col("amount_sold").cast("bigint")).drop("_block")
@@ -132,7 +132,7 @@ def running_units_in_window(lines: DataFrame, size_ms: int = WINDOW_MS) -> DataF
 
     These are the totals a window changelog carries after each line.
     """
-    l = with_window(lines, size_ms).withColumn("_block", time_block("ts", 1000))
+    l = with_window(computed_once(lines), size_ms).withColumn("_block", time_block("ts", 1000))
     out = block_scan(l, ["product_id", "time_from"], "_block",
                      ["ts", "source_partition", "source_offset"], "amount", "amount_sold", kind="sum")
     return out.withColumn("amount_sold", F.col("amount_sold").cast("bigint")).drop("_block")

@@ -13,6 +13,9 @@ bucket or an offset range):
 
 The block column must be monotone in the order: every row of an earlier block
 comes before every row of a later block.
+
+Steps 1 and 2 each read the input.  Where that is costly to compute, such as
+decoded records, `computed_once` writes its narrow typed rows first.
 """
 
 from __future__ import annotations
@@ -22,10 +25,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstream.session import work_dir
+
 _CARRY = "_scan_carry"
 _LOCAL = "_scan_local"
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The rows of `df`, computed now and kept in the session's checkpoint folder."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.functions.time import utc_instant
-from shelfstream.operators.scans import block_scan, time_block
+from shelfstream.operators.scans import block_scan, computed_once, time_block
 
 ADDED = "ITEM_ADDED"
 REMOVED = "ITEM_REMOVED"
@@ -72,7 +72,7 @@ def running_stock(movements: DataFrame, bucket_ms: int = RUNNING_BUCKET_MS) -> D
     then partition and offset.  Columns `source, source_partition,
     source_offset, shop_id, product_id, ts, delta, stock`.
     """
-    m = (movements.withColumn("delta", signed_delta(F.col("event_type"), F.col("amount")))
+    m = (computed_once(movements).withColumn("delta", signed_delta(F.col("event_type"), F.col("amount")))
          .withColumn("_type_rank", F.when(F.col("event_type") == F.lit(ADDED), 0).otherwise(1))
          .withColumn("_source_rank", F.when(F.col("source") == F.lit("stock_event"), 0).otherwise(1))
          .withColumn("_block", time_block("ts", bucket_ms)))

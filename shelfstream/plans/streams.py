@@ -9,6 +9,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,14 @@ def _settings(spark: SparkSession, label: str) -> J.StreamSettings:
     return J.StreamSettings(root=run_dir(spark, label))
 
 
+def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected record of the five topics as it was, with the reason, for repair and replay."""
+    tables = J.quarantine_rejected_records(spark, data_dir, _settings(spark, "quarantine"))
+    found = [table.latest(spark) for table in tables.values()]
+    return reduce(DataFrame.unionByName, found).select(
+        F.col("topic").alias("table_name"), "partition", "offset", "ts", "key", "value", "reason")
+
+
 def generate_stock_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock removals appended for every basket entry, as the stock-events topic holds them."""
     topic = J.generate_stock_events(spark, data_dir, _settings(spark, "generate_stock_events"))

@@ -32,7 +32,8 @@ from shelfstream.sources import topics as T
 from shelfstream.streaming.published import PublishedTopic, kept
 from shelfstream.streaming.sinks import KeyedTable, run_available_now, utc_day
 
-QUARANTINE_DDL = "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, reason STRING"
+QUARANTINE_DDL = ("topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, key BINARY, value BINARY, "
+                  "reason STRING")
 
 
 def _records(spark: SparkSession, data_dir: str, topic: str, max_files: int | None) -> DataFrame:
@@ -46,7 +47,8 @@ def _quarantine(root: str, query: str) -> KeyedTable:
 
 
 def _write_rejects(table: KeyedTable, topic: str, decoded: DataFrame, batch_id: int) -> None:
-    rejects = D.rejected(decoded).select(F.lit(topic).alias("topic"), "partition", "offset", "ts", "reason")
+    rejects = D.rejected(decoded).select(F.lit(topic).alias("topic"), "partition", "offset", "ts",
+                                         F.col("record_key").alias("key"), F.col("record_value").alias("value"), "reason")
     table.write(rejects, batch_id)
 
 
@@ -68,6 +70,22 @@ class StreamSettings:
         return f"{self.root}/topics"
 
 
+# --- rejected records ---------------------------------------------------------------------
+
+def quarantine_rejected_records(spark: SparkSession, data_dir: str, settings: StreamSettings) -> dict[str, KeyedTable]:
+    """Keep every rejected record of the topics whole, with its reason, in a table for each topic."""
+    tables = {}
+    for topic, decode in D.DECODERS.items():
+        table = tables[topic] = _quarantine(settings.root, f"records_{topic}")
+
+        def batch(df: DataFrame, batch_id: int, topic=topic, decode=decode, table=table) -> None:
+            _write_rejects(table, topic, decode(df, dedupe=False, whole=True), batch_id)
+
+        stream = _records(spark, data_dir, topic, settings.max_files_per_trigger)
+        run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint(f"records_{topic}"), settings.trigger)
+    return tables
+
+
 # --- removals from baskets ------------------------------------------------------------
 
 REMOVALS_DDL = ("source_partition INT, source_offset BIGINT, shop_id STRING, event_type STRING, "
@@ -93,7 +111,7 @@ def generate_stock_events(spark: SparkSession, data_dir: str, settings: StreamSe
     out, quarantine = stock_events_topic(settings, "purchases"), _quarantine(settings.root, "stock_events")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with kept(D.decode_purchases(df, dedupe=False)) as decoded:
+        with kept(D.decode_purchases(df, dedupe=False, whole=True)) as decoded:
             removals = S.removals(P.purchase_lines(decoded)).withColumnRenamed("ts", "timestamp")
             out.publish(removals.withColumn("key", F.col("shop_id")).withColumn("value", _stock_event(F.col("event_type"))),
                         batch_id, ["source_offset", "source_partition", "product_id"], offset_block("source_offset", OFFSETS_PER_BLOCK))
@@ -163,7 +181,8 @@ def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSet
             _write_rejects(quarantine, topic, df, batch_id)
         return write
 
-    for topic, decoded in ((T.STOCK_EVENTS, events), (T.PURCHASES, purchases)):
+    for topic in (T.STOCK_EVENTS, T.PURCHASES):
+        decoded = D.DECODERS[topic](_records(spark, data_dir, topic, settings.max_files_per_trigger), dedupe=False, whole=True)
         run_available_now(D.rejected(decoded).writeStream.foreachBatch(rejects(topic)),
                           settings.checkpoint(f"quarantine_{topic}"), settings.trigger)
     return maps
@@ -196,7 +215,7 @@ def _follow_catalog(df: DataFrame, batch_id: int, settings: StreamSettings, job:
     time from which this batch changed a product's versions.
     """
     table = catalog_changes_table(settings.root, job, settings.snapshot_every)
-    with kept(D.decode_catalog(df.where(F.col("topic") == T.CATALOG), dedupe=False)) as decoded:
+    with kept(D.decode_catalog(df.where(F.col("topic") == T.CATALOG), dedupe=False, whole=True)) as decoded:
         table.write(decoded.where(F.col("valid")), batch_id)
         _write_rejects(_quarantine(settings.root, f"{job}_catalog"), T.CATALOG, decoded, batch_id)
     known = table.rows(df.sparkSession, before_batch=batch_id + 1)
@@ -247,7 +266,7 @@ def maintain_profit_table(spark: SparkSession, data_dir: str, settings: StreamSe
                 F.col("product_name").isNull().alias("deleted")), batch_id)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with kept(df), kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False)) as purchases:
+        with kept(df), kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False, whole=True)) as purchases:
             price(df, purchases, batch_id)
 
     stream = _sales_and_catalog(spark, data_dir, settings.max_files_per_trigger)
@@ -341,7 +360,7 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
                           batch_id, ["time_from", "key"], F.floor(F.col("time_from") / size_ms / 100))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with kept(df), kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False)) as decoded:
+        with kept(df), kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False, whole=True)) as decoded:
             update(df, decoded, batch_id)
 
     stream = _sales_and_catalog(spark, data_dir, settings.max_files_per_trigger)
@@ -375,7 +394,7 @@ def export_profit_history(spark: SparkSession, data_dir: str, settings: StreamSe
     out, quarantine = stored_history_table(settings.root), _quarantine(settings.root, "history_export")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = D.decode_history(df, dedupe=False)
+        decoded = D.decode_history(df, dedupe=False, whole=True)
         _write_rejects(quarantine, T.HISTORY, decoded, batch_id)
         deleted = F.lit(delete_null_values) & (F.col("reason").eqNullSafe("null_value"))
         # A deletion names its window, and so the day that holds the row, only in the id.
@@ -411,7 +430,7 @@ def follow_stock_state(spark: SparkSession, data_dir: str, settings: StreamSetti
     out, quarantine = state_changes_table(settings.root), _quarantine(settings.root, "stock_state_changes")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = D.decode_stock_state(df, dedupe=False)
+        decoded = D.decode_stock_state(df, dedupe=False, whole=True)
         out.write(decoded.where(F.col("valid")), batch_id)
         _write_rejects(quarantine, T.STOCK_STATE, decoded, batch_id)
 

@@ -8,10 +8,12 @@ import shutil
 import tempfile
 from dataclasses import replace
 from decimal import Decimal
+from functools import reduce
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators import history as H
@@ -81,6 +83,18 @@ def test_removals_equal_batch(spark, source):
     assert all((low, high) == (0, 2 * (n - 1)) and n == distinct for _, low, high, distinct, n in places)
 
 
+def test_rejected_records_are_kept_whole(spark, source):
+    path, n = source
+    tables = J.quarantine_rejected_records(spark, path, settings(spark, n))
+    found = [t.latest(spark) for t in tables.values()]
+    for (topic, _), rows in zip(tables.items(), found):
+        given = T.distinct_records(T.read_topic(spark, path, topic)).withColumnRenamed("timestamp", "ts")
+        columns = ["partition", "offset", "ts", "key", "value"]
+        assert rows.select(*columns).exceptAll(given.select(*columns)).isEmpty()
+    counts = reduce(DataFrame.unionByName, found).groupBy(F.col("topic").alias("table_name"), "reason").agg(F.count("*").alias("records"))
+    same(counts, records.quarantine_summary(spark, path))
+
+
 def test_stock_state_equals_batch(spark, source):
     path, n = source
     s = settings(spark, n)
