@@ -15,7 +15,9 @@
 4. A logistic curve over the evidence, fitted to the labelled documents, gives the score.
 
 Labels are learned from at most `MOST_LABELS` rows, those with the smallest hashes
-of their ids.  Every document is scored on its whole text.
+of their ids.  All words that tell the labels apart in these texts have a weight and
+are sent to the tasks, so their number grows with this sample, not with the documents.
+Every document is scored on its whole text.
 
 Defined results: null and empty texts have no evidence and get the lowest score;
 without labels of both kinds every score is 0; labels that are null are not used;
@@ -36,7 +38,6 @@ from shelfstream.llm import text as W
 from shelfstream.llm.storage import stored
 
 MOST_LABELS = 400_000
-MOST_WORDS = 200_000
 STEM_CHARACTERS = 5
 LEAST_SEEN = 10
 PRIOR_WORDS = 1_000.0       # weight of the prior, in words
@@ -134,7 +135,7 @@ def fit_lexicon(docs: DataFrame, labels: dict[str, np.ndarray]) -> Lexicon:
     words = counts.where(seen).select("word", "stem", ((F.col("clean") + prior) / (clean + PRIOR_WORDS)).alias("share"), weight.alias("weight"), z.alias("z"))
     plain = words.where(~telling).join(stems.select(F.col("word").alias("stem"), F.col("z").alias("stem_z")), "stem")
     kept = words.where(telling).drop("stem").union(stems).union(plain.select("word", F.lit(0.0), F.lit(0.0), "stem_z"))
-    rows = kept.orderBy(F.desc(F.abs("z")), "word").limit(MOST_WORDS).toPandas()
+    rows = kept.toPandas()
     hashes, weights = rows["word"].to_numpy(np.int64).view(np.uint64), rows["weight"].to_numpy(np.float64)
     share = rows["share"].to_numpy()
     low, high = 1e-3, 20.0

@@ -5,6 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from shelfstream.llm import toxicity as X
 
 
@@ -67,3 +70,10 @@ def test_whole_words_and_scripts_without_blanks(spark):
     for chinese in (False, True):
         held = [(r.score >= X.THRESHOLD, r.id % 4 == 0) for r in rows if r.id % 3 == 0 and (r.id % 8 >= 4) == chinese]
         assert sum(a == b for a, b in held) >= 0.97 * len(held)
+
+
+def test_every_telling_word_has_a_weight(spark):
+    words = lambda letter: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(150_000)), lambda n: F.concat(F.lit(letter), n)), " ")
+    docs = spark.range(100).select("id", F.when(F.col("id") < 50, words("x")).otherwise(words("y")).alias("text")).repartition(8)
+    lexicon = X.fit_lexicon(docs, {"id": np.arange(100), "label": (np.arange(100) < 50).astype(int)})
+    assert len(lexicon.hashes) >= 300_000
