@@ -23,7 +23,7 @@ tombstone) mark such rows valid with `is_deletion` / `is_tombstone`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -215,14 +215,18 @@ def decode_catalog(records: DataFrame, mode: str = "quarantine", dedupe: bool =
 
 
 def decode_history(records: DataFrame, mode: str = "quarantine", dedupe: bool = True,
-                   whole: bool = False) -> DataFrame:
+                   whole: bool = False, long_units: bool = False) -> DataFrame:
     """Profit-history updates fit for the relational history table.
 
     Columns `partition, offset, ts, id, product_id, product_name, amount_sold,
     profit, time_from, time_to, valid, reason`.  Strings longer than 128
-    characters or an `id` that differs from the key are `bad_value`.
+    characters or an `id` that differs from the key are `bad_value`.  Units fit
+    32 bits, or 64 with `long_units`.
     """
-    out = _decode(records, HISTORY_SPEC, mode, dedupe, whole)
+    spec = HISTORY_SPEC
+    if long_units:
+        spec = replace(spec, fields=tuple((n, "int64" if c == "amount_sold" else kind, c) for n, kind, c in spec.fields))
+    out = _decode(records, spec, mode, dedupe, whole)
     return out.select("partition", "offset", "ts", "id", "product_id", "product_name", "amount_sold",
                       "profit", "time_from", "time_to", "valid", "reason", *(RECORD if whole else ()))
 

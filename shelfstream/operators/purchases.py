@@ -14,7 +14,7 @@ partition at or before the line's offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.operators.scans import block_scan, computed_once, offset_block, time_block
@@ -73,6 +73,26 @@ def units_by_window(lines: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
             .agg(F.sum("amount").cast("bigint").alias("amount_sold")))
 
 
+def bought_together(decoded: DataFrame, best: int = 10) -> DataFrame:
+    """Each product's `best` companions: the products found in most of its baskets.
+
+    Columns `product_id, rank, companion_id, baskets_together, confidence`, the last
+    being the share of the product's baskets that hold the companion too.  Pairs are
+    formed inside a basket, so no products are joined; a pair is counted once for both.
+    """
+    baskets = valid_baskets(decoded).select(F.array_sort(F.map_keys("products")).alias("ids"))
+    pairs = (baskets.select("ids", F.posexplode("ids").alias("at", "one"))
+             .select("one", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("two"))
+             .groupBy("one", "two").agg(F.count(F.lit(1)).alias("baskets_together")))
+    pair = lambda a, b: F.struct(F.col(a).alias("product_id"), F.col(b).alias("companion_id"))
+    both = pairs.select(F.inline(F.array(pair("one", "two"), pair("two", "one"))), "baskets_together")
+    order = Window.partitionBy("product_id").orderBy(F.desc("baskets_together"), "companion_id")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    sold = baskets.select(F.explode("ids").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    return ranked.join(sold, "product_id").select(
+        "product_id", "rank", "companion_id", "baskets_together", (F.col("baskets_together") / F.col("baskets")).alias("confidence"))
+
+
 def units_by_shop_product(lines: DataFrame) -> DataFrame:
     """`shop_id, product_id, baskets, units` for keyed baskets: the removals each shop receives."""
     return (lines.where(F.col("shop_id").isNotNull())

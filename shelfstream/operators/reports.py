@@ -41,6 +41,20 @@ def profit_range_report(current: DataFrame, stored: DataFrame, from_ms: int, to_
     return out.withColumn("profit", F.col("profit").cast("decimal(36,4)"))
 
 
+def retail_overview(current: DataFrame, profit_rows: DataFrame, stored: DataFrame, levels: DataFrame) -> DataFrame:
+    """All-time profit, profit of the stored windows and stock by shop of every current product.
+
+    Columns `position, product_id, product_name, profit, history_profit, stock`.
+    """
+    history = stored.groupBy("product_id").agg(F.sum("profit").cast("decimal(38,4)").alias("history_profit"))
+    entries = F.array_sort(F.collect_list(F.struct("shop_id", "stock")))
+    stock = levels.groupBy("product_id").agg(F.map_from_entries(entries).alias("stock"))
+    rows = profit_report(current, profit_rows).join(history, "product_id", "left").join(stock, "product_id", "left")
+    return rows.select("position", "product_id", "product_name", "profit",
+                       F.coalesce("history_profit", F.lit(0).cast("decimal(38,4)")).alias("history_profit"),
+                       F.coalesce("stock", F.create_map().cast("map<string,bigint>")).alias("stock"))
+
+
 def shop_stock_report(current: DataFrame, current_maps: DataFrame, shop_id: str) -> DataFrame:
     """`position, product_id, product_name, stock` for one shop, 0 where it has no level.
 

@@ -332,6 +332,15 @@ SELECT source_partition, source_offset, shop_id, product_id, amount, ts FROM lin
 UNITS_BY_PRODUCT = _with(*_PURCHASES) + """
 SELECT product_id, CAST(sum(amount) AS BIGINT) AS amount_sold FROM lines GROUP BY product_id"""
 
+FREQUENTLY_BOUGHT_TOGETHER = _with(*_PURCHASES) + """,
+sold AS (SELECT product_id, count(*) AS baskets FROM lines GROUP BY product_id),
+pairs AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS baskets_together
+          FROM lines a JOIN lines b USING (source_partition, source_offset)
+          WHERE a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY baskets_together DESC, companion_id) AS rank,
+       companion_id, baskets_together, baskets_together / baskets AS confidence
+FROM pairs JOIN sold USING (product_id) QUALIFY rank <= 10"""
+
 UNITS_BY_SHOP_PRODUCT = _with(*_PURCHASES) + """
 SELECT shop_id, product_id, count(*) AS baskets, CAST(sum(amount) AS BIGINT) AS units
 FROM lines WHERE shop_id IS NOT NULL GROUP BY shop_id, product_id"""

@@ -59,6 +59,11 @@ def profit_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.profit_by_product(I.lines(spark, data_dir), I.current_catalog(spark, data_dir))
 
 
+def frequently_bought_together(spark: SparkSession, data_dir: str, best: int = 10) -> DataFrame:
+    """For each product, the products most often found in the same basket."""
+    return P.bought_together(I.purchases(spark, data_dir), best)
+
+
 def unknown_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of product ids with no current catalog version."""
     return R.unknown_product_units(I.lines(spark, data_dir), I.current_catalog(spark, data_dir))

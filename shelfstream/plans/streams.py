@@ -9,11 +9,14 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstream.operators import reports as R
+from shelfstream.plans import inputs as I
 from shelfstream.session import run_dir
 from shelfstream.streaming import jobs as J
 
@@ -30,6 +33,26 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("topic").alias("table_name"), "partition", "offset", "ts", "key", "value", "reason")
 
 
+def run_retail_flow(spark: SparkSession, data_dir: str, settings: J.StreamSettings | None = None) -> DataFrame:
+    """Profit and stock of every current product, from jobs that read what the others publish.
+
+    Basket removals and recorded movements go to one stock-events topic, which alone
+    gives the stock; window profits go to the history topic and from there into the
+    history table.  With the same `settings`, a later run goes on where this one stopped.
+    """
+    s = settings or _settings(spark, "retail_flow")
+    J.generate_stock_events(spark, data_dir, s)
+    J.forward_stock_events(spark, data_dir, s)
+    # What the jobs publish lies in many small files, which a limit for the given topics does not fit.
+    reader = replace(s, max_files_per_trigger=None)
+    J.maintain_stock_state(spark, s.topics, reader, with_purchases=False)
+    profit = J.maintain_profit_table(spark, data_dir, s)
+    J.publish_profit_history(spark, data_dir, s)
+    history = J.export_profit_history(spark, s.topics, reader, published=True)
+    return R.retail_overview(I.current_catalog(spark, data_dir), profit.latest(spark), history.latest(spark),
+                             J.levels_table(s.root).latest(spark))
+
+
 def generate_stock_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock removals appended for every basket entry, as the stock-events topic holds them."""
     topic = J.generate_stock_events(spark, data_dir, _settings(spark, "generate_stock_events"))

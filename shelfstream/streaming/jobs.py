@@ -90,7 +90,7 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str, settings: St
 
 REMOVALS_DDL = ("source_partition INT, source_offset BIGINT, shop_id STRING, event_type STRING, "
                 "product_id STRING, amount INT")
-STOCK_EVENT_WRITERS = ("purchases", "restocks")
+STOCK_EVENT_WRITERS = ("purchases", "restocks", "recorded")
 OFFSETS_PER_BLOCK = 100_000
 
 
@@ -123,6 +123,20 @@ def generate_stock_events(spark: SparkSession, data_dir: str, settings: StreamSe
     return out
 
 
+def forward_stock_events(spark: SparkSession, data_dir: str, settings: StreamSettings) -> PublishedTopic:
+    """Pass recorded restocks and adjustments on to the published topic, so that it holds all movements."""
+    out = stock_events_topic(settings, "recorded")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        out.publish(df.select("key", "value", "timestamp", F.col("partition").alias("source_partition"),
+                              F.col("offset").alias("source_offset")),
+                    batch_id, ["source_offset", "source_partition"], offset_block("source_offset", OFFSETS_PER_BLOCK))
+
+    stream = _records(spark, data_dir, T.STOCK_EVENTS, settings.max_files_per_trigger)
+    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("recorded_events"), settings.trigger)
+    return out
+
+
 # --- stock levels and published maps ----------------------------------------------------
 
 LEVELS_DDL = "shop_id STRING, product_id STRING, stock BIGINT"
@@ -139,23 +153,27 @@ def stock_state_table(root: str, snapshot_every: int | None = None) -> KeyedTabl
     return KeyedTable(f"{root}/stock_state", STATE_DDL, ("shop_id",), snapshot_every=snapshot_every)
 
 
-def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSettings) -> KeyedTable:
+def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSettings,
+                         with_purchases: bool = True) -> KeyedTable:
     """Stock per shop and product from restocks, adjustments and basket removals.
 
     Levels are a streaming sum in update mode (one row per changed shop and
     product, carrying the full new level).  Each batch upserts the levels and
     builds the whole maps of the shops that moved from the stored levels,
     because the batch holds only some of their products.  Maps that differ from
-    the last one of their shop are published to the stock-state topic.
+    the last one of their shop are published to the stock-state topic.  Where the
+    stock-events topic already holds the removals, set `with_purchases` to False.
     """
     levels = levels_table(settings.root, settings.snapshot_every)
     maps = stock_state_table(settings.root, settings.snapshot_every)
     topic = PublishedTopic(settings.topics, T.STOCK_STATE)
     events = D.decode_stock_events(_records(spark, data_dir, T.STOCK_EVENTS, settings.max_files_per_trigger),
                                    dedupe=False)
-    purchases = D.decode_purchases(_records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger),
-                                   dedupe=False)
-    movements = S.event_movements(events).unionByName(S.purchase_movements(P.purchase_lines(purchases)))
+    movements = S.event_movements(events)
+    if with_purchases:
+        purchases = D.decode_purchases(_records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger),
+                                       dedupe=False)
+        movements = movements.unionByName(S.purchase_movements(P.purchase_lines(purchases)))
     sums = (movements.withColumn("delta", S.signed_delta(F.col("event_type"), F.col("amount")))
             .groupBy("shop_id", "product_id").agg(F.sum("delta").cast("bigint").alias("stock"), F.max("ts").alias("moved_at")))
     record = to_json_record(F.col("product_state").alias("productState"))
@@ -181,7 +199,7 @@ def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSet
             _write_rejects(quarantine, topic, df, batch_id)
         return write
 
-    for topic in (T.STOCK_EVENTS, T.PURCHASES):
+    for topic in (T.STOCK_EVENTS, T.PURCHASES) if with_purchases else (T.STOCK_EVENTS,):
         decoded = D.DECODERS[topic](_records(spark, data_dir, topic, settings.max_files_per_trigger), dedupe=False, whole=True)
         run_available_now(D.rejected(decoded).writeStream.foreachBatch(rejects(topic)),
                           settings.checkpoint(f"quarantine_{topic}"), settings.trigger)
@@ -385,18 +403,18 @@ def stored_history_table(root: str) -> KeyedTable:
 
 
 def export_profit_history(spark: SparkSession, data_dir: str, settings: StreamSettings,
-                          delete_null_values: bool = False) -> KeyedTable:
+                          published: bool = False) -> KeyedTable:
     """Copy valid history updates from the history topic into the history table, by id.
 
-    With `delete_null_values`, a record without a value deletes its id, as
-    `publish_profit_history` means it; otherwise it is rejected.
+    A topic that `publish_profit_history` writes is `published`: there a record
+    without a value deletes its id, and units have 64 bits.  Elsewhere both are rejected.
     """
     out, quarantine = stored_history_table(settings.root), _quarantine(settings.root, "history_export")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = D.decode_history(df, dedupe=False, whole=True)
+        decoded = D.decode_history(df, dedupe=False, whole=True, long_units=published)
         _write_rejects(quarantine, T.HISTORY, decoded, batch_id)
-        deleted = F.lit(delete_null_values) & (F.col("reason").eqNullSafe("null_value"))
+        deleted = F.lit(published) & (F.col("reason").eqNullSafe("null_value"))
         # A deletion names its window, and so the day that holds the row, only in the id.
         start = F.coalesce("time_from", F.regexp_extract("id", r"-(-?\d+)--?\d+$", 1).try_cast("bigint"))
         valid = decoded.withColumn("deleted", deleted).where(F.col("valid") | F.col("deleted")).withColumn("time_from", start)

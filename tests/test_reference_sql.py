@@ -23,6 +23,7 @@ CASES = {
     "catalog_price_versions": (records.catalog_price_versions, R.CATALOG_PRICE_VERSIONS),
     "purchase_lines": (sales.purchase_lines, R.PURCHASE_LINES),
     "units_by_product": (sales.units_by_product, R.UNITS_BY_PRODUCT),
+    "frequently_bought_together": (sales.frequently_bought_together, R.FREQUENTLY_BOUGHT_TOGETHER),
     "units_by_shop_product": (sales.units_by_shop_product, R.UNITS_BY_SHOP_PRODUCT),
     "units_by_window": (sales.units_by_window, R.UNITS_BY_WINDOW),
     "profit_by_product": (sales.profit_by_product, R.PROFIT_BY_PRODUCT),

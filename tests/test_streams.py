@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators import history as H
 from shelfstream.operators import stock as S
-from shelfstream.plans import inventory, records, reporting, sales
+from shelfstream.plans import inventory, records, reporting, sales, streams
 from shelfstream.sources import topics as T
 from shelfstream.streaming import jobs as J
 from shelfstream.streaming.published import PublishedTopic
@@ -80,7 +80,23 @@ def test_removals_equal_batch(spark, source):
     same(records.decode_stock_event_records(spark, s.topics).select("shop_id", "event_type", "product_id", "amount", "ts", "valid"),
          want.select("shop_id", "event_type", "product_id", "amount", "ts", F.lit(True)))
     places = out.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.countDistinct("offset"), F.count("*")).collect()
-    assert all((low, high) == (0, 2 * (n - 1)) and n == distinct for _, low, high, distinct, n in places)
+    assert all((low, high) == (0, len(J.STOCK_EVENT_WRITERS) * (n - 1)) and n == distinct for _, low, high, distinct, n in places)
+
+
+def test_the_whole_flow_equals_the_batch_jobs(spark, source):
+    path, n = source
+    out = streams.run_retail_flow(spark, path, settings(spark, n))
+    rows = {r.product_id: r for r in out.collect()}
+    assert [r.product_id for r in sorted(rows.values(), key=lambda r: r.position)] == sorted(
+        r.product_id for r in records.latest_catalog(spark, path).collect())
+    profit = {r.product_id: r.profit for r in sales.profit_as_of_last_sale(spark, path).collect()}
+    history, stock = {}, {}
+    for r in sales.rebuild_profit_history(spark, path).where("char_length(product_name) <= 128").collect():
+        history[r.product_id] = history.get(r.product_id, 0) + r.profit
+    for r in inventory.stock_by_shop(spark, path).collect():
+        stock.setdefault(r.product_id, {})[r.shop_id] = r.stock
+    for i, r in rows.items():
+        assert (r.profit, r.history_profit, r.stock) == (profit.get(i, 0), history.get(i, 0), stock.get(i, {}))
 
 
 def test_rejected_records_are_kept_whole(spark, source):
@@ -116,7 +132,7 @@ def test_history_equals_replay(spark, source):
     s = settings(spark, n)
     out = J.publish_profit_history(spark, path, s).latest(spark)
     same(out, sales.rebuild_profit_history(spark, path))
-    exported = J.export_profit_history(spark, s.topics, s, delete_null_values=True).latest(spark)
+    exported = J.export_profit_history(spark, s.topics, replace(s, max_files_per_trigger=None), published=True).latest(spark)
     same(exported.select(*out.columns), out)
 
 
