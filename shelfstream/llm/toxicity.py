@@ -46,6 +46,7 @@ LEAST_WEIGHT = 1.5
 GAP_COST = 0.02
 K = 0.1
 THRESHOLD = 0.7
+PIECE = 2 << 20             # bytes of text searched at once
 
 
 @dataclass
@@ -104,7 +105,7 @@ def _word_counts(docs: DataFrame, labels: dict[str, np.ndarray]) -> DataFrame:
             marked = label[at[own]]
             for value in (0, 1):
                 part = rows.filter(pa.array(marked == value))
-                for _, text in W.pieces(part, part.column(1)):
+                for _, text in W.pieces(part, part.column(1), PIECE):
                     words, stems = _words(text)
                     doc = np.repeat(np.arange(len(text), dtype=np.uint64), words.counts())
                     once = np.unique(words.hashes ^ W.mix(doc), return_index=True)[1]     # a word counts once in a text
@@ -186,7 +187,7 @@ def find_toxic_passages(docs: DataFrame, lexicon: Lexicon, *, text_col: str = "t
         model = sent.value
         known = np.append(model.hashes, np.uint64(0))
         for batch in batches:
-            for piece, text in W.pieces(batch, batch.column(0).field(text_col)):
+            for piece, text in W.pieces(batch, batch.column(0).field(text_col), PIECE):
                 words, stems = _words(text)
                 at = np.searchsorted(model.hashes, words.hashes)
                 unseen = np.flatnonzero(known[at] != words.hashes)
