@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm import text as W
+from shelfstream.llm.storage import stored
 
 LENGTH = 50
 GRAM = 16
@@ -145,7 +146,8 @@ def _shared_anchors(docs: DataFrame, length: int) -> Broadcast:
 
     rows = docs.mapInArrow(found, "slice bigint, hashes binary, wholes binary").repartition("slice")
     bitmaps = np.zeros((2, 1 << SLICE_BITS, (1 << (SLOT_BITS - SLICE_BITS)) // 8), np.uint8)
-    for number, bits in rows.mapInArrow(mark, "slice bigint, bits binary").toLocalIterator():      # 64 MB at most
+    marked = stored(rows.mapInArrow(mark, "slice bigint, bits binary"), "shared-anchors")
+    for number, bits in marked.toLocalIterator():                  # 64 MB at most
         bitmaps[:, number] = np.frombuffer(bits, np.uint8).reshape(2, -1)
     return docs.sparkSession.sparkContext.broadcast(bitmaps.reshape(2, -1))
 
@@ -222,7 +224,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             pa.array(begin + count + length - 1, pa.int32())], ["id", "key", "start", "stop"])
 
     rows = docs.mapInArrow(deal, ROWS).repartition("part")
-    spans = rows.mapInArrow(settle, "id bigint, key bigint, start int, stop int")
+    spans = stored(rows.mapInArrow(settle, "id bigint, key bigint, start int, stop int"), "repeated-spans")
     return spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 

@@ -6,15 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream.session import run_dir
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write a table to a new folder of the shared work folder and read it back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor, so the shuffle files
+    of the write are deleted as soon as it ends; disks hold those of one step at a time.
     """
-    path = run_dir(df.sparkSession, label)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, label)
+    before = spark.conf.get(RELEASE_SHUFFLES, None)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(RELEASE_SHUFFLES)
+        else:
+            spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
