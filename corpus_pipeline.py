@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.llm import decontamination, line_dedup, ngram_join, packing, toxicity
-from shelfstream.llm.storage import stored
+from shelfstream.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.llm.storage import stored
+from shelfstream.storage import stored
 
 
 def _fingerprint(links: DataFrame) -> tuple:

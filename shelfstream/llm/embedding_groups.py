@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.llm import text as W
 from shelfstream.llm.components import components
-from shelfstream.llm.storage import stored
+from shelfstream.storage import stored
 
 COSINE = 0.98
 BLOCK = 2048

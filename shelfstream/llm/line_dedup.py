@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm import text as W
-from shelfstream.llm.storage import stored
+from shelfstream.storage import stored
 
 LEAST_WORDS = 20
 LONG_LINE = 20

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstream.llm import text as W
-from shelfstream.llm.storage import stored
+from shelfstream.storage import stored
 
 TABLES = 8
 PROBES = 10

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm import text as W
-from shelfstream.llm.storage import stored
+from shelfstream.storage import stored
 
 CONTEXT = 4
 DISCOUNT, STRENGTH = 0.6, 1.0

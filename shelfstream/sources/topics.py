@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 ENVELOPE_DDL = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -48,6 +49,12 @@ def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_DDL).option("recursiveFileLookup", True).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
+    """No rows, known as such when a query is planned, so that joins with it cost nothing."""
+    fields = StructType.fromDDL(ddl).fields
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+
+
 def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A Parquet table, empty while its folder does not exist."""
     try:
@@ -55,7 +62,7 @@ def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], ddl)
+        return empty_table(spark, ddl)
 
 
 def read_picks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Continuous jobs: topics in, keyed tables and topics out, restart-safe.
 
-Every job reads its topics with `readStream`, drops copies of a record (same
-partition and offset) with Spark's stateful deduplication, and hands each
-micro-batch to the same operators the batch jobs use, inside `foreachBatch`.
+Every job reads its topics with `readStream` and hands each micro-batch to the
+same operators the batch jobs use, inside `foreachBatch`.  Copies of a record (same
+partition and offset) count once: those in one micro-batch are grouped, and the places
+of the records read so far are kept in a table, so that later copies are left out.
 Outputs go to `KeyedTable`s, whose per-batch folders make a replayed batch
 change nothing; together with the query checkpoint a stop and restart neither
 loses nor repeats an update.  State that must survive between batches (stream
@@ -15,7 +16,10 @@ example "1 second") to keep it running.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +40,6 @@ QUARANTINE_DDL = ("topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, key
                   "reason STRING")
 
 
-def _records(spark: SparkSession, data_dir: str, topic: str, max_files: int | None) -> DataFrame:
-    """A topic stream with copies of a record removed (exact, kept in the state store)."""
-    return T.stream_topic(spark, data_dir, topic, max_files).dropDuplicates(["partition", "offset"])
-
-
 def _quarantine(root: str, query: str) -> KeyedTable:
     """Rejected records of one query (each query numbers its own batches)."""
     return KeyedTable(f"{root}/quarantine/{query}", QUARANTINE_DDL, ("topic", "partition", "offset"))
@@ -70,19 +69,51 @@ class StreamSettings:
         return f"{self.root}/topics"
 
 
+# --- records of a micro-batch ---------------------------------------------------------------
+
+PLACES_DDL = "partition INT, offset BIGINT"
+
+
+def _run(spark: SparkSession, data_dir: str, settings: StreamSettings, checkpoint: str,
+         batch: Callable[[DataFrame, int], None], *topics: str) -> None:
+    """Follow topics as one stream, so that each micro-batch commits what it read of all of them."""
+    streams = [T.stream_topic(spark, data_dir, topic, settings.max_files_per_trigger).withColumn("topic", F.lit(topic))
+               for topic in topics]
+    run_available_now(reduce(DataFrame.unionByName, streams).writeStream.foreachBatch(batch),
+                      settings.checkpoint(checkpoint), settings.trigger)
+
+
+@contextmanager
+def _new_records(df: DataFrame, topic: str, batch_id: int, settings: StreamSettings, job: str,
+                 read: Callable[[DataFrame], DataFrame] | None = None) -> Iterator[DataFrame]:
+    """One topic's records of a micro-batch, decoded once, without copies in it or of earlier ones.
+
+    `read` takes the place of the topic's decoder; it must leave copies out too.
+    """
+    seen = KeyedTable(f"{settings.root}/records_read/{job}/{topic}", PLACES_DDL, ("partition", "offset"))
+    records = df.where(F.col("topic") == topic)
+    if batch_id > 0:
+        first = records.agg(F.min("offset")).first()[0]      # mostly past all earlier offsets, whose files are then skipped
+        earlier = seen.rows(df.sparkSession, before_batch=batch_id, where=F.col("offset") >= F.lit(first).cast("bigint"))
+        records = records.join(earlier, ["partition", "offset"], "left_anti")
+    with kept(read(records) if read else D.DECODERS[topic](records, whole=True)) as new:
+        seen.write(new, batch_id)
+        yield new
+
+
 # --- rejected records ---------------------------------------------------------------------
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str, settings: StreamSettings) -> dict[str, KeyedTable]:
     """Keep every rejected record of the topics whole, with its reason, in a table for each topic."""
     tables = {}
-    for topic, decode in D.DECODERS.items():
+    for topic in D.DECODERS:
         table = tables[topic] = _quarantine(settings.root, f"records_{topic}")
 
-        def batch(df: DataFrame, batch_id: int, topic=topic, decode=decode, table=table) -> None:
-            _write_rejects(table, topic, decode(df, dedupe=False, whole=True), batch_id)
+        def batch(df: DataFrame, batch_id: int, topic=topic, table=table) -> None:
+            with _new_records(df, topic, batch_id, settings, "records") as decoded:
+                _write_rejects(table, topic, decoded, batch_id)
 
-        stream = _records(spark, data_dir, topic, settings.max_files_per_trigger)
-        run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint(f"records_{topic}"), settings.trigger)
+        _run(spark, data_dir, settings, f"records_{topic}", batch, topic)
     return tables
 
 
@@ -111,15 +142,13 @@ def generate_stock_events(spark: SparkSession, data_dir: str, settings: StreamSe
     out, quarantine = stock_events_topic(settings, "purchases"), _quarantine(settings.root, "stock_events")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with kept(D.decode_purchases(df, dedupe=False, whole=True)) as decoded:
+        with _new_records(df, T.PURCHASES, batch_id, settings, "stock_events") as decoded:
             removals = S.removals(P.purchase_lines(decoded)).withColumnRenamed("ts", "timestamp")
             out.publish(removals.withColumn("key", F.col("shop_id")).withColumn("value", _stock_event(F.col("event_type"))),
                         batch_id, ["source_offset", "source_partition", "product_id"], offset_block("source_offset", OFFSETS_PER_BLOCK))
             _write_rejects(quarantine, T.PURCHASES, decoded, batch_id)
 
-    stream = _records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger)
-    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("stock_events"),
-                      settings.trigger)
+    _run(spark, data_dir, settings, "stock_events", batch, T.PURCHASES)
     return out
 
 
@@ -128,12 +157,12 @@ def forward_stock_events(spark: SparkSession, data_dir: str, settings: StreamSet
     out = stock_events_topic(settings, "recorded")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        out.publish(df.select("key", "value", "timestamp", F.col("partition").alias("source_partition"),
-                              F.col("offset").alias("source_offset")),
-                    batch_id, ["source_offset", "source_partition"], offset_block("source_offset", OFFSETS_PER_BLOCK))
+        with _new_records(df, T.STOCK_EVENTS, batch_id, settings, "recorded_events", T.distinct_records) as new:
+            out.publish(new.select("key", "value", "timestamp", F.col("partition").alias("source_partition"),
+                                   F.col("offset").alias("source_offset")),
+                        batch_id, ["source_offset", "source_partition"], offset_block("source_offset", OFFSETS_PER_BLOCK))
 
-    stream = _records(spark, data_dir, T.STOCK_EVENTS, settings.max_files_per_trigger)
-    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("recorded_events"), settings.trigger)
+    _run(spark, data_dir, settings, "recorded_events", batch, T.STOCK_EVENTS)
     return out
 
 
@@ -157,9 +186,8 @@ def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSet
                          with_purchases: bool = True) -> KeyedTable:
     """Stock per shop and product from restocks, adjustments and basket removals.
 
-    Levels are a streaming sum in update mode (one row per changed shop and
-    product, carrying the full new level).  Each batch upserts the levels and
-    builds the whole maps of the shops that moved from the stored levels,
+    Each batch adds its movements to the stored levels of the products that moved,
+    and builds the whole maps of the shops that moved from the stored levels,
     because the batch holds only some of their products.  Maps that differ from
     the last one of their shop are published to the stock-state topic.  Where the
     stock-events topic already holds the removals, set `with_purchases` to False.
@@ -167,42 +195,31 @@ def maintain_stock_state(spark: SparkSession, data_dir: str, settings: StreamSet
     levels = levels_table(settings.root, settings.snapshot_every)
     maps = stock_state_table(settings.root, settings.snapshot_every)
     topic = PublishedTopic(settings.topics, T.STOCK_STATE)
-    events = D.decode_stock_events(_records(spark, data_dir, T.STOCK_EVENTS, settings.max_files_per_trigger),
-                                   dedupe=False)
-    movements = S.event_movements(events)
-    if with_purchases:
-        purchases = D.decode_purchases(_records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger),
-                                       dedupe=False)
-        movements = movements.unionByName(S.purchase_movements(P.purchase_lines(purchases)))
-    sums = (movements.withColumn("delta", S.signed_delta(F.col("event_type"), F.col("amount")))
-            .groupBy("shop_id", "product_id").agg(F.sum("delta").cast("bigint").alias("stock"), F.max("ts").alias("moved_at")))
+    topics = (T.STOCK_EVENTS, T.PURCHASES) if with_purchases else (T.STOCK_EVENTS,)
     record = to_json_record(F.col("product_state").alias("productState"))
+    moves = {T.STOCK_EVENTS: S.event_movements, T.PURCHASES: lambda decoded: S.purchase_movements(P.purchase_lines(decoded))}
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with kept(df):
-            levels.write(df, batch_id)
-            moved = df.groupBy("shop_id").agg(F.max("moved_at").alias("timestamp"))
-        stored = levels.latest(df.sparkSession, before_batch=batch_id + 1).join(moved, "shop_id", "left_semi")
-        last = maps.latest(df.sparkSession, before_batch=batch_id).select("shop_id", record.alias("last"))
-        now = S.stock_maps(stored).withColumn("value", record).join(last, "shop_id", "left")
-        with kept(now.where(~F.col("value").eqNullSafe(F.col("last"))).join(moved, "shop_id")) as changed:
+        with ExitStack() as open_:
+            decoded = {t: open_.enter_context(_new_records(df, t, batch_id, settings, "stock_state")) for t in topics}
+            for t, rows in decoded.items():
+                _write_rejects(_quarantine(settings.root, f"stock_state_{t}"), t, rows, batch_id)
+            movements = reduce(DataFrame.unionByName, [moves[t](rows) for t, rows in decoded.items()])
+            added = (movements.withColumn("delta", S.signed_delta(F.col("event_type"), F.col("amount")))
+                     .groupBy("shop_id", "product_id").agg(F.sum("delta").alias("stock"), F.max("ts").alias("moved_at")))
+            added = open_.enter_context(kept(added))
+            before = levels.latest(df.sparkSession, before_batch=batch_id).join(added, ["shop_id", "product_id"], "left_semi")
+            levels.write(added.drop("moved_at").unionByName(before).groupBy("shop_id", "product_id")
+                         .agg(F.sum("stock").cast("bigint").alias("stock")), batch_id)
+            moved = added.groupBy("shop_id").agg(F.max("moved_at").alias("timestamp"))
+            stored = levels.latest(df.sparkSession, before_batch=batch_id + 1).join(moved, "shop_id", "left_semi")
+            last = maps.latest(df.sparkSession, before_batch=batch_id).select("shop_id", record.alias("last"))
+            now = S.stock_maps(stored).withColumn("value", record).join(last, "shop_id", "left")
+            changed = open_.enter_context(kept(now.where(~F.col("value").eqNullSafe(F.col("last"))).join(moved, "shop_id")))
             maps.write(changed, batch_id)
             topic.publish(changed.select(F.col("shop_id").alias("key"), "value", "timestamp"), batch_id, ["key"], F.lit(0))
 
-    run_available_now(sums.writeStream.outputMode("update").foreachBatch(batch),
-                      settings.checkpoint("stock_state"), settings.trigger)
-
-    def rejects(topic: str):
-        quarantine = _quarantine(settings.root, f"stock_state_{topic}")
-
-        def write(df: DataFrame, batch_id: int) -> None:
-            _write_rejects(quarantine, topic, df, batch_id)
-        return write
-
-    for topic in (T.STOCK_EVENTS, T.PURCHASES) if with_purchases else (T.STOCK_EVENTS,):
-        decoded = D.DECODERS[topic](_records(spark, data_dir, topic, settings.max_files_per_trigger), dedupe=False, whole=True)
-        run_available_now(D.rejected(decoded).writeStream.foreachBatch(rejects(topic)),
-                          settings.checkpoint(f"quarantine_{topic}"), settings.trigger)
+    _run(spark, data_dir, settings, "stock_state", batch, *topics)
     return maps
 
 
@@ -219,13 +236,6 @@ def catalog_changes_table(root: str, job: str, snapshot_every: int | None = None
                       snapshot_every=snapshot_every)
 
 
-def _sales_and_catalog(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
-    """Both topics as one stream, so that each micro-batch commits its sales and its catalog changes."""
-    sales, catalog = (T.stream_topic(spark, data_dir, topic, max_files).withColumn("topic", F.lit(topic))
-                      for topic in (T.PURCHASES, T.CATALOG))
-    return sales.unionByName(catalog).dropDuplicates(["topic", "partition", "offset"])
-
-
 def _follow_catalog(df: DataFrame, batch_id: int, settings: StreamSettings, job: str) -> tuple[DataFrame, DataFrame]:
     """Store a micro-batch's catalog changes.
 
@@ -233,7 +243,7 @@ def _follow_catalog(df: DataFrame, batch_id: int, settings: StreamSettings, job:
     time from which this batch changed a product's versions.
     """
     table = catalog_changes_table(settings.root, job, settings.snapshot_every)
-    with kept(D.decode_catalog(df.where(F.col("topic") == T.CATALOG), dedupe=False, whole=True)) as decoded:
+    with _new_records(df, T.CATALOG, batch_id, settings, job) as decoded:
         table.write(decoded.where(F.col("valid")), batch_id)
         _write_rejects(_quarantine(settings.root, f"{job}_catalog"), T.CATALOG, decoded, batch_id)
     known = table.rows(df.sparkSession, before_batch=batch_id + 1)
@@ -270,12 +280,16 @@ def maintain_profit_table(spark: SparkSession, data_dir: str, settings: StreamSe
         versions, changed = _follow_catalog(df, batch_id, settings, "profit")
         added = (P.purchase_lines(purchases).groupBy("product_id")
                  .agg(F.sum("amount").cast("bigint").alias("amount_sold"), F.max("ts").alias("last_sale")))
-        before = totals.latest(df.sparkSession, before_batch=batch_id)
+        with kept(added) as added:
+            merge(added, versions, changed, batch_id)
+
+    def merge(added: DataFrame, versions: DataFrame, changed: DataFrame, batch_id: int) -> None:
+        before = totals.latest(added.sparkSession, before_batch=batch_id)
         repriced = before.join(changed, "product_id").where(F.col("changed_at") <= F.col("last_sale"))
         touched = added.select("product_id").union(repriced.select("product_id"))
         merged = (added.unionByName(before.join(touched, "product_id", "left_semi")).groupBy("product_id")
                   .agg(F.sum("amount_sold").cast("bigint").alias("amount_sold"), F.max("last_sale").alias("last_sale")))
-        with kept(merged):
+        with kept(merged) as merged:
             totals.write(merged, batch_id)
             priced = C.with_version_at(merged, versions, "last_sale", "left")
             out.write(priced.select(
@@ -284,11 +298,10 @@ def maintain_profit_table(spark: SparkSession, data_dir: str, settings: StreamSe
                 F.col("product_name").isNull().alias("deleted")), batch_id)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with kept(df), kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False, whole=True)) as purchases:
+        with _new_records(df, T.PURCHASES, batch_id, settings, "profit") as purchases:
             price(df, purchases, batch_id)
 
-    stream = _sales_and_catalog(spark, data_dir, settings.max_files_per_trigger)
-    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("profit"), settings.trigger)
+    _run(spark, data_dir, settings, "profit", batch, T.PURCHASES, T.CATALOG)
     return out
 
 
@@ -341,24 +354,26 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
         late = (F.unix_micros("window_end") + F.lit(grace_ms * 1000)) <= F.unix_micros("stream_time")
         counted = lines.where(~late)
         added = (counted.groupBy("product_id", "time_from", "time_to")
-                 .agg(F.sum("amount").cast("bigint").alias("amount_sold"), F.max("ts").alias("last_line"))
-                 .withColumn("id", R.history_id(F.col("product_id"), F.col("time_from"), F.col("time_to"))))
+                 .agg(F.sum("amount").cast("bigint").alias("amount_sold"), F.max("ts").alias("last_line")))
         # A window's last line precedes its end, so changes reach back one window from their time.
         first_change = changed.agg(F.min(F.unix_millis("changed_at")) - size_ms).first()[0]
-        days = added.agg(F.min("time_from").alias("lo"), F.max("time_from").alias("hi")).first()
+        start = P.window_start_ms(F.col("ts"), size_ms)
+        days = baskets.agg(F.min(start).alias("lo"), F.max(start).alias("hi")).first()
         touched = F.coalesce(F.col("day").between(utc_day(F.lit(days.lo)), utc_day(F.lit(days.hi))), F.lit(False))
         if first_change is not None:
             touched = touched | (F.col("day") >= utc_day(F.lit(first_change)))
         before = windows.latest(s, before_batch=batch_id, where=touched)
         repriced = before.join(changed, "product_id").where(F.col("changed_at") <= F.col("last_line"))
-        before = before.join(added.select("id").union(repriced.select("id")), "id", "left_semi")
-        merged = (added.unionByName(before).groupBy("id", "product_id", "time_from", "time_to")
-                  .agg(F.sum("amount_sold").cast("bigint").alias("amount_sold"), F.max("last_line").alias("last_line")))
-        with kept(merged):
+        window = ["product_id", "time_from", "time_to"]
+        before = before.join(added.select(*window).union(repriced.select(*window)), window, "left_semi")
+        merged = (added.unionByName(before.drop("id")).groupBy(*window)
+                  .agg(F.sum("amount_sold").cast("bigint").alias("amount_sold"), F.max("last_line").alias("last_line"))
+                  .withColumn("id", R.history_id(*map(F.col, window))))
+        with kept(merged) as merged:
             windows.write(merged, batch_id)
             publish(C.with_version_at(merged, versions, "last_line", "left"), batch_id,
                     published.rows(s, before_batch=batch_id, where=touched).select("id").distinct())
-        new_time = moves.groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
+        new_time = baskets.where(F.size("products") > 0).groupBy("partition").agg(F.max("ts").alias("stream_time"))
         stream_time.write(new_time, batch_id)
 
     def publish(priced: DataFrame, batch_id: int, known: DataFrame) -> None:
@@ -378,11 +393,10 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
                           batch_id, ["time_from", "key"], F.floor(F.col("time_from") / size_ms / 100))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        with kept(df), kept(D.decode_purchases(df.where(F.col("topic") == T.PURCHASES), dedupe=False, whole=True)) as decoded:
+        with _new_records(df, T.PURCHASES, batch_id, settings, "history") as decoded:
             update(df, decoded, batch_id)
 
-    stream = _sales_and_catalog(spark, data_dir, settings.max_files_per_trigger)
-    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("history"), settings.trigger)
+    _run(spark, data_dir, settings, "history", batch, T.PURCHASES, T.CATALOG)
     return published
 
 
@@ -412,8 +426,12 @@ def export_profit_history(spark: SparkSession, data_dir: str, settings: StreamSe
     out, quarantine = stored_history_table(settings.root), _quarantine(settings.root, "history_export")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = D.decode_history(df, dedupe=False, whole=True, long_units=published)
-        _write_rejects(quarantine, T.HISTORY, decoded, batch_id)
+        decode = partial(D.decode_history, whole=True, long_units=published)
+        with _new_records(df, T.HISTORY, batch_id, settings, "history_export", decode) as decoded:
+            _write_rejects(quarantine, T.HISTORY, decoded, batch_id)
+            store(decoded, batch_id)
+
+    def store(decoded: DataFrame, batch_id: int) -> None:
         deleted = F.lit(published) & (F.col("reason").eqNullSafe("null_value"))
         # A deletion names its window, and so the day that holds the row, only in the id.
         start = F.coalesce("time_from", F.regexp_extract("id", r"-(-?\d+)--?\d+$", 1).try_cast("bigint"))
@@ -424,9 +442,7 @@ def export_profit_history(spark: SparkSession, data_dir: str, settings: StreamSe
                   .select("id", "r.*").withColumn("amount_sold", F.col("amount_sold").cast("bigint")))
         out.write(latest, batch_id)
 
-    stream = _records(spark, data_dir, T.HISTORY, settings.max_files_per_trigger)
-    run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("history_export"),
-                      settings.trigger)
+    _run(spark, data_dir, settings, "history_export", batch, T.HISTORY)
     return out
 
 
@@ -448,14 +464,13 @@ def follow_stock_state(spark: SparkSession, data_dir: str, settings: StreamSetti
     out, quarantine = state_changes_table(settings.root), _quarantine(settings.root, "stock_state_changes")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = D.decode_stock_state(df, dedupe=False, whole=True)
-        out.write(decoded.where(F.col("valid")), batch_id)
-        _write_rejects(quarantine, T.STOCK_STATE, decoded, batch_id)
+        with _new_records(df, T.STOCK_STATE, batch_id, settings, "stock_state_changes") as decoded:
+            out.write(decoded.where(F.col("valid")), batch_id)
+            _write_rejects(quarantine, T.STOCK_STATE, decoded, batch_id)
 
     # Catch up first, so that a job started with a trigger never meets stock that is not loaded yet.
     for trigger in (None, settings.trigger) if settings.trigger else (None,):
-        stream = _records(spark, data_dir, T.STOCK_STATE, settings.max_files_per_trigger)
-        run_available_now(stream.writeStream.foreachBatch(batch), settings.checkpoint("stock_state_changes"), trigger)
+        _run(spark, data_dir, replace(settings, trigger=trigger), "stock_state_changes", batch, T.STOCK_STATE)
     return out
 
 
@@ -539,8 +554,8 @@ def watermarked_units_by_window(spark: SparkSession, data_dir: str, settings: St
     batches a line can be dropped that the per-partition rule would keep.
     """
     out = watermarked_units_table(settings.root)
-    purchases = D.decode_purchases(_records(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger),
-                                   dedupe=False)
+    records = T.stream_topic(spark, data_dir, T.PURCHASES, settings.max_files_per_trigger)
+    purchases = D.decode_purchases(records.dropDuplicates(["partition", "offset"]), dedupe=False)
     lines = P.purchase_lines(purchases).withWatermark("ts", f"{grace_ms} milliseconds")
     units = (lines.groupBy("product_id", F.window("ts", f"{size_ms} milliseconds").alias("w"))
              .agg(F.sum("amount").cast("bigint").alias("amount_sold"))

@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators.scans import block_scan
+from shelfstream.session import run_dir
 from shelfstream.sources import topics as T
+from shelfstream.storage import delete_folder, stored
 
 ENVELOPE = ("key", "value", "partition", "offset", "timestamp")
 NEXT_DDL = "partition INT, records BIGINT"
@@ -32,12 +34,15 @@ NEXT_DDL = "partition INT, records BIGINT"
 
 @contextmanager
 def kept(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute a DataFrame of one micro-batch once, however many writes use it."""
-    df.persist()
+    """Compute a DataFrame of one micro-batch once, however many writes use it.
+
+    Its rows lie in a folder that is deleted at the end, so read them only inside the block.
+    """
+    path = run_dir(df.sparkSession, "kept")
     try:
-        yield df
+        yield stored(df, "kept", path)
     finally:
-        df.unpersist()
+        delete_folder(df.sparkSession, path)
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,8 @@ class PublishedTopic:
         """Append a micro-batch's records: `key`, `value`, `timestamp` and any further columns.
 
         `order` orders them totally, and `block` cuts that order into ranges.  Further
-        columns are stored beside the envelope, like a broker's record headers.
+        columns are stored beside the envelope, like a broker's record headers.  The
+        records are read several times: pass `kept` ones, or what is cheap to derive from them.
         """
         spark = records.sparkSession
         if not self._counted(spark, batch_id).isEmpty():
@@ -70,20 +76,19 @@ class PublishedTopic:
         before = F.broadcast(self._counted(spark, batch_id - 1))            # one row for each topic partition
         keyed = (records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int"))
                  .withColumn("_one", F.lit(1)).withColumn("_block", block))
-        with kept(keyed):
-            placed = block_scan(keyed, ["partition"], "_block", order, "_one", "_n").join(before, "partition", "left")
-            number = F.coalesce("records", F.lit(0)) + F.col("_n") - 1
-            further = [c for c in records.columns if c not in ENVELOPE]
-            placed.select(
-                F.col("key").cast("binary"), F.col("value").cast("binary"), "partition",
-                (number * self.writers + self.writer).cast("bigint").alias("offset"), "timestamp", *further,
-            ).write.mode("overwrite").parquet(f"{self.path}/{batch_id}")
-            counts = keyed.groupBy("partition").count()
-            total = F.coalesce("records", F.lit(0)) + F.coalesce("count", F.lit(0))
-            (spark.range(self.partitions).select(F.col("id").cast("int").alias("partition"))
-             .join(before, "partition", "left").join(counts, "partition", "left")
-             .select("partition", total.cast("bigint").alias("records")).coalesce(1)
-             .write.mode("overwrite").parquet(f"{self.folder}/positions/{self.name}-{self.writer}/{batch_id}"))
+        placed = block_scan(keyed, ["partition"], "_block", order, "_one", "_n").join(before, "partition", "left")
+        number = F.coalesce("records", F.lit(0)) + F.col("_n") - 1
+        further = [c for c in records.columns if c not in ENVELOPE]
+        placed.select(
+            F.col("key").cast("binary"), F.col("value").cast("binary"), "partition",
+            (number * self.writers + self.writer).cast("bigint").alias("offset"), "timestamp", *further,
+        ).write.mode("overwrite").parquet(f"{self.path}/{batch_id}")
+        counts = keyed.groupBy("partition").count()
+        total = F.coalesce("records", F.lit(0)) + F.coalesce("count", F.lit(0))
+        (spark.range(self.partitions).select(F.col("id").cast("int").alias("partition"))
+         .join(before, "partition", "left").join(counts, "partition", "left")
+         .select("partition", total.cast("bigint").alias("records")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.folder}/positions/{self.name}-{self.writer}/{batch_id}"))
 
     def records(self, spark: SparkSession, further: str = "") -> DataFrame:
         """This job's records, with the further columns that are named."""

@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfstream.sources.topics import empty_table
+
 BATCH_COL = "batch"
 DAY_COL = "day"
 DAY_MS = 86_400_000
@@ -73,7 +75,7 @@ class KeyedTable:
             self._write(snapshot, f"{self.path}.snapshots/upto={batch_id}", keep_batch=True)
 
     def _write(self, df: DataFrame, folder: str, keep_batch: bool = False) -> None:
-        stored = df.sparkSession.createDataFrame([], self.schema).schema
+        stored = T.StructType.fromDDL(self.schema)
         out = df.select(*stored.fieldNames(), *([BATCH_COL] if keep_batch else []))
         if self.day_of:
             c = F.col(self.day_of)
@@ -95,7 +97,7 @@ class KeyedTable:
         """
         ddl = self._ddl()
         if before_batch == 0:
-            df = spark.createDataFrame([], ddl)
+            df = empty_table(spark, ddl)
         else:
             df = spark.read.schema(ddl).parquet(self.path)
         if before_batch is not None:

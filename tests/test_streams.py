@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import shutil
@@ -246,6 +247,31 @@ def test_stock_state_equals_batch_on_odd_tables(spark, odd_split):
     same(out, inventory.stock_state_maps(spark, odd_split))
 
 
+@pytest.fixture(scope="module")
+def sent_twice():
+    """Sales and stock events in two files that hold the same records."""
+    out = split_tables(os.path.join(data_root(), "sf0.001"), 1)
+    for name in ("purchase_records", "stock_event_records"):
+        first, second = (os.path.join(out, f"{name}.parquet", f"part-{i}.parquet") for i in (0, 1))
+        shutil.copyfile(first, second)
+        os.utime(second, (1_700_000_010, 1_700_000_010))
+    return out
+
+
+@pytest.mark.parametrize("job, batch", [
+    (J.publish_profit_history, sales.rebuild_profit_history), (J.maintain_stock_state, inventory.stock_state_maps),
+    (J.generate_stock_events, inventory.generate_stock_events), (J.maintain_profit_table, sales.profit_as_of_last_sale)],
+    ids=lambda job: job.__name__)
+def test_copies_in_a_later_batch_count_once(spark, sent_twice, job, batch):
+    """The places of the records read are a table: no state that is looked up again whenever a batch is read."""
+    s = settings(spark, 1)
+    out, want = job(spark, sent_twice, s), batch(spark, sent_twice)
+    found = (out.records(spark, J.REMOVALS_DDL).withColumnRenamed("timestamp", "ts") if isinstance(out, PublishedTopic)
+             else out.latest(spark))
+    same(found.select(*want.columns), want)
+    assert not glob.glob(f"{s.root}/checkpoints/*/state")
+
+
 @pytest.fixture(scope="module")
 def late_catalog():
     """Sales in three files; the catalog in two, the second read after the first sales."""
