@@ -24,8 +24,9 @@ GRACE_MS = 5_000
 # Offsets per scan block when computing stream time: bounds the rows one task
 # scans in a topic partition (offsets are never reused within a partition).
 STREAM_TIME_BLOCK = 1 << 20
-# Time bucket per scan block for per-product running totals.
-RUNNING_BUCKET_MS = 60_000
+# Time bucket per scan block for per-product running totals: long enough that most blocks
+# hold many lines, as each block adds a row to the scan.
+RUNNING_BUCKET_MS = 6 * 3_600_000
 
 
 def valid_baskets(decoded: DataFrame) -> DataFrame:
@@ -150,9 +151,9 @@ def running_units(lines: DataFrame, bucket_ms: int = RUNNING_BUCKET_MS) -> DataF
 def running_units_in_window(lines: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Add `window_start` and `amount_sold`, the running units within the product's window.
 
-    These are the totals a window changelog carries after each line.
+    These are the totals a window changelog carries after each line.  A group holds one
+    product's lines of `size_ms`, so it needs no further blocks.
     """
-    l = with_window(computed_once(lines), size_ms).withColumn("_block", time_block("ts", 1000))
-    out = block_scan(l, ["product_id", "time_from"], "_block",
-                     ["ts", "source_partition", "source_offset"], "amount", "amount_sold", kind="sum")
-    return out.withColumn("amount_sold", F.col("amount_sold").cast("bigint")).drop("_block")
+    so_far = (Window.partitionBy("product_id", "time_from").orderBy("ts", "source_partition", "source_offset")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return with_window(lines, size_ms).withColumn("amount_sold", F.sum("amount").over(so_far).cast("bigint"))
