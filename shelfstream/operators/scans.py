@@ -6,29 +6,27 @@ rows, that task becomes the whole job.  These helpers run the same scans in
 two levels over contiguous *blocks* of each key's order (for example a time
 bucket or an offset range):
 
-1. a scan inside each `(key, block)`, which bounds every task by the block size;
-2. one summary row per `(key, block)`, scanned over blocks per key (small:
-   one row per block), giving what all earlier blocks contribute;
-3. a join of that carry-in back to the rows on `(key, block)`.
+1. one summary row per `(key, block)`, scanned over blocks per key (small:
+   one row per block), gives what all earlier blocks contribute;
+2. that row goes in front of the block's own rows, and a scan inside each
+   `(key, block)` takes it up, which bounds every task by the block size.
 
 The block column must be monotone in the order: every row of an earlier block
 comes before every row of a later block.
 
-Steps 1 and 2 each read the input.  Where that is costly to compute, such as
+Both steps read the input.  Where that is costly to compute, such as
 decoded records, `computed_once` writes its narrow typed rows first.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.session import work_dir
 
-_CARRY = "_scan_carry"
-_LOCAL = "_scan_local"
+_VALUE = "_scan_value"
+_OWN = "_scan_own"          # false for the row that carries in what earlier blocks give
 
 
 def computed_once(df: DataFrame) -> DataFrame:
@@ -37,10 +35,6 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
-
-
 def _ordered(cols: list[Column | str], descending: bool) -> list[Column]:
     out = []
     for c in cols:
@@ -63,40 +57,26 @@ def block_scan(df: DataFrame, keys: list[str], block: str, order: list[Column |
     """
     if kind not in ("sum", "max", "last"):
         raise ValueError(kind)
-    in_block = (Window.partitionBy(*keys, block).orderBy(*_ordered(order, descending))
+    in_block = (Window.partitionBy(*keys, block).orderBy(_OWN, *_ordered(order, descending))
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier_blocks = (Window.partitionBy(*keys).orderBy(*_ordered([block], descending))
                       .rowsBetween(Window.unboundedPreceding, -1))
     v = F.col(value)
-    if kind == "sum":
-        local, block_value, carry_of = F.sum(v), F.sum(v), F.sum
-    elif kind == "max":
-        local, block_value, carry_of = F.max(v), F.max(v), F.max
-    else:
-        local, carry_of = F.last(v, ignorenulls=True), _last_non_null
-        # Every block gets a summary row (null when it has no value), so rows in
-        # blocks without values still find the carry-in from earlier blocks.
+    if kind == "last":
+        fold = _last_non_null
         order_key = F.when(v.isNotNull(), F.struct(*[F.col(c) if isinstance(c, str) else c for c in order]))
         block_value = F.min_by(v, order_key) if descending else F.max_by(v, order_key)
-    scanned = df.withColumn(_LOCAL, local.over(in_block))
-    # Block summaries aggregate the input directly, combined map-side before
-    # their shuffle; the input is therefore evaluated once per branch.
-    summary = df.groupBy(*keys, block).agg(block_value.alias("_block_value"))
-    carry = carry_of("_block_value").over(earlier_blocks)
-    # Carry-table keys are renamed so the join is not a self-join on shared columns.
-    join_cols = keys + [block]
-    renamed = [f"_scan_k{i}" for i in range(len(join_cols))]
-    carries = summary.select(*[F.col(c).alias(r) for c, r in zip(join_cols, renamed)],
-                             carry.alias(_CARRY))
-    joined = scanned.join(carries, _null_safe_on(scanned, carries, list(zip(join_cols, renamed))), "left")
-    joined = joined.select(scanned["*"], carries[_CARRY])
-    if kind == "sum":
-        result = F.coalesce(F.col(_LOCAL), F.lit(0)) + F.coalesce(F.col(_CARRY), F.lit(0))
-    elif kind == "max":
-        result = F.greatest(F.col(_LOCAL), F.col(_CARRY))
     else:
-        result = F.coalesce(F.col(_LOCAL), F.col(_CARRY))
-    return joined.withColumn(out, result).drop(_LOCAL, _CARRY)
+        fold = F.sum if kind == "sum" else F.max
+        block_value = fold(v)
+    # Block summaries are combined map-side before their shuffle.
+    summary = df.groupBy(*keys, block).agg(block_value.alias(_VALUE))
+    carried = (summary.withColumn(_VALUE, fold(_VALUE).over(earlier_blocks)).where(F.col(_VALUE).isNotNull())
+               .withColumn(_OWN, F.lit(False)))
+    rows = df.withColumn(_VALUE, v).withColumn(_OWN, F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    result = fold(_VALUE).over(in_block)
+    scanned = rows.withColumn(out, F.coalesce(result, F.lit(0)) if kind == "sum" else result)
+    return scanned.where(_OWN).drop(_VALUE, _OWN)
 
 
 def time_block(ts_col: str | Column, bucket_ms: int) -> Column:

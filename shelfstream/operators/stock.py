@@ -22,7 +22,7 @@ ADDED = "ITEM_ADDED"
 REMOVED = "ITEM_REMOVED"
 MOVEMENT_COLS = ["source", "source_partition", "source_offset", "shop_id", "event_type",
                  "product_id", "amount", "ts"]
-RUNNING_BUCKET_MS = 60_000
+RUNNING_BUCKET_MS = 24 * 3_600_000     # a shop moves one product a few times a day; each block adds a row to the scan
 
 
 def signed_delta(event_type: Column, amount: Column) -> Column:
@@ -72,13 +72,15 @@ def running_stock(movements: DataFrame, bucket_ms: int = RUNNING_BUCKET_MS) -> D
     then partition and offset.  Columns `source, source_partition,
     source_offset, shop_id, product_id, ts, delta, stock`.
     """
-    m = (computed_once(movements).withColumn("delta", signed_delta(F.col("event_type"), F.col("amount")))
-         .withColumn("_type_rank", F.when(F.col("event_type") == F.lit(ADDED), 0).otherwise(1))
-         .withColumn("_source_rank", F.when(F.col("source") == F.lit("stock_event"), 0).otherwise(1))
-         .withColumn("_block", time_block("ts", bucket_ms)))
+    first = F.col("event_type") == F.lit(ADDED)
+    m = computed_once(movements.select(
+        F.when(F.col("source") == F.lit("stock_event"), 0).otherwise(1).alias("_source_rank"),
+        F.when(first, 0).otherwise(1).alias("_type_rank"), "source_partition", "source_offset", "shop_id", "product_id", "ts",
+        signed_delta(F.col("event_type"), F.col("amount")).alias("delta"))).withColumn("_block", time_block("ts", bucket_ms))
     order = ["ts", "_type_rank", "_source_rank", "source_partition", "source_offset"]
     out = block_scan(m, ["shop_id", "product_id"], "_block", order, "delta", "stock", kind="sum")
-    return out.select("source", "source_partition", "source_offset", "shop_id", "product_id", "ts",
+    source = F.when(F.col("_source_rank") == 0, "stock_event").otherwise("purchase")
+    return out.select(source.alias("source"), "source_partition", "source_offset", "shop_id", "product_id", "ts",
                       "delta", F.col("stock").cast("bigint").alias("stock"))
 
 

@@ -23,7 +23,7 @@ def test_ordered_scans_decode_a_topic_once(spark, job):
     assert len(topics) == (job is sales.running_profit)      # its price versions come from the catalog
 
 
-@pytest.mark.parametrize("job", [sales.running_units_in_window], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [sales.running_units_in_window, inventory.running_stock], ids=lambda job: job.__name__)
 def test_running_totals_join_nothing(spark, job):
     """A join would shuffle and sort all lines once more."""
     plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
