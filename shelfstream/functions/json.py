@@ -123,5 +123,59 @@ def unknown_fields(obj: Column, allowed: list[str]) -> Column:
     return F.size(F.array_except(F.map_keys(obj), allowed_arr)) > 0
 
 
+_GAP = r"[ \t\r\n]*+"
+_TEXT = r'"[^"\\\x00-\x1F]*+"'
+
+
+def _integer(digits: int) -> str:
+    return rf"-?+(?:0|[1-9][0-9]{{0,{digits - 1}}}+)"
+
+
+_ENTRY = f"{_TEXT}{_GAP}:{_GAP}{_integer(9)}{_GAP}"
+_PLAIN_VALUES = {
+    "string": _TEXT,
+    "int32": _integer(9),
+    "int64": _integer(18),
+    "price": _integer(9) + r"(?:\.[0-9]{1,4}+)?+",
+    "money": _integer(18) + r"(?:\.[0-9]{1,4}+)?+",
+    "int32_map": rf"\{{{_GAP}(?:{_ENTRY}(?:,{_GAP}{_ENTRY})*+)?+\}}",
+}
+
+
+class PlainRecord:
+    """Reads JSON objects that hold exactly `fields` (name and kind) in this order; a map comes last.
+
+    No string of a plain record holds a quote, so quotes cut its text at known places.
+    """
+
+    def __init__(self, fields: list[tuple[str, str]]):
+        members = f"{_GAP},{_GAP}".join(f'"{name}"{_GAP}:{_GAP}{_PLAIN_VALUES[kind]}' for name, kind in fields)
+        self.pattern = rf"\A{_GAP}\{{{_GAP}{members}{_GAP}\}}{_GAP}\z"
+        self.places, place = {}, 2
+        for name, kind in fields:
+            self.places[name] = place + (kind == "string")
+            place += 4 if kind == "string" else 2
+        self.map_name = fields[-1][0] if fields[-1][1] == "int32_map" else None
+        self.pieces_wanted = self.places[self.map_name] + 1 if self.map_name else -1
+
+    def pieces(self, text: Column) -> Column:
+        """The text cut at its quotes; null for a record that is not plain."""
+        return F.when(text.rlike(self.pattern) & F.is_valid_utf8(text), F.split(text, '"', self.pieces_wanted))
+
+    def map_keys(self, pieces: Column) -> Column:
+        """Keys of the map, repeated ones too; null without a map."""
+        if not self.map_name:
+            return F.lit(None).cast("array<string>")
+        return F.regexp_extract_all(pieces[self.places[self.map_name]], F.lit(r'"([^"]*+)"'), F.lit(1))
+
+    def value(self, pieces: Column, keys: Column, name: str, data_type: str) -> Column:
+        piece = pieces[self.places[name]]
+        if name == self.map_name:
+            numbers = F.regexp_extract_all(piece, F.lit(r'"[^"]*+"[^"0-9-]*+(-?[0-9]++)'), F.lit(1))
+            # In key order, as the parser gives them.
+            return F.map_from_entries(F.sort_array(F.arrays_zip(keys.alias("key"), numbers.cast("array<int>").alias("value"))))
+        return piece if data_type == "string" else F.btrim(piece, F.lit(" \t\r\n:,}")).cast(data_type)
+
+
 def to_json_record(*cols: Column) -> Column:
     return F.to_json(F.struct(*cols))

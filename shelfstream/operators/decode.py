@@ -55,6 +55,7 @@ _EXTRACT = {
 }
 
 _DECIMALS = {"price": PRICE_TYPE, "money": MONEY_TYPE}
+_TYPES = {"string": "string", "int32": "int", "int64": "bigint", "int32_map": "map<string,int>", **_DECIMALS}
 
 
 @dataclass(frozen=True)
@@ -125,13 +126,22 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool, whole
         "partition", "offset", F.col("timestamp").alias("ts"),
         key.alias("_key"), value.isNull().alias("_null"), *([F.col("key").alias("_k"), value.alias("_v")] if whole else []),
         J.value_text(value).alias("_text"))
+    # Plain records are read without the parser.  Repeated keys are left to it.
+    plain_record = J.PlainRecord([(name, kind) for name, kind, _col in spec.fields])
+    df = df.withColumn("_pieces", plain_record.pieces(F.col("_text")))
+    df = df.withColumn("_keys", plain_record.map_keys(F.col("_pieces")))
+    once = F.col("_keys").isNull() | (F.size(F.array_distinct("_keys")) == F.size("_keys"))
+    df = df.withColumn("_plain", F.col("_pieces").isNotNull() & once)
+    plain = F.col("_plain")
     # Parsed once into a column of its own, so every check reads the same value.
-    df = df.withColumn("_values", J.wrapped_values(F.col("_text")))
+    df = df.withColumn("_values", J.wrapped_values(F.when(~plain, F.col("_text"))))
     df = df.withColumn("_obj", J.object_of(F.col("_values"))).drop("_values")
     obj = F.col("_obj")
     raw = {col: J.field(obj, name) for name, _kind, col in spec.fields}
     typed = {col: J.as_decimal(raw[col], _DECIMALS[kind], F.col("_text"), name) if kind in _DECIMALS
              else _EXTRACT[kind](raw[col]) for name, kind, col in spec.fields}
+    read = {col: F.when(plain, plain_record.value(F.col("_pieces"), F.col("_keys"), name, _TYPES[kind])).otherwise(typed[col])
+            for name, kind, col in spec.fields}
     any_missing = F.lit(False)
     any_bad_type = F.lit(False)
     for name, kind, col in spec.fields:
@@ -140,9 +150,10 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool, whole
         if kind in _DECIMALS:
             fits = fits & typed[col].isNotNull()
         any_bad_type = any_bad_type | ~F.coalesce(fits, F.lit(False))
-    bad_value = spec.bad_value(typed, F.col("_key")) if spec.bad_value else F.lit(False)
+    bad_value = spec.bad_value(read, F.col("_key")) if spec.bad_value else F.lit(False)
     reason = F.when(F.col("_null"), F.lit(None if spec.null_meaning else "null_value"))
     reason = (reason
+              .when(plain, F.when(bad_value, F.lit("bad_value")))
               .when(~J.single_object(F.col("_text"), obj), F.lit("bad_json"))
               .when(J.unknown_fields(obj, [n for n, _k, _c in spec.fields]), F.lit("unknown_field"))
               .when(any_missing, F.lit("missing_field"))
@@ -153,7 +164,7 @@ def _decode(records: DataFrame, spec: RecordSpec, mode: str, dedupe: bool, whole
     keep = F.col("valid") & ~F.col("_null")
     cols = [F.col("partition"), F.col("offset"), F.col("ts"),
             F.col("_key").alias(spec.key_column)]
-    cols += [F.when(keep, typed[col]).alias(col) for _n, _k, col in spec.fields
+    cols += [F.when(keep, read[col]).alias(col) for _n, _k, col in spec.fields
              if col != spec.key_column]
     if spec.null_meaning:
         cols.append(F.col("_null").alias(spec.null_meaning))

@@ -275,3 +275,23 @@ def test_each_record_is_parsed_once(spark, capsys):
     plan = capsys.readouterr().out
     optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("parseJson(") == 1
+
+
+def test_plain_records_decode_like_any_other(spark):
+    """A value with an escape takes the parser; the same value without one is cut out of the text."""
+    many = ",".join(f'"p{i}":{i}' for i in range(20_000))
+    values = [  # made up for the test: products of a basket, and what they decode to (None: rejected)
+        ('{}', {}), ('{ "a" : 5 ,\t"b":-3 }', {"a": 5, "b": -3}), ('{"a":1,"b":2,"a":3}', {"a": 3, "b": 2}),
+        ('{"a,1":1,":2":2,"}":3,"":0}', {"a,1": 1, ":2": 2, "}": 3, "": 0}), ('{"é ":-0}', {"é ": 0}),
+        ('{"a":2147483647}', {"a": 2147483647}), ('{"a":2147483648}', None), ('{"a":01}', None), ('{"a":1.0}', None),
+        ('{"a":1,}', None), ('{"a":"1"}', None), ('{"a":null}', None), ("{" + many + "}", {f"p{i}": i for i in range(20_000)})]
+    shops = (":5", "\\u003a5")                        # the same shop, without and with an escape
+    rows = [("k", f'{{"shopId":"{shop}","products":{text}}}{end}', 0, 0, T0)
+            for text, _ in values for shop in shops for end in ("", "\n")]
+    rows = [(k, v, p, i, t) for i, (k, v, p, _, t) in enumerate(rows)]
+    got = {r.offset: r for r in D.decode_purchases(topic(spark, rows)).collect()}
+    for i in range(len(rows)):
+        want = values[i // 4][1]
+        assert (got[i].products, got[i].shop_field, got[i].valid) == (want, ":5" if want is not None else None, want is not None)
+    trailing = topic(spark, [("k", '{"shopId":"1","products":{}}' + end, 0, i, T0) for i, end in enumerate(("x", "]", "{}"))])
+    assert {r.reason for r in D.decode_purchases(trailing).collect()} == {"bad_json"}
