@@ -29,23 +29,27 @@ STREAM_TIME_BLOCK = 1 << 20
 RUNNING_BUCKET_MS = 6 * 3_600_000
 
 
-def valid_baskets(decoded: DataFrame) -> DataFrame:
-    """Valid purchases: `partition, offset, ts, shop_id, products`."""
-    return decoded.where(F.col("valid")).select("partition", "offset", "ts", "shop_id", "products")
+def valid_baskets(decoded: DataFrame, *carry: str) -> DataFrame:
+    """Valid purchases: `partition, offset, ts, shop_id, products`, and the columns named."""
+    return decoded.where(F.col("valid")).select("partition", "offset", "ts", "shop_id", "products", *carry)
 
 
-def explode_lines(baskets: DataFrame, *carry: str) -> DataFrame:
-    """One row per basket entry, carrying the named basket columns along."""
-    entry = F.explode("products").alias("product_id", "amount")
+def explode_lines(baskets: DataFrame, *carry: str, line: str | None = None) -> DataFrame:
+    """One row per basket entry, carrying the named basket columns along; `line` names a column for its place from 0."""
+    entry = F.posexplode("products").alias(line, "product_id", "amount") if line else F.explode("products").alias("product_id", "amount")
     return baskets.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         "shop_id", "ts", *carry, entry)
 
 
-def purchase_lines(decoded: DataFrame) -> DataFrame:
-    """Lines of valid baskets: `source_partition, source_offset, shop_id, product_id, amount, ts`."""
-    lines = explode_lines(valid_baskets(decoded))
-    return lines.select("source_partition", "source_offset", "shop_id", "product_id", "amount", "ts")
+def purchase_lines(decoded: DataFrame, *carry: str, line: str | None = None) -> DataFrame:
+    """Lines of valid baskets: `source_partition, source_offset, shop_id, product_id, amount, ts`.
+
+    `carry` and `line` add columns as in `explode_lines`.
+    """
+    lines = explode_lines(valid_baskets(decoded, *carry), *carry, line=line)
+    return lines.select("source_partition", "source_offset", "shop_id", "product_id", "amount", "ts",
+                        *carry, *([line] if line else []))
 
 
 def units_by_product(lines: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ def signed_delta(event_type: Column, amount: Column) -> Column:
     return F.when(event_type == F.lit(ADDED), a).when(event_type == F.lit(REMOVED), -a)
 
 
-def removals(lines: DataFrame) -> DataFrame:
-    """One `ITEM_REMOVED` per purchase line, keyed by the purchase's shop (null key kept)."""
+def removals(lines: DataFrame, *carry: str | Column) -> DataFrame:
+    """One `ITEM_REMOVED` per purchase line, keyed by the purchase's shop (null key kept), with the columns in `carry`."""
     return lines.select(F.col("source_partition"), F.col("source_offset"), "shop_id",
-                        F.lit(REMOVED).alias("event_type"), "product_id", "amount", "ts")
+                        F.lit(REMOVED).alias("event_type"), "product_id", "amount", "ts", *carry)
 
 
 def purchase_movements(lines: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from shelfstream.operators import purchases as P
 from shelfstream.operators import stock as S
 from shelfstream.operators.scans import block_scan, offset_block, time_block
 from shelfstream.sources import topics as T
-from shelfstream.streaming.published import PublishedTopic, kept
+from shelfstream.streaming.published import PLACE, PublishedTopic, kept
 from shelfstream.streaming.sinks import KeyedTable, run_available_now, utc_day
 
 QUARANTINE_DDL = ("topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, key BINARY, value BINARY, "
@@ -141,11 +141,17 @@ def generate_stock_events(spark: SparkSession, data_dir: str, settings: StreamSe
     """
     out, quarantine = stock_events_topic(settings, "purchases"), _quarantine(settings.root, "stock_events")
 
+    def removals(baskets: DataFrame) -> DataFrame:
+        lines = P.purchase_lines(baskets, *PLACE, line="_line")
+        rows = S.removals(lines, "_partition", (F.col("_place") + F.col("_line")).alias("_place"))
+        return (rows.withColumnRenamed("ts", "timestamp").withColumn("key", F.col("shop_id"))
+                .withColumn("value", _stock_event(F.col("event_type"))))
+
     def batch(df: DataFrame, batch_id: int) -> None:
         with _new_records(df, T.PURCHASES, batch_id, settings, "stock_events") as decoded:
-            removals = S.removals(P.purchase_lines(decoded)).withColumnRenamed("ts", "timestamp")
-            out.publish(removals.withColumn("key", F.col("shop_id")).withColumn("value", _stock_event(F.col("event_type"))),
-                        batch_id, ["source_offset", "source_partition", "product_id"], offset_block("source_offset", OFFSETS_PER_BLOCK))
+            # Whole baskets are numbered, since the removals of one follow each other in the topic.
+            baskets = P.valid_baskets(decoded, "valid").withColumn("key", F.col("shop_id"))
+            out.publish(baskets, batch_id, ["offset", "partition"], offset_block("offset", OFFSETS_PER_BLOCK), F.size("products"), removals)
             _write_rejects(quarantine, T.PURCHASES, decoded, batch_id)
 
     _run(spark, data_dir, settings, "stock_events", batch, T.PURCHASES)
@@ -389,8 +395,8 @@ def publish_profit_history(spark: SparkSession, data_dir: str, settings: StreamS
         gone = rows.where(F.col("deleted")).join(known, "id", "left_semi")
         with kept(rows.where(~F.col("deleted")).unionByName(gone)) as updates:
             published.write(updates, batch_id)
-            topic.publish(updates.select(F.col("id").alias("key"), value.alias("value"), "timestamp", "time_from"),
-                          batch_id, ["time_from", "key"], F.floor(F.col("time_from") / size_ms / 100))
+            topic.publish(updates.withColumn("key", F.col("id")), batch_id, ["time_from", "key"], F.floor(F.col("time_from") / size_ms / 100),
+                          records=lambda rows: rows.select("key", value.alias("value"), "timestamp", "time_from", *PLACE))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         with _new_records(df, T.PURCHASES, batch_id, settings, "history") as decoded:

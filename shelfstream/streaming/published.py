@@ -16,7 +16,7 @@ count equal positions once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -29,6 +29,7 @@ from shelfstream.sources import topics as T
 from shelfstream.storage import delete_folder, stored
 
 ENVELOPE = ("key", "value", "partition", "offset", "timestamp")
+PLACE = ("_partition", "_place")         # topic partition of a row, and its number there
 NEXT_DDL = "partition INT, records BIGINT"
 
 
@@ -63,27 +64,35 @@ class PublishedTopic:
         """Records per topic partition up to a micro-batch; empty if that is not complete."""
         return T.read_if_present(spark, f"{self.folder}/positions/{self.name}-{self.writer}/{batch_id}", NEXT_DDL)
 
-    def publish(self, records: DataFrame, batch_id: int, order: list[str], block: Column) -> None:
+    def publish(self, rows: DataFrame, batch_id: int, order: list[str], block: Column,
+                size: Column | None = None, records: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Append a micro-batch's records: `key`, `value`, `timestamp` and any further columns.
 
         `order` orders them totally, and `block` cuts that order into ranges.  Further
         columns are stored beside the envelope, like a broker's record headers.  The
-        records are read several times: pass `kept` ones, or what is cheap to derive from them.
+        rows are read several times: pass `kept` ones, or what is cheap to derive from them.
+
+        Numbering sorts the rows, so keep them small.  `records` makes the records of rows
+        that are numbered, and passes their `PLACE` on; the rows then need only `key` and
+        what it reads.  A row that gives several records says how many in `size`, and
+        `records` adds 0, 1, ... to its `_place`.
         """
-        spark = records.sparkSession
+        spark = rows.sparkSession
         if not self._counted(spark, batch_id).isEmpty():
             return
         before = F.broadcast(self._counted(spark, batch_id - 1))            # one row for each topic partition
-        keyed = (records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int"))
-                 .withColumn("_one", F.lit(1)).withColumn("_block", block))
-        placed = block_scan(keyed, ["partition"], "_block", order, "_one", "_n").join(before, "partition", "left")
-        number = F.coalesce("records", F.lit(0)) + F.col("_n") - 1
-        further = [c for c in records.columns if c not in ENVELOPE]
+        keyed = (rows.withColumn("_partition", F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int"))
+                 .withColumn("_size", F.lit(1) if size is None else size).withColumn("_block", block))
+        placed = block_scan(keyed, ["_partition"], "_block", order, "_size", "_until").join(
+            before.toDF("_partition", "_earlier"), "_partition", "left")
+        placed = placed.withColumn("_place", F.coalesce("_earlier", F.lit(0)) + F.col("_until") - F.col("_size")).select(*rows.columns, *PLACE)
+        placed = records(placed) if records else placed
+        further = [c for c in placed.columns if c not in ENVELOPE + PLACE]
         placed.select(
-            F.col("key").cast("binary"), F.col("value").cast("binary"), "partition",
-            (number * self.writers + self.writer).cast("bigint").alias("offset"), "timestamp", *further,
+            F.col("key").cast("binary"), F.col("value").cast("binary"), F.col("_partition").alias("partition"),
+            (F.col("_place") * self.writers + self.writer).cast("bigint").alias("offset"), "timestamp", *further,
         ).write.mode("overwrite").parquet(f"{self.path}/{batch_id}")
-        counts = keyed.groupBy("partition").count()
+        counts = keyed.groupBy(F.col("_partition").alias("partition")).agg(F.sum("_size").alias("count"))
         total = F.coalesce("records", F.lit(0)) + F.coalesce("count", F.lit(0))
         (spark.range(self.partitions).select(F.col("id").cast("int").alias("partition"))
          .join(before, "partition", "left").join(counts, "partition", "left")

@@ -194,6 +194,28 @@ def test_a_topic_takes_each_batch_once(spark):
     assert [r.n for r in own if r.partition == own[0].partition] == 2 * sorted({r.n for r in own if r.partition == own[0].partition})
 
 
+def test_rows_of_several_records_take_a_place_for_each(spark):
+    folder = tempfile.mkdtemp(prefix="shelfstream-topic-")
+    rows = spark.range(60).select(F.concat(F.lit("k"), F.col("id") % 5).alias("key"), "id", (F.col("id") % 4).alias("size"))
+
+    def records(placed):
+        each = placed.select("key", "id", "_partition", "_place", F.posexplode(F.array_repeat("id", F.col("size").cast("int"))).alias("nth", "value"))
+        return each.withColumn("_place", F.col("_place") + F.col("nth")).withColumn("timestamp", F.lit(None).cast("timestamp")).withColumn(
+            "value", F.col("value").cast("string"))
+
+    topic = PublishedTopic(folder, "t")
+    for batch_id in range(2):
+        topic.publish(rows, batch_id, ["id"], F.floor(F.col("id") / 10), F.col("size"), records)
+    found = {}
+    for r in topic.records(spark, "id BIGINT, nth INT").orderBy("partition", "offset").collect():
+        found.setdefault(r.partition, []).append((r.offset, r.id, r.nth))
+    assert sum(map(len, found.values())) == 2 * 90
+    for places in found.values():
+        assert [offset for offset, _id, _nth in places] == list(range(len(places)))
+        once = [(i, nth) for _offset, i, nth in places[:len(places) // 2]]
+        assert once == sorted(once) and [(i, nth) for _offset, i, nth in places] == once * 2
+
+
 def test_restart_changes_nothing(spark):
     path = split_tables(os.path.join(data_root(), "sf0.001"), 3)
     s = settings(spark, 1)
