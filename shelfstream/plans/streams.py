@@ -9,9 +9,11 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from shelfstream.operators import reports as R
 from shelfstream.plans import inputs as I
 from shelfstream.session import run_dir
 from shelfstream.streaming import jobs as J
+from shelfstream.streaming.sinks import KeyedTable
 
 
 def _settings(spark: SparkSession, label: str) -> J.StreamSettings:
@@ -38,17 +41,26 @@ def run_retail_flow(spark: SparkSession, data_dir: str, settings: J.StreamSettin
 
     Basket removals and recorded movements go to one stock-events topic, which alone
     gives the stock; window profits go to the history topic and from there into the
-    history table.  With the same `settings`, a later run goes on where this one stopped.
+    history table.  Stock, profit and history do not read each other's topics, so their
+    jobs run side by side.  With the same `settings`, a later run goes on where this one stopped.
     """
     s = settings or _settings(spark, "retail_flow")
-    J.generate_stock_events(spark, data_dir, s)
-    J.forward_stock_events(spark, data_dir, s)
     # What the jobs publish lies in many small files, which a limit for the given topics does not fit.
     reader = replace(s, max_files_per_trigger=None)
-    J.maintain_stock_state(spark, s.topics, reader, with_purchases=False)
-    profit = J.maintain_profit_table(spark, data_dir, s)
-    J.publish_profit_history(spark, data_dir, s)
-    history = J.export_profit_history(spark, s.topics, reader, published=True)
+
+    def stock() -> None:
+        J.generate_stock_events(spark, data_dir, s)
+        J.forward_stock_events(spark, data_dir, s)
+        J.maintain_stock_state(spark, s.topics, reader, with_purchases=False)
+
+    def export_history() -> KeyedTable:
+        J.publish_profit_history(spark, data_dir, s)
+        return J.export_profit_history(spark, s.topics, reader, published=True)
+
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(run)) for run in (
+            export_history, stock, lambda: J.maintain_profit_table(spark, data_dir, s))]
+    history, _, profit = [run.result() for run in runs]
     return R.retail_overview(I.current_catalog(spark, data_dir), profit.latest(spark), history.latest(spark),
                              J.levels_table(s.root).latest(spark))
 

@@ -7,6 +7,7 @@ import os
 import random
 import shutil
 import tempfile
+import threading
 from dataclasses import replace
 from decimal import Decimal
 from functools import reduce
@@ -100,6 +101,23 @@ def test_the_whole_flow_equals_the_batch_jobs(spark, source):
         assert (r.profit, r.history_profit, r.stock) == (profit.get(i, 0), history.get(i, 0), stock.get(i, {}))
 
 
+def test_independent_jobs_of_the_flow_run_side_by_side(spark, monkeypatch):
+    """Each of the three first jobs waits for the other two to start."""
+    class Met(Exception):
+        pass
+
+    met = threading.Barrier(3)
+
+    def meet(*_args):
+        met.wait(timeout=20)
+        raise Met
+
+    for job in ("generate_stock_events", "maintain_profit_table", "publish_profit_history"):
+        monkeypatch.setattr(J, job, meet)
+    with pytest.raises(Met):
+        streams.run_retail_flow(spark, os.path.join(data_root(), "sf0.001"))
+
+
 def test_rejected_records_are_kept_whole(spark, source):
     path, n = source
     tables = J.quarantine_rejected_records(spark, path, settings(spark, n))
