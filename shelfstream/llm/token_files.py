@@ -23,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import ans, storage
+from shelfstream.llm import ans
 from shelfstream.llm import text as W
 from shelfstream.llm import tokens as T
 from shelfstream.session import run_dir
+from shelfstream.storage import delete_folder
 
 END_ID = 2
 BLOCK_IDS = 1_000_000
@@ -110,7 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, *, id_col: str = "doc_id", t
     # The text writer writes a string's bytes as they are.
     (blocks.sortWithinPartitions("range", "first").select("range", F.col("block").cast("string"))
      .write.partitionBy("range").option("maxRecordsPerFile", BLOCKS_PER_FILE).text(f"{folder}/blocks"))
-    storage.delete_folder(spark, staging)
+    delete_folder(spark, staging)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
