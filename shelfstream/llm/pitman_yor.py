@@ -1,18 +1,19 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
 The model is a hierarchy of restaurants.  Each document is a restaurant of its own,
-in which the words read so far are seated; its new tables draw from the word
-restaurant of the corpus, whose new tables order their word from a speller, which draws bytes from restaurants
-for the bytes before.  A restaurant for a longer context sends its new tables to the
-one for the context without its first byte, so contexts share parents.
+in which the words read so far are seated; its new tables draw from the restaurant of
+the word before.  Those restaurants share a parent, the word restaurant of the corpus,
+whose customers are their tables.  Its own new tables order their word from a speller,
+which draws bytes from restaurants for the bytes before.  A restaurant for a longer
+context sends its new tables to the one for the context without its first byte.
 
 - Seating: the number of tables of each dish is sampled by Gibbs sweeps over the
   restaurants.  Independent chains run as Spark tasks.
 - Prediction: the average of the chains' predictive probabilities.
 
-Texts are kept in pieces of a few MB.  A piece sends each of its distinct words once
-to be counted over the whole corpus, and gets the counts back; no vocabulary is
-broadcast.  The speller's table is: it holds one row for each string of `CONTEXT` + 1
+Texts are kept in pieces of a few MB.  A piece sends each of its distinct words and word
+pairs once to be counted over the whole corpus, and gets the counts back; no vocabulary
+is broadcast.  Pairs travel packed, in `BUCKETS` ranges of their hashes.  The speller's table is: it holds one row for each string of `CONTEXT` + 1
 bytes inside words, a number that the alphabets bound.
 
 Defined results: null and empty texts are one end token; documents that are not for
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ TEXT_DISCOUNT, TEXT_STRENGTH = 0.5, 50.0    # of the restaurant of one document
 CHAINS, SWEEPS = 2, 4
 SHARE = 64                  # of so many words, one is used to estimate their number
 PIECE = 8 << 20
+BUCKETS = 1024              # a power of two
 STOP = 0x20                 # ends a word in the speller; no word holds it
 END = np.uint64(0x9D8A7F3C5B1E2467)     # stands for the end of a text among word hashes
 
@@ -149,6 +152,31 @@ def _piece_words(texts: pa.Array):
     return data, doc, words, which, starts[one], ends[one]
 
 
+@dataclass
+class Pairs:
+    """Distinct pairs of neighbouring words in a piece, in the order of their hashes."""
+
+    keys: np.ndarray
+    before: np.ndarray          # places of both words among the distinct words
+    word: np.ndarray
+    which: np.ndarray           # the pair of each token
+
+    def bounds(self) -> np.ndarray:
+        """Where each bucket begins, and the end."""
+        steps = np.arange(1, BUCKETS, dtype=np.uint64) * np.uint64(2**64 // BUCKETS)
+        return np.concatenate([[0], np.searchsorted(self.keys, steps), [len(self.keys)]])
+
+
+def word_pairs(doc: np.ndarray, words: np.ndarray, which: np.ndarray) -> Pairs:
+    """Each token with the one before it; the first token of a text follows an end."""
+    order = np.argsort(doc, kind="stable")                  # end tokens come last
+    before = np.empty(len(doc), np.int64)
+    before[order[1:]] = which[order[:-1]]                   # the token before a text is the end of another
+    before[order[:1]] = np.searchsorted(words, END)
+    keys, one, pair = np.unique(W.mix(W.mix(words[before]) + words[which]), return_index=True, return_inverse=True)
+    return Pairs(keys, before[one], which[one], pair)
+
+
 def read_in_order(doc: np.ndarray, which: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """log10 probability of each token given the tokens before it in its document.
 
@@ -182,6 +210,17 @@ def _unpacked(value: pa.BinaryScalar) -> pa.Array:
         return reader.read_next_batch().column(0)
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers as one compressed value: the first bytes of all, then the second ones, and so on."""
+    return pa.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _numbers(values: list[bytes], sizes: list[int], kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(pa.decompress(x, n * width, "zstd", asbytes=True), np.uint8).reshape(width, n).T for x, n in zip(values, sizes)]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
 def _pieces(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -238,6 +277,72 @@ def _fit_speller(pieces: DataFrame) -> tuple[Speller, int]:
     return Speller(keys, values("chance"), [np.unique(x >> 8) for x in keys], values("left")), n_words
 
 
+def _seat_pairs(pieces: DataFrame) -> DataFrame:
+    """Seat the word pairs of the training texts: for each piece and bucket the customers and tables of its pairs.
+
+    Tables are summed over the chains.  `first` marks one piece for each pair, so that sums count it once.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                _, doc, words, which, _, _ = _piece_words(_unpacked(batch.column(2)[row]))
+                train = batch.column(1)[row].values.to_numpy(zero_copy_only=False).astype(bool)[doc]
+                pairs = word_pairs(doc, words, which)
+                n = np.bincount(pairs.which, train, len(pairs.keys)).astype(np.int32)
+                # The piece stands for the corpus in the chance that a customer opens a table.
+                share = np.bincount(which, train, len(words)) / max(np.count_nonzero(train), 1)
+                opened = np.bincount(pairs.before, n > 0, len(words))
+                rate = ((STRENGTH + DISCOUNT * opened[pairs.before]) * share[pairs.word]).astype(np.float16)
+                bounds = pairs.bounds()
+                full = np.flatnonzero(np.diff(bounds))
+                cut = lambda x: pa.array([_squeezed(x[a:b]) for a, b in zip(bounds[full].tolist(), bounds[full + 1].tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(full.astype(np.int32)), pa.array(np.full(len(full), batch.column(0)[row].as_py())), pa.array(np.diff(bounds)[full].astype(np.int32)),
+                    cut(np.diff(pairs.keys, prepend=np.uint64(0))), cut(n), cut(rate), pa.array(pairs.keys[bounds[full]].view(np.int64))],
+                    ["bucket", "piece", "size", "steps", "n", "rate", "begin"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(c.to_pylist() for c in batch.columns))
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, own in groupby(rows(batches), lambda r: r[0]):
+            _, piece, sizes, steps, n, rate, begin = zip(*own)
+            ends = np.cumsum(sizes)
+            keys = _numbers(steps, sizes, np.uint64)
+            for a, b, key in zip((ends - sizes).tolist(), ends.tolist(), np.array(begin).view(np.uint64)):
+                keys[a] = key
+                np.cumsum(keys[a:b], out=keys[a:b])
+            keys, one, which = np.unique(keys, return_index=True, return_inverse=True)
+            n = _numbers(n, sizes, np.int32)
+            customers = np.bincount(which, n).astype(np.int64)
+            rate = np.bincount(which, n * _numbers(rate, sizes, np.float16).astype(np.float64)) / np.maximum(customers, 1)
+            rng = np.random.default_rng(bucket)
+            tables = sum(sample_tables(customers, rate, rng) for _ in range(CHAINS))
+            first = np.zeros(len(which), np.uint8)
+            first[one] = 1
+            cut = lambda x: pa.array([_squeezed(x[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist())], pa.binary())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(piece), pa.array(np.full(len(piece), bucket, np.int32)), pa.array(sizes, pa.int32()),
+                cut(customers[which].astype(np.int32)), cut(tables[which].astype(np.int32)), cut(first)],
+                ["piece", "bucket", "size", "customers", "tables", "first"])
+
+    sent = pieces.select("piece", "train", "texts").mapInArrow(
+        send, "bucket int, piece bigint, size int, steps binary, n binary, rate binary, begin bigint")
+    return stored(sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        seat, "piece bigint, bucket int, size int, customers binary, tables binary, first binary"), "pair-counts", compression="zstd")
+
+
+def _pairs_seated(answers: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Customers and average tables of a piece's pairs, and which of them it counts."""
+    answers = answers.take(pa.array(np.argsort(answers.field("bucket").to_numpy())))
+    sizes = answers.field("size").to_pylist()
+    customers, tables, first = (_numbers(answers.field(c).to_pylist(), sizes, kind)
+                                for c, kind in (("customers", np.int32), ("tables", np.int32), ("first", np.uint8)))
+    return customers, tables / CHAINS, first
+
+
 def score_texts(docs: DataFrame, train: Column, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document: `id`, its `n_tokens`, `n_known` among the training words, `train_tokens`,
     and log10 probabilities of its text by smoothed word frequencies (`base_score`) and by the model (`score`)."""
@@ -246,29 +351,34 @@ def score_texts(docs: DataFrame, train: Column, *, id_col: str = "doc_id", text_
                                         F.col(text_col).alias("text"))), "text-pieces", compression="zstd")
     fitted, n_words = _fit_speller(pieces)
     speller = spark.sparkContext.broadcast(fitted)
+    pair_counts = _seat_pairs(pieces).groupBy("piece").agg(F.collect_list(F.struct("bucket", "size", "customers", "tables", "first")).alias("pairs"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 data, doc, found, which, starts, ends = _piece_words(_unpacked(batch.column(2)[row]))
                 train = batch.column(1)[row].values.to_numpy(zero_copy_only=False).astype(bool)
+                pairs, (_, tables, first) = word_pairs(doc, found, which), _pairs_seated(batch.column(3)[row].values)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(found.view(np.int64)), pa.array(np.full(len(found), batch.column(0)[row].as_py())),
                     pa.array(np.bincount(which, train[doc], len(found)).astype(np.int32)),
+                    pa.array(np.bincount(pairs.word, tables * first, len(found)).astype(np.float32)),
+                    pa.array(np.bincount(pairs.before, tables * first, len(found)).astype(np.float32)),
                     pa.array(speller.value.log_chance(data, starts, ends).astype(np.float32)),
-                    pa.array(np.arange(len(found), dtype=np.int32))], ["word", "piece", "n", "spelled", "place"])
+                    pa.array(np.arange(len(found), dtype=np.int32))], ["word", "piece", "n", "ordered", "opened", "spelled", "place"])
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[c.to_numpy() for c in b.columns] for b in batches]
         if not parts:
             return
-        word, piece, n, chance, place = (np.concatenate(x) for x in zip(*parts))
+        word, piece, n, ordered, opened, chance, place = (np.concatenate(x) for x in zip(*parts))
         found, one, which = np.unique(word, return_index=True, return_inverse=True)
-        customers = np.bincount(which, n).astype(np.int64)
+        counts, after = np.bincount(which, n).astype(np.int64), np.bincount(which, opened)
+        customers = np.rint(np.bincount(which, ordered)).astype(np.int64)       # tables of the words before
         tables, rng = np.zeros(len(found)), np.random.default_rng(abs(int(found[0])))
-        opened = STRENGTH + DISCOUNT * n_words              # nearly all words have one table
+        rate = STRENGTH + DISCOUNT * n_words                # nearly all words have one table
         for _ in range(CHAINS):
-            tables += sample_tables(customers, opened * np.exp(chance[one].astype(np.float64)), rng) / CHAINS
+            tables += sample_tables(customers, rate * np.exp(chance[one].astype(np.float64)), rng) / CHAINS
         order = np.lexsort((place, piece))
         cuts = np.append(np.flatnonzero(np.append(True, np.diff(piece[order]) != 0)), len(order))
         local = np.zeros(len(order), bool)
@@ -276,17 +386,19 @@ def score_texts(docs: DataFrame, train: Column, *, id_col: str = "doc_id", text_
         for a, b in zip(cuts[:-1], cuts[1:]):
             own = order[a:b]
             w = which[own]
+            total = lambda x: pa.array([float(x[w][local[own]].sum())])
             yield pa.RecordBatch.from_arrays([
-                pa.array(piece[own[:1]]), pa.array([np.diff(place[own], prepend=0).astype(np.int32).tobytes()]), pa.array([customers[w].astype(np.int64).tobytes()]),
-                pa.array([tables[w].astype(np.float32).tobytes()]), pa.array([chance[own].tobytes()]),
-                pa.array([int(customers[w][local[own]].sum())]), pa.array([int((customers[w][local[own]] > 0).sum())]),
-                pa.array([float(tables[w][local[own]].sum())])], ["piece", "places", "counts", "tables", "spelled", "n", "known", "opened"])
-
-    found = stored(pieces.select("piece", "train", "texts").mapInArrow(words, "word bigint, piece bigint, n int, spelled float, place int")
-                   .repartition("word").mapInArrow(seat, "piece bigint, places binary, counts binary, tables binary, spelled binary, "
-                                                         "n bigint, known bigint, opened double"), "word-counts", compression="zstd")
-    n, v, t = (float(x or 0) for x in found.agg(F.sum("n"), F.sum("known"), F.sum("opened")).first())
-    parts = found.groupBy("piece").agg(F.collect_list(F.struct("places", "counts", "tables", "spelled")).alias("parts"))
+                pa.array(piece[own[:1]]), pa.array([np.diff(place[own], prepend=0).astype(np.int32).tobytes()]), pa.array([counts[w].tobytes()]),
+                pa.array([np.maximum(customers - DISCOUNT * tables, 0)[w].astype(np.float32).tobytes()]), pa.array([after[w].astype(np.float32).tobytes()]),
+                pa.array([chance[own].tobytes()]), total(counts), total(counts > 0), total(customers), total(tables)],
+                ["piece", "places", "counts", "seated", "after", "spelled", "n", "known", "ordered", "opened"])
+
+    found = stored(pieces.join(pair_counts, "piece").select("piece", "train", "texts", "pairs")
+                   .mapInArrow(words, "word bigint, piece bigint, n int, ordered float, opened float, spelled float, place int")
+                   .repartition("word").mapInArrow(seat, "piece bigint, places binary, counts binary, seated binary, after binary, spelled binary, "
+                                                         "n double, known double, ordered double, opened double"), "word-counts", compression="zstd")
+    n, v, m, t = (float(x or 0) for x in found.agg(*(F.sum(c) for c in ("n", "known", "ordered", "opened"))).first())
+    parts = found.groupBy("piece").agg(F.collect_list(F.struct("places", "counts", "seated", "after", "spelled")).alias("parts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,10 +408,15 @@ def score_texts(docs: DataFrame, train: Column, *, id_col: str = "doc_id", text_
                 joined = lambda c, kind: np.frombuffer(b"".join(known.field(c).to_pylist()), kind)
                 places = [np.cumsum(np.frombuffer(x, np.int32)) for x in known.field("places").to_pylist()]     # kept as steps
                 order = np.argsort(np.concatenate(places))
-                count, tables, chance = (joined(c, kind)[order].astype(np.float64) for c, kind in (("counts", np.int64), ("tables", np.float32), ("spelled", np.float32)))
+                count, seated, after, chance = (joined(c, kind)[order].astype(np.float64) for c, kind in (
+                    ("counts", np.int64), ("seated", np.float32), ("after", np.float32), ("spelled", np.float32)))
                 base = np.log10((count + 0.5) / (n + 0.5 * (v + 1)))
-                model = (np.maximum(count - DISCOUNT * tables, 0) + (STRENGTH + DISCOUNT * t) * np.exp(chance)) / (STRENGTH + n)
-                model = np.bincount(doc, read_in_order(doc, which, model[which]), len(texts))
+                word = (seated + (STRENGTH + DISCOUNT * t) * np.exp(chance)) / (STRENGTH + m)
+                pairs, (customers, tables, _) = word_pairs(doc, words, which), _pairs_seated(batch.column(3)[row].values)
+                # As many tokens follow a word as it has places in the training texts.
+                model = ((np.maximum(customers - DISCOUNT * tables, 0) + (STRENGTH + DISCOUNT * after[pairs.before]) * word[pairs.word])
+                         / (STRENGTH + count[pairs.before]))
+                model = np.bincount(doc, read_in_order(doc, which, model[pairs.which]), len(texts))
                 total = lambda x: np.bincount(doc, x[which], len(texts))
                 whole = lambda x: pa.array(x.astype(np.int64))
                 yield pa.RecordBatch.from_arrays([
@@ -307,5 +424,5 @@ def score_texts(docs: DataFrame, train: Column, *, id_col: str = "doc_id", text_
                     whole(np.full(len(texts), n)), pa.array(total(base)), pa.array(model)],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return pieces.join(parts, "piece").select("ids", "texts", "parts").mapInArrow(
+    return pieces.join(parts, "piece").join(pair_counts, "piece").select("ids", "texts", "parts", "pairs").mapInArrow(
         score, "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -63,5 +63,35 @@ def test_counts_and_held_out_scores(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_the_word_before_counts(spark):
+    rng = random.Random(4)
+    names = [f"w{k}" for k in range(60)]
+    follows = {w: rng.sample(names, 3) for w in names}      # texts made up for the test, in a language with an order of words
+
+    def text():
+        words = [rng.choice(names)]
+        while len(words) < 80:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+    docs = [(i, " ".join(text())) for i in range(600)]
+    held = [text() for _ in range(40)]
+    docs += [(1000 + i, " ".join(x)) for i, x in enumerate(held)] + [(2000 + i, " ".join(rng.sample(x, len(x)))) for i, x in enumerate(held)]
+    rows = M.score_texts(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), F.col("doc_id") < 1000).collect()
+    score = {r.id: r.score for r in rows}
+    assert len(score) == len(docs)
+    for i in range(40):                 # 79 words of three likely ones each
+        assert score[1000 + i] > -79 * math.log10(6) and score[2000 + i] < 1.5 * score[1000 + i]
+
+
+def test_pairs_of_neighbouring_words():
+    words = np.sort(np.append(M.W.mix(np.arange(1, 5, dtype=np.uint64)), M.END))
+    end = int(np.searchsorted(words, M.END))
+    a, b = [k for k in range(5) if k != end][:2]
+    doc, which = np.array([0, 0, 1, 0, 1, 2]), np.array([a, b, a, end, end, end])       # "a b", "a" and an empty text
+    pairs = M.word_pairs(doc, words, which)
+    assert list(zip(pairs.before[pairs.which], pairs.word[pairs.which])) == [(end, a), (a, b), (end, a), (b, end), (a, end), (end, end)]
+    assert len(pairs.keys) == 5 and pairs.bounds()[-1] == 5
+
+
 def test_empty_table(spark):
     assert M.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
